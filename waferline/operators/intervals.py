@@ -16,9 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.operators.steps import WAFER_STEPS_CTE
 from waferline.schemas import READING_COLUMNS
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def one_hour():
+    """A one-hour interval literal."""
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def step_hours(steps: DataFrame, columns: list[str]) -> DataFrame:
@@ -31,7 +36,7 @@ def step_hours(steps: DataFrame, columns: list[str]) -> DataFrame:
     usable = steps.where(F.col("wafer_id").isNotNull() & F.col("equipment_id").isNotNull()
                          & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
                          & (F.col("start_time") <= F.col("end_time")))
-    hours = F.sequence(F.date_trunc("HOUR", "start_time"), F.date_trunc("HOUR", "end_time"), HOUR)
+    hours = F.sequence(F.date_trunc("HOUR", "start_time"), F.date_trunc("HOUR", "end_time"), one_hour())
     return usable.select(*[F.col(c).alias(f"s_{c}") for c in columns],
                          F.explode(hours).alias("s_hour"))
 
@@ -132,3 +137,63 @@ def late_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     return (matched.groupBy("dt", "log_dt", "equipment_id")
             .agg(F.sum("n").alias("n_readings"))
             .withColumn("days_late", F.datediff("dt", "log_dt").cast("int")))
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+READINGS_IN_STEPS_CTE = f"""
+{WAFER_STEPS_CTE},
+readings_in_steps AS (
+    SELECT r.dt, r.timestamp, r.equipment_id, r.wafer_id, r.sensor_name, r.sensor_value,
+           s.step_id, s.step_name, s.start_time AS step_start, s.end_time AS step_end
+    FROM sensor_readings r JOIN wafer_steps s
+      ON r.dt = s.dt AND r.wafer_id = s.wafer_id AND r.equipment_id = s.equipment_id
+     AND r.timestamp BETWEEN s.start_time AND s.end_time
+)"""
+
+READINGS_IN_STEPS_SQL = f"WITH {READINGS_IN_STEPS_CTE} SELECT * FROM readings_in_steps"
+
+BOUNDARY_DOUBLE_COUNTS_SQL = f"""
+WITH {READINGS_IN_STEPS_CTE}
+SELECT dt, timestamp, equipment_id, wafer_id, sensor_name, sensor_value,
+       count(DISTINCT (step_id, step_start, step_end)) AS n_steps
+FROM readings_in_steps
+GROUP BY dt, timestamp, equipment_id, wafer_id, sensor_name, sensor_value
+HAVING count(DISTINCT (step_id, step_start, step_end)) >= 2
+"""
+
+UNMATCHED_READINGS_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+u AS (
+    SELECT r.* FROM sensor_readings r
+    WHERE NOT EXISTS (
+        SELECT 1 FROM wafer_steps s
+        WHERE r.dt = s.dt AND r.wafer_id = s.wafer_id AND r.equipment_id = s.equipment_id
+          AND r.timestamp BETWEEN s.start_time AND s.end_time)
+)
+SELECT dt, equipment_id,
+       CASE WHEN timestamp IS NULL OR equipment_id IS NULL OR wafer_id IS NULL THEN 'null_field'
+            WHEN NOT EXISTS (SELECT 1 FROM wafer_steps s WHERE s.wafer_id = u.wafer_id)
+                THEN 'no_log'
+            WHEN NOT EXISTS (SELECT 1 FROM wafer_steps s
+                             WHERE s.wafer_id = u.wafer_id AND s.dt = u.dt) THEN 'other_date'
+            WHEN NOT EXISTS (SELECT 1 FROM wafer_steps s
+                             WHERE s.wafer_id = u.wafer_id AND s.dt = u.dt
+                               AND s.equipment_id = u.equipment_id) THEN 'other_tool'
+            ELSE 'outside_interval' END AS cause,
+       count(*) AS n_readings
+FROM u GROUP BY 1, 2, 3
+"""
+
+LATE_READINGS_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+late AS (
+    SELECT r.dt, r.equipment_id,
+           (SELECT max(s.dt) FROM wafer_steps s
+            WHERE s.wafer_id = r.wafer_id AND s.equipment_id = r.equipment_id
+              AND r.timestamp BETWEEN s.start_time AND s.end_time AND s.dt < r.dt) AS log_dt
+    FROM sensor_readings r
+)
+SELECT dt, log_dt, equipment_id, count(*) AS n_readings, (dt - log_dt)::INTEGER AS days_late
+FROM late WHERE log_dt IS NOT NULL GROUP BY 1, 2, 3
+"""

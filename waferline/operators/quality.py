@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.operators.common import bounded_broadcast, null_safe_join
+from waferline.operators.steps import WAFER_STEPS_CTE
 from waferline.schemas import MAIN_SENSORS, READING_COLUMNS
 from waferline.session import reliable_checkpoint
 
@@ -153,3 +154,65 @@ def iterative_outlier_trim(readings: DataFrame, k: float = 3.0,
             F.when(finished_now, F.col("d_now")).otherwise(F.col("deviation")).alias("deviation")))
     return state.select(*keys, "n_values", F.col("n_prev").alias("n_kept"), "rounds",
                         "mean", "deviation")
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+SENSOR_FEED_VALIDATION_SQL = """
+WITH v AS (
+    SELECT r.dt, r.timestamp, r.equipment_id, r.wafer_id, r.sensor_name, r.sensor_value,
+           list_filter([
+               CASE WHEN r.timestamp IS NULL THEN 'null_timestamp' END,
+               CASE WHEN NOT EXISTS (SELECT 1 FROM dim_equipment e
+                                     WHERE e.equipment_id = r.equipment_id)
+                    THEN 'unknown_tool' END,
+               CASE WHEN r.sensor_name IS NULL
+                      OR r.sensor_name NOT IN ('Pressure_Torr', 'RF_Power_W', 'Gas_Flow_sccm')
+                    THEN 'unknown_sensor' END,
+               CASE WHEN r.sensor_value IS NULL THEN 'null_value' END], lambda x: x IS NOT NULL)
+               AS reasons
+    FROM sensor_readings r
+)
+SELECT dt, timestamp, equipment_id, wafer_id, sensor_name, sensor_value,
+       len(reasons) = 0 AS valid, reasons
+FROM v
+"""
+
+UNKNOWN_EQUIPMENT_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+r AS (SELECT equipment_id, count(*) AS n, min(dt) AS f, max(dt) AS l FROM sensor_readings
+      WHERE equipment_id IS NOT NULL GROUP BY 1),
+s AS (SELECT equipment_id, count(*) AS n, min(dt) AS f, max(dt) AS l FROM wafer_steps
+      WHERE equipment_id IS NOT NULL GROUP BY 1),
+ids AS (SELECT equipment_id FROM r UNION SELECT equipment_id FROM s)
+SELECT i.equipment_id, coalesce(r.n, 0) AS n_readings, coalesce(s.n, 0) AS n_steps,
+       least(r.f, s.f) AS first_dt, greatest(r.l, s.l) AS last_dt
+FROM ids i LEFT JOIN r USING (equipment_id) LEFT JOIN s USING (equipment_id)
+WHERE i.equipment_id NOT IN (SELECT equipment_id FROM dim_equipment)
+"""
+
+SENSOR_OUTLIER_FLAGS_SQL = """
+WITH r AS (SELECT * FROM sensor_readings
+           WHERE sensor_value IS NOT NULL AND sensor_name IS NOT NULL),
+st AS (SELECT equipment_id, sensor_name, avg(sensor_value) AS mean,
+              stddev_pop(sensor_value) AS deviation
+       FROM r GROUP BY 1, 2)
+SELECT r.dt, r.timestamp, r.equipment_id, r.wafer_id, r.sensor_name, r.sensor_value,
+       st.mean, st.deviation, (r.sensor_value - st.mean) / st.deviation AS z
+FROM r JOIN st ON r.equipment_id IS NOT DISTINCT FROM st.equipment_id
+              AND r.sensor_name = st.sensor_name
+WHERE st.deviation > 0 AND abs(r.sensor_value - st.mean) > 3 * st.deviation
+"""
+
+SENSOR_DAILY_DRIFT_SQL = """
+WITH d AS (
+    SELECT equipment_id, sensor_name, timestamp::DATE AS day, count(*) AS n_values,
+           avg(sensor_value) AS mean_value
+    FROM sensor_readings
+    WHERE timestamp IS NOT NULL AND sensor_value IS NOT NULL
+      AND sensor_name IN ('Pressure_Torr', 'RF_Power_W', 'Gas_Flow_sccm')
+    GROUP BY 1, 2, 3
+)
+SELECT *, lag(day) OVER w AS prev_day, mean_value - lag(mean_value) OVER w AS delta
+FROM d WINDOW w AS (PARTITION BY equipment_id, sensor_name ORDER BY day)
+"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from waferline.functions import format_percent, is_failed
 from waferline.operators.common import bounded_broadcast, whole_table_window
+from waferline.operators.sensors import PROCESS_MEASUREMENTS_SQL
+from waferline.operators.steps import WAFER_STEPS_CTE
+from waferline.operators.yields import FINAL_YIELD_CTE
 
 
 def join_yield_measurements(fact_yield: DataFrame, fact_measurements: DataFrame) -> DataFrame:
@@ -166,3 +169,137 @@ def top_failing_tools(commonality: DataFrame, min_runs: int = 30, top: int = 10)
             .where(F.col("rank") <= top)
             .select("rank", "step_id", "equipment_id", "n_wafers", "n_failed", "fail_rate", "lift"))
 
+
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+REPORT_INPUTS_CTE = f"""
+{FINAL_YIELD_CTE},
+fact_process_measurements AS ({PROCESS_MEASUREMENTS_SQL})"""
+
+YIELD_MEASUREMENTS_CTE = f"""
+{REPORT_INPUTS_CTE},
+yield_measurements AS (
+    SELECT y.dt, y.wafer_id, y.final_yield_percentage, y.failure_reason_code, m.step_id,
+           m.step_name, m.equipment_id, m.duration_sec, m.Pressure_Torr_avg, m.RF_Power_W_avg,
+           m.Gas_Flow_sccm_avg
+    FROM fact_wafer_yield y JOIN fact_process_measurements m
+      ON y.dt = m.dt AND y.wafer_id = m.wafer_id
+)"""
+
+YIELD_MEASUREMENTS_SQL = f"WITH {YIELD_MEASUREMENTS_CTE} SELECT * FROM yield_measurements"
+
+STEPS_WITH_EQUIPMENT_SQL = f"""
+WITH {WAFER_STEPS_CTE}
+SELECT s.dt, s.wafer_id, s.step_id, s.step_name, s.equipment_id, s.start_time, s.end_time,
+       s.duration_sec, e.tool_type, e.model_name
+FROM wafer_steps s JOIN dim_equipment e ON s.equipment_id = e.equipment_id
+"""
+
+ETCH_MART_CTE = f"""
+{REPORT_INPUTS_CTE},
+yield_mart AS (
+    SELECT m.dt, m.wafer_id, y.final_yield_percentage, y.failure_reason_code, e.tool_type,
+           m.duration_sec, m.Pressure_Torr_avg
+    FROM fact_process_measurements m
+    JOIN fact_wafer_yield y ON m.dt = y.dt AND m.wafer_id = y.wafer_id
+    JOIN dim_equipment e ON m.equipment_id = e.equipment_id
+    WHERE m.step_name = 'Etch'
+)"""
+
+ETCH_MART_SQL = f"WITH {ETCH_MART_CTE} SELECT * FROM yield_mart"
+
+AVERAGE_YIELD_KPI_SQL = f"""
+WITH {ETCH_MART_CTE},
+k AS (SELECT count(*) AS n_rows,
+             avg(final_yield_percentage) FILTER (WHERE final_yield_percentage IS NOT NULL
+                                                   AND NOT isnan(final_yield_percentage))
+                 AS avg_yield
+      FROM yield_mart)
+SELECT n_rows, avg_yield, printf('%.2f', avg_yield) || '%' AS yield_text FROM k
+"""
+
+FAILURE_COUNTS_SQL = f"""
+WITH {ETCH_MART_CTE},
+c AS (SELECT failure_reason_code, count(*) AS count FROM yield_mart
+      WHERE failure_reason_code IS NOT NULL AND failure_reason_code <> 'None'
+      GROUP BY 1)
+SELECT failure_reason_code, count,
+       (row_number() OVER (ORDER BY count DESC, failure_reason_code ASC))::INTEGER AS rank
+FROM c
+"""
+
+YIELD_TREND_SQL = f"""
+WITH {ETCH_MART_CTE}
+SELECT dt, tool_type, count(*) AS n_rows, avg(final_yield_percentage) AS avg_yield
+FROM yield_mart GROUP BY dt, tool_type ORDER BY dt, tool_type NULLS LAST
+"""
+
+PRESSURE_VS_YIELD_SQL = f"""
+WITH {ETCH_MART_CTE}
+SELECT dt, wafer_id, Pressure_Torr_avg, final_yield_percentage, failure_reason_code
+FROM yield_mart WHERE tool_type = 'Etcher'
+"""
+
+PRESSURE_YIELD_CORRELATION_SQL = f"""
+WITH {YIELD_MEASUREMENTS_CTE},
+p AS (SELECT equipment_id,
+             CASE WHEN Pressure_Torr_avg IS NOT NULL AND final_yield_percentage IS NOT NULL
+                  THEN Pressure_Torr_avg END AS x,
+             CASE WHEN Pressure_Torr_avg IS NOT NULL AND final_yield_percentage IS NOT NULL
+                  THEN final_yield_percentage END AS y
+      FROM yield_measurements
+      WHERE step_name = 'Etch'
+        AND equipment_id IN (SELECT equipment_id FROM dim_equipment WHERE tool_type = 'Etcher'))
+SELECT equipment_id, count(x) AS n_pairs,
+       CASE WHEN count(x) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END
+           AS correlation
+FROM p GROUP BY equipment_id
+"""
+
+TOOL_YIELD_COMPARISON_SQL = f"""
+WITH {YIELD_MEASUREMENTS_CTE},
+e AS (SELECT * FROM yield_measurements WHERE step_name = 'Etch')
+SELECT equipment_id, count(*) AS n_rows, avg(final_yield_percentage) AS avg_yield,
+       avg(Pressure_Torr_avg) AS avg_pressure, avg(RF_Power_W_avg) AS avg_rf_power,
+       avg(Gas_Flow_sccm_avg) AS avg_gas_flow,
+       avg(final_yield_percentage) - (SELECT avg(final_yield_percentage) FROM e) AS yield_gap
+FROM e GROUP BY equipment_id
+"""
+
+TOOL_COMMONALITY_CTE = f"""
+{WAFER_STEPS_CTE},
+{FINAL_YIELD_CTE},
+rt AS (
+    SELECT DISTINCT s.step_id, s.equipment_id, s.dt, s.wafer_id,
+           (y.failure_reason_code IS NOT NULL AND y.failure_reason_code <> 'None')::INT AS failed
+    FROM wafer_steps s JOIN fact_wafer_yield y ON s.dt = y.dt AND s.wafer_id = y.wafer_id
+    WHERE s.equipment_id IS NOT NULL
+),
+tools AS (SELECT step_id, equipment_id, count(*) AS n_wafers, sum(failed) AS n_failed
+          FROM rt GROUP BY 1, 2),
+other AS (
+    SELECT t.step_id, t.equipment_id, count(DISTINCT (o.dt, o.wafer_id)) AS runs,
+           count(DISTINCT (o.dt, o.wafer_id)) FILTER (WHERE o.failed = 1) AS failed
+    FROM tools t JOIN rt o ON o.step_id = t.step_id AND o.equipment_id <> t.equipment_id
+    GROUP BY 1, 2
+),
+tool_commonality AS (
+    SELECT t.step_id, t.equipment_id, t.n_wafers, t.n_failed::BIGINT AS n_failed,
+           t.n_failed / t.n_wafers AS fail_rate,
+           CASE WHEN o.runs > 0 THEN o.failed / o.runs END AS other_rate,
+           t.n_failed / t.n_wafers - CASE WHEN o.runs > 0 THEN o.failed / o.runs END AS lift
+    FROM tools t LEFT JOIN other o ON o.step_id = t.step_id AND o.equipment_id = t.equipment_id
+)"""
+
+TOOL_COMMONALITY_SQL = f"WITH {TOOL_COMMONALITY_CTE} SELECT * FROM tool_commonality"
+
+TOP_FAILING_TOOLS_SQL = f"""
+WITH {TOOL_COMMONALITY_CTE},
+r AS (SELECT *, row_number() OVER (ORDER BY fail_rate DESC, n_failed DESC, step_id,
+                                             equipment_id) AS rank
+      FROM tool_commonality WHERE n_wafers >= 30)
+SELECT rank::INTEGER AS rank, step_id, equipment_id, n_wafers, n_failed, fail_rate, lift
+FROM r WHERE rank <= 10
+"""

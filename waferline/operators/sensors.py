@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.operators.intervals import interval_join_readings
-from waferline.operators.steps import wafer_steps
+from waferline.operators.intervals import READINGS_IN_STEPS_CTE, interval_join_readings
+from waferline.operators.steps import WAFER_STEPS_CTE, wafer_steps
 from waferline.schemas import MAIN_SENSORS
 
 STEP_KEYS = ["dt", "wafer_id", "step_id", "equipment_id"]
@@ -100,3 +100,49 @@ def unpivot_sensors(wide: DataFrame, sensors=MAIN_SENSORS,
     sensor with a value."""
     return (wide.unpivot(list(keys), list(sensors), "sensor_name", "sensor_value")
             .where(F.col("sensor_value").isNotNull()))
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+STEP_SENSOR_STATS_CTE = f"""
+{READINGS_IN_STEPS_CTE},
+step_sensor_stats AS (
+    SELECT dt, wafer_id, step_id, equipment_id, sensor_name,
+           avg(sensor_value) AS avg_value, min(sensor_value) AS min_value,
+           max(sensor_value) AS max_value, stddev_samp(sensor_value) AS stddev_value,
+           count(sensor_value) AS n_values
+    FROM readings_in_steps WHERE sensor_name IS NOT NULL
+    GROUP BY dt, wafer_id, step_id, equipment_id, sensor_name
+)"""
+
+STEP_SENSOR_STATS_SQL = f"WITH {STEP_SENSOR_STATS_CTE} SELECT * FROM step_sensor_stats"
+
+
+def _wide(sensor_list, measures, value_of):
+    return ",\n       ".join(f"{value_of(s, m)} AS {s}_{m}" for s in sensor_list for m in measures)
+
+
+WIDE_STEP_STATS_SQL = f"""
+WITH {STEP_SENSOR_STATS_CTE}
+SELECT dt, wafer_id, step_id, equipment_id,
+       {_wide(MAIN_SENSORS, ("avg", "min", "max", "stddev"),
+              lambda s, m: f"max({m}_value) FILTER (WHERE sensor_name = '{s}')")}
+FROM step_sensor_stats GROUP BY dt, wafer_id, step_id, equipment_id
+"""
+
+_SQL_AGG = {"avg": "avg", "max": "max", "min": "min", "stddev": "stddev_samp"}
+
+PROCESS_MEASUREMENTS_SQL = f"""
+WITH {READINGS_IN_STEPS_CTE},
+wide AS (
+    SELECT dt, wafer_id, step_id, equipment_id,
+           {_wide(MAIN_SENSORS, ("avg", "max", "stddev"),
+                  lambda s, m: f"{_SQL_AGG[m]}(sensor_value) FILTER (WHERE sensor_name = '{s}')")}
+    FROM readings_in_steps GROUP BY dt, wafer_id, step_id, equipment_id
+)
+SELECT s.dt, s.wafer_id, s.step_id, s.step_name, s.equipment_id, s.duration_sec,
+       {", ".join(f"w.{x}_{m}" for x in MAIN_SENSORS for m in ("avg", "max", "stddev"))}
+FROM wafer_steps s LEFT JOIN wide w
+  ON s.dt = w.dt AND s.wafer_id = w.wafer_id AND s.step_id = w.step_id
+ AND s.equipment_id = w.equipment_id
+"""

@@ -170,3 +170,106 @@ def step_duration_vs_target(steps: DataFrame, dim_process_steps: DataFrame) -> D
             .select("process_step_id", F.col("route_step_name").alias("step_name"),
                     "target_duration_sec", "n_steps", "n_with_duration", "avg_duration",
                     "avg_deviation_pct", "n_over_10pct"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names),
+# used by the tests to check the operators above.
+
+WAFER_STEPS_CTE = """
+wafer_steps AS (
+    SELECT DISTINCT dt, wafer_id, s.step_id, s.step_name, s.equipment_id,
+           s.start_time, s.end_time, s.duration_sec
+    FROM (SELECT dt, wafer_id, UNNEST(process_flow) AS s FROM wafer_logs)
+)"""
+
+WAFER_STEPS_SQL = f"WITH {WAFER_STEPS_CTE} SELECT * FROM wafer_steps"
+
+NESTED_WAFER_LOGS_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+batches AS (SELECT dt, wafer_id, min(batch_id) AS batch_id FROM wafer_logs GROUP BY 1, 2)
+SELECT n.dt, n.wafer_id, b.batch_id, n.start_time, n.end_time, n.process_flow
+FROM (
+    SELECT dt, wafer_id, min(start_time) AS start_time, max(end_time) AS end_time,
+           list({{'step_id': step_id, 'step_name': step_name, 'equipment_id': equipment_id,
+                 'start_time': start_time, 'end_time': end_time, 'duration_sec': duration_sec}}
+                ORDER BY start_time NULLS LAST, step_id NULLS LAST, equipment_id NULLS LAST,
+                         end_time NULLS LAST, duration_sec NULLS LAST, step_name NULLS LAST)
+               AS process_flow
+    FROM wafer_steps GROUP BY 1, 2
+) n LEFT JOIN batches b USING (dt, wafer_id)
+"""
+
+REWORK_VISITS_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+g AS (
+    SELECT dt, wafer_id, step_id, count(*) AS visits,
+           count(DISTINCT equipment_id) AS n_tools,
+           count(*) FILTER (WHERE equipment_id IS NULL) AS n_null
+    FROM wafer_steps GROUP BY 1, 2, 3 HAVING count(*) >= 2
+),
+t AS (
+    SELECT DISTINCT a.dt, a.wafer_id, a.step_id
+    FROM wafer_steps a JOIN wafer_steps b
+      ON a.dt = b.dt AND a.wafer_id = b.wafer_id AND a.step_id = b.step_id
+     AND a.equipment_id = b.equipment_id AND a.end_time = b.start_time
+    WHERE NOT (a.step_name IS NOT DISTINCT FROM b.step_name
+               AND a.start_time IS NOT DISTINCT FROM b.start_time
+               AND a.end_time IS NOT DISTINCT FROM b.end_time
+               AND a.duration_sec IS NOT DISTINCT FROM b.duration_sec)
+)
+SELECT g.dt, g.wafer_id, g.step_id, visits, n_tools,
+       (n_tools = 1 AND n_null = 0) AS same_tool,
+       (t.dt IS NOT NULL) AS touching
+FROM g LEFT JOIN t ON g.dt = t.dt AND g.wafer_id = t.wafer_id AND g.step_id = t.step_id
+"""
+
+DUPLICATE_LOG_RECORDS_SQL = """
+SELECT dt, wafer_id, batch_id, count(*) AS copies
+FROM wafer_logs
+GROUP BY dt, wafer_id, batch_id, start_time, end_time, process_flow
+HAVING count(*) >= 2
+"""
+
+WAFER_ID_REUSE_SQL = """
+SELECT wafer_id, count(DISTINCT dt) AS n_dates, list(DISTINCT dt ORDER BY dt) AS dates,
+       count(DISTINCT batch_id) AS n_batches
+FROM wafer_logs GROUP BY wafer_id HAVING count(DISTINCT dt) >= 2
+"""
+
+WAFER_CYCLE_TIME_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+r AS (SELECT dt, wafer_id, count(*) AS n_steps, min(start_time) AS s, max(end_time) AS e,
+             sum(duration_sec)::BIGINT AS process_sec
+      FROM wafer_steps GROUP BY 1, 2)
+SELECT dt, wafer_id, n_steps, (epoch_us(e) - epoch_us(s)) / 1e6 AS cycle_sec, process_sec,
+       (epoch_us(e) - epoch_us(s)) / 1e6 - process_sec AS wait_sec
+FROM r
+"""
+
+TOOL_UTILIZATION_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+s AS (SELECT dt, equipment_id, start_time, end_time FROM wafer_steps
+      WHERE equipment_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+        AND start_time <= end_time),
+o AS (SELECT *, max(end_time) OVER (PARTITION BY dt, equipment_id ORDER BY start_time, end_time
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+      FROM s)
+SELECT dt, equipment_id, count(*) AS n_steps,
+       sum(CASE WHEN prev_end IS NULL THEN epoch_us(end_time) - epoch_us(start_time)
+                WHEN end_time > prev_end
+                THEN epoch_us(end_time) - epoch_us(greatest(start_time, prev_end))
+                ELSE 0 END) / 1e6 AS busy_sec,
+       min(start_time) AS first_start, max(end_time) AS last_end
+FROM o GROUP BY 1, 2
+"""
+
+STEP_DURATION_VS_TARGET_SQL = f"""
+WITH {WAFER_STEPS_CTE}
+SELECT p.process_step_id, p.step_name, p.target_duration_sec, count(*) AS n_steps,
+       count(s.duration_sec) AS n_with_duration, avg(s.duration_sec) AS avg_duration,
+       avg(100.0 * (s.duration_sec - p.target_duration_sec) / p.target_duration_sec)
+           AS avg_deviation_pct,
+       count(*) FILTER (WHERE s.duration_sec > 1.1 * p.target_duration_sec) AS n_over_10pct
+FROM wafer_steps s JOIN dim_process_steps p ON s.step_id = p.process_step_id
+GROUP BY 1, 2, 3
+"""

@@ -121,3 +121,88 @@ def yield_log_mismatch(wafer_logs: DataFrame, yield_results: DataFrame) -> DataF
             .select("dt", "wafer_id",
                     F.when(F.col("log") == 1, "log_only").otherwise("yield_only").alias("side")))
 
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+FINAL_YIELD_CTE = """
+fact_wafer_yield AS (
+    SELECT dt, wafer_id, batch_id, final_yield_percentage, failure_reason_code
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY dt, wafer_id
+            ORDER BY final_yield_percentage ASC NULLS LAST, failure_reason_code ASC NULLS LAST,
+                     batch_id ASC NULLS LAST) AS rn
+        FROM yield_results
+    ) WHERE rn = 1
+)"""
+
+FINAL_YIELD_SQL = f"WITH {FINAL_YIELD_CTE} SELECT * FROM fact_wafer_yield"
+
+YIELD_LEDGER_SQL = """
+WITH sl AS (SELECT DISTINCT * FROM step_losses),
+per_step AS (
+    SELECT dt, wafer_id, step_id, coalesce(sum(loss), 0) AS step_loss,
+           min(step_name) AS step_name, bool_or(loss > 0) AS anomalous
+    FROM sl GROUP BY 1, 2, 3
+),
+base AS (SELECT dt, wafer_id, max(base_yield) AS base FROM sl GROUP BY 1, 2),
+run AS (
+    SELECT p.*, b.base,
+           sum(step_loss) OVER w AS lost,
+           max(CASE WHEN anomalous THEN step_id END) OVER w AS last_step
+    FROM per_step p JOIN base b USING (dt, wafer_id)
+    WINDOW w AS (PARTITION BY dt, wafer_id ORDER BY step_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT r.dt, r.wafer_id, r.step_id, r.step_name,
+       CASE WHEN r.base - r.lost < 0 THEN 0.0 ELSE r.base - r.lost END AS yield_after,
+       CASE WHEN r.last_step IS NULL THEN 'None' ELSE a.step_name || '_Anomaly' END
+           AS failure_reason_code
+FROM run r LEFT JOIN per_step a
+  ON a.dt = r.dt AND a.wafer_id = r.wafer_id AND a.step_id = r.last_step
+"""
+
+YIELD_LOSS_PARETO_SQL = """
+WITH sl AS (SELECT DISTINCT * FROM step_losses),
+per AS (
+    SELECT step_name, count(DISTINCT (dt, wafer_id)) AS n_wafers, sum(loss) AS total_loss
+    FROM sl WHERE loss > 0 GROUP BY step_name
+),
+shared AS (SELECT *, total_loss / sum(total_loss) OVER () AS share,
+                  row_number() OVER (ORDER BY total_loss DESC, step_name ASC NULLS LAST) AS rank
+           FROM per)
+SELECT step_name, n_wafers, total_loss, share, rank::INTEGER AS rank,
+       sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cum_share
+FROM shared
+"""
+
+AVERAGE_WAFER_YIELD_SQL = f"""
+WITH {FINAL_YIELD_CTE}
+SELECT dt, count(*) AS n_wafers, count(final_yield_percentage) AS n_with_yield,
+       avg(final_yield_percentage) AS avg_yield,
+       count(*) FILTER (WHERE failure_reason_code IS NOT NULL
+                          AND failure_reason_code <> 'None') AS n_failed
+FROM fact_wafer_yield GROUP BY dt
+"""
+
+LOT_YIELD_SUMMARY_SQL = f"""
+WITH {FINAL_YIELD_CTE}
+SELECT dt, batch_id, count(*) AS n_wafers, avg(final_yield_percentage) AS avg_yield,
+       min(final_yield_percentage) AS min_yield,
+       count(*) FILTER (WHERE failure_reason_code IS NOT NULL
+                          AND failure_reason_code <> 'None') AS n_failed,
+       arg_min(wafer_id, (final_yield_percentage, wafer_id))
+           FILTER (WHERE final_yield_percentage IS NOT NULL) AS worst_wafer_id
+FROM fact_wafer_yield GROUP BY dt, batch_id
+"""
+
+YIELD_LOG_MISMATCH_SQL = """
+WITH l AS (SELECT DISTINCT dt, wafer_id FROM wafer_logs),
+     y AS (SELECT DISTINCT dt, wafer_id FROM yield_results)
+SELECT coalesce(l.dt, y.dt) AS dt, coalesce(l.wafer_id, y.wafer_id) AS wafer_id,
+       CASE WHEN y.wafer_id IS NULL THEN 'log_only' ELSE 'yield_only' END AS side
+FROM l FULL JOIN y ON l.dt = y.dt AND l.wafer_id = y.wafer_id
+WHERE l.wafer_id IS NULL OR y.wafer_id IS NULL
+"""

@@ -112,3 +112,75 @@ def run_date_keys(landed: DataFrame) -> DataFrame:
             .withColumn("name_matches",
                         F.when(F.col("date_key").isNotNull(),
                                file_name(F.col("path")).contains(F.col("date_key")))))
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+QUALIFYING_FEED_FILES_CTE = """
+q AS (
+    SELECT f.feed, f.prefix, l.path, l.landed_at,
+           try_strptime(regexp_extract(l.path, '^transactional/[^/]*/dt=(\\d{4}-\\d{2}-\\d{2})/', 1),
+                    '%Y-%m-%d')::DATE AS dt
+    FROM landed_files l
+    JOIN (VALUES ('sensor', 'sensor_readings'), ('yield', 'yield_results'),
+                 ('wafer', 'wafer_logs')) f(feed, prefix)
+      ON l.path LIKE 'transactional/' || f.feed || '/dt=%'
+     AND regexp_matches(l.path, '^transactional/[^/]*/dt=\\d{4}-\\d{2}-\\d{2}/')
+     AND split_part(l.path, '/', 2) = f.feed
+     AND starts_with(regexp_extract(l.path, '[^/]*$'), f.prefix || '_')
+     AND l.size_bytes > 0
+)"""
+
+FEED_ARRIVALS_SQL = f"""
+WITH {QUALIFYING_FEED_FILES_CTE}
+SELECT feed, dt, count(DISTINCT path) AS n_files, min(landed_at) AS first_at,
+       max(landed_at) AS last_at,
+       (epoch_us(max(landed_at)) - epoch_us((dt + 1)::TIMESTAMP)) / 3600e6 AS hours_late
+FROM q WHERE dt IS NOT NULL GROUP BY feed, dt
+"""
+
+FEED_COMPLETENESS_SQL = f"""
+WITH {QUALIFYING_FEED_FILES_CTE},
+dates AS (
+    SELECT DISTINCT try_strptime(regexp_extract(path, '^transactional/.*?dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1),
+                                 '%Y-%m-%d')::DATE AS dt
+    FROM landed_files WHERE regexp_matches(path, '^transactional/.*dt=\\d{{4}}-\\d{{2}}-\\d{{2}}')
+),
+firsts AS (SELECT dt, feed, min(landed_at) AS first_at FROM q GROUP BY 1, 2),
+m AS (
+    SELECT d.dt,
+           list_filter(['sensor', 'wafer', 'yield'],
+                       lambda x: NOT list_contains(list(f.feed) FILTER (WHERE f.feed IS NOT NULL), x))
+               AS missing,
+           max(f.first_at) AS last_first
+    FROM dates d LEFT JOIN firsts f ON f.dt = d.dt
+    WHERE d.dt IS NOT NULL GROUP BY d.dt
+)
+SELECT dt, len(missing) = 0 AS ready, missing,
+       CASE WHEN len(missing) = 0 THEN last_first END AS ready_at
+FROM m
+"""
+
+LANDING_PLAN_SQL = """
+WITH p AS (SELECT path, count(*) AS arrivals FROM landed_files GROUP BY path),
+n AS (SELECT *, regexp_extract(path, '[^/]*$') AS file_name,
+             nullif(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS d FROM p)
+SELECT path, file_name,
+       CASE WHEN contains(file_name, 'dim_') THEN 'dimensions/' || file_name
+            ELSE 'transactional/' || split_part(file_name, '_', 1) || '/dt=' || d || '/'
+                 || file_name END AS target,
+       contains(file_name, 'dim_') AS replace, arrivals,
+       CASE WHEN contains(file_name, 'dim_') THEN 0 ELSE arrivals - 1 END AS refused
+FROM n
+"""
+
+RUN_DATE_KEYS_SQL = """
+WITH p AS (SELECT DISTINCT path FROM landed_files WHERE contains(path, 'dt=')),
+t AS (SELECT path, substr(path, instr(path, 'dt=') + 3, 10) AS dt_text FROM p),
+d AS (SELECT *, try_strptime(dt_text, '%Y-%m-%d')::DATE AS dt FROM t)
+SELECT path, dt_text, dt, strftime(dt, '%Y%m%d') AS date_key,
+       CASE WHEN dt IS NOT NULL
+            THEN contains(regexp_extract(path, '[^/]*$'), strftime(dt, '%Y%m%d')) END
+           AS name_matches
+FROM d
+"""
