@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline import functions
+from waferline import functions, session
 from waferline.operators import approx, intervals, quality, reports, sensors, steps, yields
-from waferline.sources import landing
+from waferline.plans import daily_etl as daily
+from waferline.sources import feeds, landing
 from waferline.sources import tables as t
 
 
@@ -261,3 +262,30 @@ def feed_arrival_lateness(spark, root):
 def run_date_keys(spark, root):
     """Run dates and keys read from landed paths."""
     return landing.run_date_keys(t.landed_files(spark, root))
+
+
+# --- files and the daily batch -----------------------------------------------
+# These write under a new folder in the session's shared checkpoint folder
+# and return what was stored, read back.
+
+def write_feed_csv(spark, root):
+    """The yield feed exported as headered CSV per run date, read back."""
+    out = session.work_dir(spark, "yield-csv") + "/yield_results"
+    feeds.write_feed_csv(t.yield_results(spark, root), out)
+    return feeds.scan_yield_csv(spark, out).select(
+        "wafer_id", "batch_id", "final_yield_percentage", "failure_reason_code", "dt")
+
+
+def write_wafer_json(spark, root):
+    """The wafer logs exported as JSON lines per run date, read back."""
+    out = session.work_dir(spark, "wafer-json") + "/wafer_logs"
+    feeds.write_wafer_json(t.wafer_logs(spark, root), out)
+    return feeds.scan_wafer_json(spark, out, framing="lines")
+
+
+def daily_etl(spark, root):
+    """Both facts built for every run date and stored; returns the stored
+    process-measurement rows."""
+    out = session.work_dir(spark, "daily-etl")
+    return daily.run_daily_etl(t.sensor_readings(spark, root), t.wafer_logs(spark, root),
+                               t.yield_results(spark, root), out)

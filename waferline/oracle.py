@@ -6,7 +6,7 @@ name and compare the rows.
 """
 
 from waferline.operators import intervals, quality, reports, sensors, steps, yields
-from waferline.sources import landing
+from waferline.sources import feeds, landing
 
 REFERENCE_SQL = {
     "wafer_steps": steps.WAFER_STEPS_SQL,
@@ -49,6 +49,9 @@ REFERENCE_SQL = {
     "feed_completeness": landing.FEED_COMPLETENESS_SQL,
     "land_raw_feeds": landing.LANDING_PLAN_SQL,
     "run_date_keys": landing.RUN_DATE_KEYS_SQL,
+    "write_feed_csv": feeds.YIELD_FEED_ROWS_SQL,
+    "write_wafer_json": feeds.WAFER_LOG_ROWS_SQL,
+    "daily_etl": sensors.PROCESS_MEASUREMENTS_SQL,
     "format_iso_timestamp": (
         "SELECT timestamp, strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%f') AS ts_text "
         "FROM sensor_readings"),

@@ -115,3 +115,22 @@ FACT_PROCESS_MEASUREMENTS_COLUMNS = (
     ["dt", "wafer_id", "step_id", "step_name", "equipment_id", "duration_sec"]
     + measurement_columns()
 )
+
+
+FACT_WAFER_YIELD = T.StructType([
+    DT,
+    T.StructField("wafer_id", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("final_yield_percentage", T.DoubleType()),
+    T.StructField("failure_reason_code", T.StringType()),
+])
+
+FACT_PROCESS_MEASUREMENTS = T.StructType(
+    [DT,
+     T.StructField("wafer_id", T.StringType()),
+     T.StructField("step_id", T.IntegerType()),
+     T.StructField("step_name", T.StringType()),
+     T.StructField("equipment_id", T.StringType()),
+     T.StructField("duration_sec", T.IntegerType())]
+    + [T.StructField(c, T.DoubleType()) for c in measurement_columns()]
+)
