@@ -13,7 +13,7 @@ from waferline.functions import floor_at_zero, is_failed
 from waferline.operators.common import whole_table_window
 
 
-def _nulls_last(*names):
+def nulls_last_key(*names):
     """Sort-key fields for a struct ``min``: each value after a NULL flag,
     so NULLs sort after every value."""
     fields = []
@@ -30,7 +30,7 @@ def fact_wafer_yield(yield_results: DataFrame) -> DataFrame:
     ranking window, so it aggregates partially before the shuffle and a run
     with very many repeated rows never piles up in one task.
     """
-    best = F.min(F.struct(*_nulls_last("final_yield_percentage", "failure_reason_code",
+    best = F.min(F.struct(*nulls_last_key("final_yield_percentage", "failure_reason_code",
                                        "batch_id"))).alias("best")
     return (yield_results.groupBy("dt", "wafer_id").agg(best)
             .select("dt", "wafer_id",
@@ -75,7 +75,7 @@ def yield_loss_pareto(step_losses: DataFrame) -> DataFrame:
     per = (sl.groupBy("step_name")
            .agg(F.count_distinct("dt", "wafer_id").alias("n_wafers"),
                 F.sum("loss").alias("total_loss")))
-    order = [F.col("total_loss").desc(), F.col("step_name").asc_nulls_last()]
+    order = [F.col("total_loss").desc(), F.col("step_name").ascnulls_last_key()]
     ranked = whole_table_window(order)
     share = F.col("total_loss") / F.sum("total_loss").over(whole_table_window())
     return (per.withColumn("share", share)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-_DT_FOLDER = re.compile(r"/dt=(\d{4}-\d{2}-\d{2})/")
 
 
 def write_partitioned_fact(df: DataFrame, path: str, dates=None,
@@ -43,16 +42,17 @@ def write_partitioned_fact(df: DataFrame, path: str, dates=None,
     return sorted(written)
 
 
-def stored_dates(spark: SparkSession, path: str) -> set:
-    """Run dates that have a partition holding files under ``path``, from
-    Spark's file listing (no job runs)."""
+def stored_dates(spark: SparkSession, path: str, column: str = "dt") -> set:
+    """Dates of the ``column`` partitions holding files under ``path``,
+    from Spark's file listing (no job runs)."""
     try:
         files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return set()
+    folder = re.compile(rf"/{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
     found = set()
     for f in files:
-        m = _DT_FOLDER.search(f)
+        m = folder.search(f)
         if m:
             found.add(_dt.date.fromisoformat(m.group(1)))
     return found
