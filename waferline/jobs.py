@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline import functions, session
-from waferline.operators import approx, intervals, quality, reports, sensors, steps, yields
+from waferline.operators import (approx, excursions, intervals, models, quality, reports,
+                                 sensors, steps, yields)
 from waferline.plans import daily_etl as daily
 from waferline.sources import feeds, landing
 from waferline.sources import tables as t
@@ -289,3 +290,32 @@ def daily_etl(spark, root):
     out = session.work_dir(spark, "daily-etl")
     return daily.run_daily_etl(t.sensor_readings(spark, root), t.wafer_logs(spark, root),
                                t.yield_results(spark, root), out)
+
+
+# --- models and excursions ---------------------------------------------------
+
+def yield_regression(spark, root):
+    """Final yield predicted from step statistics (train up to 2025-03-23)."""
+    return models.yield_regression(fact_wafer_yield(spark, root),
+                                   fact_process_measurements(spark, root))
+
+
+def failure_step_classifier(spark, root):
+    """Failure reason predicted from step statistics (train up to 2025-03-23)."""
+    return models.failure_step_classifier(fact_wafer_yield(spark, root),
+                                          fact_process_measurements(spark, root))
+
+
+def sensor_profile_clusters(spark, root):
+    """Etch steps clustered by sensor profile."""
+    return models.sensor_profile_clusters(fact_process_measurements(spark, root))
+
+
+def step_anomaly_scores(spark, root):
+    """Every step scored for unusual sensor behaviour."""
+    return excursions.step_anomaly_scores(fact_process_measurements(spark, root))
+
+
+def tool_yield_changepoints(spark, root):
+    """Dates where a tool's mean run yield shifts."""
+    return excursions.tool_yield_changepoints(wafer_steps(spark, root), fact_wafer_yield(spark, root))
