@@ -39,14 +39,23 @@ def join_equipment(steps: DataFrame, dim_equipment: DataFrame) -> DataFrame:
 
 
 def yield_mart(fact_yield: DataFrame, fact_measurements: DataFrame,
-               dim_equipment: DataFrame, step_name: str | None = "Etch") -> DataFrame:
+               dim_equipment: DataFrame, step_name: str | None = "Etch",
+               match_dt: bool = True) -> DataFrame:
     """Report rows: one per measurement of ``step_name`` (every step when
-    None) with a yield row of the same run and a listed tool."""
+    None) with a yield row of the same run and a listed tool.
+
+    ``match_dt=False`` joins on wafer id alone, so a wafer id reused on
+    another date mixes runs (kept only to reproduce such reports).
+    """
     m = fact_measurements
     if step_name is not None:
         m = m.where(F.col("step_name") == F.lit(step_name))
     dim = bounded_broadcast(dim_equipment.select("equipment_id", "tool_type"))
-    return (m.join(fact_yield, ["dt", "wafer_id"]).join(dim, "equipment_id")
+    if match_dt:
+        joined = m.join(fact_yield, ["dt", "wafer_id"])
+    else:
+        joined = m.join(fact_yield.drop("dt"), "wafer_id")
+    return (joined.join(dim, "equipment_id")
             .select("dt", "wafer_id", "final_yield_percentage", "failure_reason_code",
                     "tool_type", "duration_sec", "Pressure_Torr_avg"))
 

@@ -73,17 +73,20 @@ def wide_sensor_stats(joined: DataFrame, sensors=MAIN_SENSORS,
 def fact_process_measurements(readings: DataFrame, wafer_logs: DataFrame,
                               sensors=MAIN_SENSORS,
                               measures=("avg", "max", "stddev"),
-                              steps: DataFrame | None = None) -> DataFrame:
+                              steps: DataFrame | None = None,
+                              dedupe: bool = True) -> DataFrame:
     """The process-measurement fact: one row per distinct step, with the
     statistics of the readings taken during it as wide columns.
 
     Only readings of the listed sensors with a value can contribute, so
     they are filtered before the join (the filter reaches the Parquet
     scan).  Steps that share (dt, wafer, step, tool) are pooled; a step
-    without readings keeps NULL statistics.
+    without readings keeps NULL statistics.  ``dedupe=False`` keeps the
+    steps that repeated log records repeat (each copy then matches the same
+    readings again).
     """
     if steps is None:
-        steps = wafer_steps(wafer_logs)
+        steps = wafer_steps(wafer_logs, dedupe=dedupe)
     useful = readings.where(F.col("sensor_name").isin(list(sensors))
                             & F.col("sensor_value").isNotNull())
     joined = interval_join_readings(useful, steps)

@@ -16,18 +16,19 @@ from waferline.schemas import STEP_COLUMNS, STEP_STRUCT
 STEP_FIELDS = [f.name for f in STEP_STRUCT.fields]
 
 
-def wafer_steps(wafer_logs: DataFrame) -> DataFrame:
+def wafer_steps(wafer_logs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct process step of a wafer run.
 
     Each ``process_flow`` element becomes a row with its record's ``dt`` and
     ``wafer_id``; NULL or empty flows give none.  Log records delivered more
     than once repeat their steps, so equal rows (NULLs equal) are kept once;
     the partial aggregation collapses the copies before the shuffle.
+    ``dedupe=False`` keeps every copy, as a plain explode would.
     """
-    return (wafer_logs
+    flat = (wafer_logs
             .select("dt", "wafer_id", F.explode("process_flow").alias("s"))
-            .select("dt", "wafer_id", *[F.col(f"s.{f}").alias(f) for f in STEP_FIELDS])
-            .dropDuplicates(STEP_COLUMNS))
+            .select("dt", "wafer_id", *[F.col(f"s.{f}").alias(f) for f in STEP_FIELDS]))
+    return flat.dropDuplicates(STEP_COLUMNS) if dedupe else flat
 
 
 def nest_wafer_logs(steps: DataFrame, wafer_logs: DataFrame) -> DataFrame:
