@@ -92,7 +92,10 @@ def load_fact_by_name(spark: SparkSession, root: str, table: str, schema: T.Stru
     table.
     """
     ensure_partitioned_table(spark, table, schema, location)
-    reader = spark.read.option("basePath", root)
+    # Merging footers reads every file's schema (in parallel), so files that
+    # gained or lost columns still line up by name and a corrupt file is
+    # never the one the schema is taken from.
+    reader = spark.read.option("basePath", root).option("mergeSchema", "true")
     if skip_bad_files:
         reader = reader.option("ignoreCorruptFiles", "true")
     raw = reader.parquet(root)
