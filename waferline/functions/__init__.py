@@ -6,7 +6,10 @@ from waferline.functions.columns import (
     floor_at_zero,
     format_iso_timestamp,
     format_percent,
+    hour_key,
+    hour_start,
     is_failed,
+    micros_between,
     parse_run_date,
     parse_timestamp,
     seconds_between,
@@ -18,7 +21,10 @@ __all__ = [
     "floor_at_zero",
     "format_iso_timestamp",
     "format_percent",
+    "hour_key",
+    "hour_start",
     "is_failed",
+    "micros_between",
     "parse_run_date",
     "parse_timestamp",
     "seconds_between",

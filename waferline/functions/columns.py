@@ -41,10 +41,45 @@ def date_key(d) -> Column:
     return F.date_format(_col(d), "yyyyMMdd")
 
 
+EPOCH_DATE = "1970-01-01"
+
+
+def _micros_of_day(t: Column) -> Column:
+    whole = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * F.lit(1_000_000)
+    return whole + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end``, two zone-less timestamps.
+
+    Computed from the wall-clock fields, so the answer never depends on
+    the session time zone (Spark's timestamp arithmetic on zone-less values
+    passes through it, which shifts times in a daylight-saving gap).
+    """
+    s, e = _col(start), _col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * F.lit(86_400_000_000) + _micros_of_day(e) - _micros_of_day(s)
+
+
 def seconds_between(start, end) -> Column:
     """Seconds, with fraction, from ``start`` to ``end`` (zone-less)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
+
+
+def hour_key(ts) -> Column:
+    """Whole hours from 1970-01-01 00:00 to a zone-less timestamp: a bucket
+    number taken from the wall-clock fields."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(EPOCH_DATE).cast("date")).cast("long")
+    return days * 24 + F.hour(t)
+
+
+def hour_start(key) -> Column:
+    """The zone-less timestamp at which hour bucket ``key`` begins."""
+    k = _col(key)
+    day = F.date_add(F.lit(EPOCH_DATE).cast("date"), F.floor(k / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.pmod(k, F.lit(24)),
+                                F.lit(0), F.lit(0))
 
 
 def floor_at_zero(x) -> Column:

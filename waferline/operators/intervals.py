@@ -16,16 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.functions import hour_key
 from waferline.operators.steps import WAFER_STEPS_CTE
 from waferline.schemas import READING_COLUMNS
 
 
-
-def one_hour():
-    """A one-hour interval literal."""
-    return F.expr("INTERVAL 1 HOUR")
-
-
 def step_hours(steps: DataFrame, columns: list[str]) -> DataFrame:
     """Steps with usable intervals, one row per hour bucket they touch.
 
@@ -36,14 +31,14 @@ def step_hours(steps: DataFrame, columns: list[str]) -> DataFrame:
     usable = steps.where(F.col("wafer_id").isNotNull() & F.col("equipment_id").isNotNull()
                          & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
                          & (F.col("start_time") <= F.col("end_time")))
-    hours = F.sequence(F.date_trunc("HOUR", "start_time"), F.date_trunc("HOUR", "end_time"), one_hour())
+    hours = F.sequence(hour_key("start_time"), hour_key("end_time"))
     return usable.select(*[F.col(c).alias(f"s_{c}") for c in columns],
                          F.explode(hours).alias("s_hour"))
 
 
 def reading_hours(readings: DataFrame) -> DataFrame:
     """Readings with the hour bucket of their timestamp."""
-    return readings.withColumn("r_hour", F.date_trunc("HOUR", "timestamp"))
+    return readings.withColumn("r_hour", hour_key("timestamp"))
 
 
 def _contains(match_dt: bool = True):

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.functions import seconds_between
+from waferline.functions import hour_key, hour_start, micros_between, seconds_between
 from waferline.operators.common import bounded_broadcast
 from waferline.schemas import STEP_COLUMNS, STEP_STRUCT
 
 STEP_FIELDS = [f.name for f in STEP_STRUCT.fields]
 
 
+
 def wafer_steps(wafer_logs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct process step of a wafer run.
 
@@ -134,22 +135,20 @@ def tool_utilization(steps: DataFrame) -> DataFrame:
     """
     s = steps.where(F.col("equipment_id").isNotNull() & F.col("start_time").isNotNull()
                     & F.col("end_time").isNotNull() & (F.col("start_time") <= F.col("end_time")))
-    hour = F.expr("INTERVAL 1 HOUR")
     pieces = (s.select("dt", "equipment_id", "start_time", "end_time",
-                       F.explode(F.sequence(F.date_trunc("HOUR", "start_time"),
-                                            F.date_trunc("HOUR", "end_time"), hour)).alias("hour"))
+                       F.explode(F.sequence(hour_key("start_time"), hour_key("end_time")))
+                       .alias("hour"))
               .select("dt", "equipment_id", "start_time", "end_time", "hour",
-                      F.greatest("start_time", "hour").alias("ps"),
-                      F.least("end_time", F.col("hour") + hour).alias("pe")))
+                      F.greatest("start_time", hour_start(F.col("hour"))).alias("ps"),
+                      F.least("end_time", hour_start(F.col("hour") + 1)).alias("pe")))
     w = (Window.partitionBy("dt", "equipment_id", "hour").orderBy("ps", "pe")
          .rowsBetween(Window.unboundedPreceding, -1))
     covered = F.max("pe").over(w)
     start = F.when(covered.isNull(), F.col("ps")).otherwise(F.greatest("ps", covered))
-    gain = F.when(F.col("pe") > start, F.timestamp_diff("MICROSECOND", start, F.col("pe"))) \
-        .otherwise(F.lit(0))
+    gain = F.when(F.col("pe") > start, micros_between(start, F.col("pe"))).otherwise(F.lit(0))
     pieces = pieces.withColumn("gain_us", gain)
     return (pieces.groupBy("dt", "equipment_id")
-            .agg(F.count(F.when(F.col("hour") == F.date_trunc("HOUR", "start_time"), 1)).alias("n_steps"),
+            .agg(F.count(F.when(F.col("hour") == hour_key("start_time"), 1)).alias("n_steps"),
                  (F.sum("gain_us").cast("double") / F.lit(1_000_000.0)).alias("busy_sec"),
                  F.min("start_time").alias("first_start"),
                  F.max("end_time").alias("last_end")))

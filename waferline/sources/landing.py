@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.functions import date_key, parse_run_date
+from waferline.functions import date_key, micros_between, parse_run_date
 
 # Feed folder name -> file-name prefix of its files.
 FEED_PREFIXES = {"sensor": "sensor_readings", "yield": "yield_results", "wafer": "wafer_logs"}
@@ -52,7 +52,7 @@ def feed_arrivals(landed: DataFrame) -> DataFrame:
             .agg(F.count_distinct("path").alias("n_files"), F.min("landed_at").alias("first_at"),
                  F.max("landed_at").alias("last_at"))
             .withColumn("hours_late",
-                        F.timestamp_diff("MICROSECOND", due, F.col("last_at")).cast("double")
+                        micros_between(due, F.col("last_at")).cast("double")
                         / F.lit(3_600_000_000.0)))
 
 
