@@ -111,7 +111,7 @@ def test_touching_steps_on_one_tool_share_a_boundary_reading(spark):
     st = steps.wafer_steps(logs)
     joined = intervals.interval_join_readings(readings, st)
     assert joined.count() == 4
-    doubles = intervals.boundary_double_counts(joined).collect()
+    doubles = intervals.boundary_double_counts(readings, st).collect()
     assert len(doubles) == 1 and doubles[0].n_steps == 2
     visits = steps.rework_visits(st).first()
     assert (visits.visits, visits.n_tools, visits.same_tool, visits.touching) == (2, 1, True, True)

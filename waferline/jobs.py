@@ -73,7 +73,7 @@ def interval_join_readings(spark, root):
 
 def boundary_double_counts(spark, root):
     """Readings counted in two or more steps."""
-    return intervals.boundary_double_counts(interval_join_readings(spark, root))
+    return intervals.boundary_double_counts(t.sensor_readings(spark, root), wafer_steps(spark, root))
 
 
 def unmatched_readings(spark, root):

@@ -13,7 +13,7 @@ execution can still split a skewed partition further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions import hour_key
@@ -69,10 +69,41 @@ def interval_join_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
                     F.col("s_end_time").alias("step_end")))
 
 
-def boundary_double_counts(joined: DataFrame) -> DataFrame:
+def shared_regions(steps: DataFrame) -> DataFrame:
+    """Time regions of each (dt, wafer, tool) covered by two or more steps.
+
+    Steps of a group are ordered by start; a step overlaps the steps before
+    it exactly on ``[start, min(end, latest end before it)]``.  Any instant
+    inside two steps lies in such a region of the later-starting one, so
+    the regions cover every shared instant, and they come from one running
+    window per (dt, wafer, tool) without pairing steps up.
+    """
+    usable = steps.where(F.col("wafer_id").isNotNull() & F.col("equipment_id").isNotNull()
+                         & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+                         & (F.col("start_time") <= F.col("end_time")))
+    w = (Window.partitionBy("dt", "wafer_id", "equipment_id").orderBy("start_time", "end_time")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return (usable.withColumn("covered_to", F.max("end_time").over(w))
+            .where(F.col("start_time") <= F.col("covered_to"))
+            .select("dt", "wafer_id", "equipment_id", "start_time",
+                    F.least("end_time", "covered_to").alias("end_time")))
+
+
+def boundary_double_counts(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Distinct readings that fall in two or more distinct steps
     (step_id, start, end) — in practice readings sitting on the boundary
-    of touching steps on one tool."""
+    of touching steps on one tool.
+
+    Readings are first cut down to those inside a region shared by two
+    steps (a semi-join against a small table); only those few are then
+    matched to steps and counted, so the bulk of the readings is scanned
+    once and never grouped.
+    """
+    regions = step_hours(shared_regions(steps),
+                         ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
+    r = reading_hours(readings.select(*READING_COLUMNS))
+    candidates = r.join(regions, _contains(), "left_semi").drop("r_hour")
+    joined = interval_join_readings(candidates, steps)
     step = F.struct("step_id", "step_start", "step_end")
     return (joined.groupBy(*READING_COLUMNS)
             .agg(F.count_distinct(step).alias("n_steps"))
