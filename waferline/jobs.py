@@ -58,6 +58,11 @@ def tool_utilization(spark, root):
     return steps.tool_utilization(wafer_steps(spark, root))
 
 
+def tool_idle_gaps(spark, root):
+    """Idle gaps between each tool's busy periods per run date."""
+    return steps.tool_idle_gaps(wafer_steps(spark, root))
+
+
 def step_duration_vs_target(spark, root):
     """Actual step durations against the planned ones."""
     return steps.step_duration_vs_target(wafer_steps(spark, root), t.dim_process_steps(spark, root))
@@ -189,6 +194,11 @@ def tool_commonality(spark, root):
     return reports.tool_commonality(wafer_steps(spark, root), fact_wafer_yield(spark, root))
 
 
+def rework_yield_impact(spark, root):
+    """Yield of reworked runs against single-visit runs, per step and tool."""
+    return reports.rework_yield_impact(wafer_steps(spark, root), fact_wafer_yield(spark, root))
+
+
 def top_failing_tools(spark, root):
     """The ten worst tools by failure rate (at least 30 runs)."""
     return reports.top_failing_tools(tool_commonality(spark, root))

@@ -77,8 +77,15 @@ def failure_counts(mart: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order))
 
 
-def yield_trend(mart: DataFrame) -> DataFrame:
-    """Mean yield per run date and tool type, ordered for a trend chart."""
+def yield_trend(mart: DataFrame, aggregate: bool = True) -> DataFrame:
+    """Mean yield per run date and tool type, ordered for a trend chart.
+
+    ``aggregate=False`` returns the mart's own (dt, tool_type, yield) rows
+    in the same order, for charts that plot every point.
+    """
+    if not aggregate:
+        return (mart.select("dt", "tool_type", "final_yield_percentage")
+                .orderBy(F.col("dt").asc(), F.col("tool_type").asc_nulls_last()))
     return (mart.groupBy("dt", "tool_type")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.avg("final_yield_percentage").alias("avg_yield"))
@@ -168,6 +175,30 @@ def tool_commonality(steps: DataFrame, fact_yield: DataFrame) -> DataFrame:
                     (fail_rate - other_rate).alias("lift"))
 
 
+def rework_yield_impact(steps: DataFrame, fact_yield: DataFrame) -> DataFrame:
+    """Per step and tool: final yield of the runs that repeated the step
+    (rework) against the runs that visited it once.
+
+    A run is reworked at a step when it has two or more step rows for that
+    step id (on any tools).  Runs are counted once per tool they used at
+    the step.  All aggregation: visits per run and step, then per tool.
+    """
+    visits = (steps.groupBy("dt", "wafer_id", "step_id")
+              .agg(F.count(F.lit(1)).alias("visits")))
+    run_tool = (steps.where(F.col("equipment_id").isNotNull())
+                .select("dt", "wafer_id", "step_id", "equipment_id").distinct()
+                .join(visits, ["dt", "wafer_id", "step_id"])
+                .join(fact_yield.select("dt", "wafer_id", "final_yield_percentage"),
+                      ["dt", "wafer_id"]))
+    rework = F.col("visits") >= 2
+    y = F.col("final_yield_percentage")
+    per = (run_tool.groupBy("step_id", "equipment_id")
+           .agg(F.count(F.lit(1)).alias("n_runs"), F.count(F.when(rework, 1)).alias("n_rework"),
+                F.avg(F.when(rework, y)).alias("avg_yield_rework"),
+                F.avg(F.when(~rework, y)).alias("avg_yield_single")))
+    return per.withColumn("yield_delta", F.col("avg_yield_rework") - F.col("avg_yield_single"))
+
+
 def top_failing_tools(commonality: DataFrame, min_runs: int = 30, top: int = 10) -> DataFrame:
     """The ``top`` tool/step pairs by failure rate among those with at least
     ``min_runs`` runs.  The limit is the point of the report."""
@@ -312,3 +343,19 @@ r AS (SELECT *, row_number() OVER (ORDER BY fail_rate DESC, n_failed DESC, step_
 SELECT rank::INTEGER AS rank, step_id, equipment_id, n_wafers, n_failed, fail_rate, lift
 FROM r WHERE rank <= 10
 """
+
+REWORK_YIELD_IMPACT_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+{FINAL_YIELD_CTE},
+v AS (SELECT dt, wafer_id, step_id, count(*) AS visits FROM wafer_steps GROUP BY 1, 2, 3),
+rt AS (SELECT DISTINCT s.dt, s.wafer_id, s.step_id, s.equipment_id FROM wafer_steps s
+       WHERE s.equipment_id IS NOT NULL),
+j AS (SELECT rt.*, v.visits, y.final_yield_percentage AS y FROM rt
+      JOIN v ON rt.dt = v.dt AND rt.wafer_id = v.wafer_id AND rt.step_id = v.step_id
+      JOIN fact_wafer_yield y ON rt.dt = y.dt AND rt.wafer_id = y.wafer_id)
+SELECT step_id, equipment_id, count(*) AS n_runs, count(*) FILTER (WHERE visits >= 2) AS n_rework,
+       avg(y) FILTER (WHERE visits >= 2) AS avg_yield_rework,
+       avg(y) FILTER (WHERE visits < 2) AS avg_yield_single,
+       avg(y) FILTER (WHERE visits >= 2) - avg(y) FILTER (WHERE visits < 2) AS yield_delta
+FROM j GROUP BY 1, 2
+"""

@@ -154,6 +154,27 @@ def tool_utilization(steps: DataFrame) -> DataFrame:
                  F.max("end_time").alias("last_end")))
 
 
+def tool_idle_gaps(steps: DataFrame) -> DataFrame:
+    """Per tool and run date: the idle gaps between its busy periods.
+
+    Busy periods are the union of the tool's step intervals; a gap is the
+    time from the end of one busy period to the start of the next.  Steps
+    are ordered by start within (dt, tool) and each is compared with the
+    latest end before it, so gaps come from one running window.
+    """
+    s = steps.where(F.col("equipment_id").isNotNull() & F.col("start_time").isNotNull()
+                    & F.col("end_time").isNotNull() & (F.col("start_time") <= F.col("end_time")))
+    w = (Window.partitionBy("dt", "equipment_id").orderBy("start_time", "end_time")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    gaps = (s.withColumn("busy_until", F.max("end_time").over(w))
+            .withColumn("gap_sec", F.when(F.col("start_time") > F.col("busy_until"),
+                                          seconds_between("busy_until", "start_time"))))
+    return (gaps.groupBy("dt", "equipment_id")
+            .agg(F.count(F.lit(1)).alias("n_steps"), F.count("gap_sec").alias("n_gaps"),
+                 F.coalesce(F.sum("gap_sec"), F.lit(0.0)).alias("idle_sec"),
+                 F.max("gap_sec").alias("longest_gap_sec")))
+
+
 def step_duration_vs_target(steps: DataFrame, dim_process_steps: DataFrame) -> DataFrame:
     """Actual step durations against each route step's planned duration."""
     dim = bounded_broadcast(dim_process_steps.select(
@@ -273,3 +294,19 @@ SELECT p.process_step_id, p.step_name, p.target_duration_sec, count(*) AS n_step
 FROM wafer_steps s JOIN dim_process_steps p ON s.step_id = p.process_step_id
 GROUP BY 1, 2, 3
 """
+
+TOOL_IDLE_GAPS_SQL = f"""
+WITH {WAFER_STEPS_CTE},
+s AS (SELECT dt, equipment_id, start_time, end_time FROM wafer_steps
+      WHERE equipment_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+        AND start_time <= end_time),
+o AS (SELECT *, max(end_time) OVER (PARTITION BY dt, equipment_id ORDER BY start_time, end_time
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+      FROM s),
+g AS (SELECT *, CASE WHEN start_time > prev_end
+                     THEN (epoch_us(start_time) - epoch_us(prev_end)) / 1e6 END AS gap_sec
+      FROM o)
+SELECT dt, equipment_id, count(*) AS n_steps, count(gap_sec) AS n_gaps,
+       coalesce(sum(gap_sec), 0.0) AS idle_sec, max(gap_sec) AS longest_gap_sec
+FROM g GROUP BY 1, 2
+"""

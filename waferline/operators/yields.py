@@ -39,6 +39,14 @@ def fact_wafer_yield(yield_results: DataFrame) -> DataFrame:
                     F.col("best.failure_reason_code_key").alias("failure_reason_code")))
 
 
+def stamp_run_date(yield_results: DataFrame, run_date) -> DataFrame:
+    """The yield rows of one feed file as they are, with the run date the
+    file was filed under: no filter and no de-duplication."""
+    return yield_results.select("wafer_id", "batch_id", "final_yield_percentage",
+                                "failure_reason_code",
+                                F.lit(str(run_date)).cast("date").alias("dt"))
+
+
 def yield_ledger(step_losses: DataFrame) -> DataFrame:
     """Running yield of each run after each step, with the reason of the
     latest anomalous step so far.

@@ -17,6 +17,8 @@ REFERENCE_SQL = {
     "wafer_cycle_time": steps.WAFER_CYCLE_TIME_SQL,
     "tool_utilization": steps.TOOL_UTILIZATION_SQL,
     "step_duration_vs_target": steps.STEP_DURATION_VS_TARGET_SQL,
+    "tool_idle_gaps": steps.TOOL_IDLE_GAPS_SQL,
+    "rework_yield_impact": reports.REWORK_YIELD_IMPACT_SQL,
     "interval_join_readings": intervals.READINGS_IN_STEPS_SQL,
     "boundary_double_counts": intervals.BOUNDARY_DOUBLE_COUNTS_SQL,
     "unmatched_readings": intervals.UNMATCHED_READINGS_SQL,
