@@ -105,3 +105,31 @@ def test_incremental_etl_builds_dates_once_ready(spark, tmp_dir):
     fy = spark.read.parquet(f"{out}/fact_wafer_yield").select(*schemas.FACT_WAFER_YIELD.fieldNames())
     assert_same_rows(rows_of(fy), rows_of(yields.fact_wafer_yield(y).join(ready, "dt", "left_semi")
                                           .select(*schemas.FACT_WAFER_YIELD.fieldNames())))
+
+
+def test_incremental_etl_reads_a_dated_lake_in_place(spark, tmp_dir):
+    from waferline.sources import feeds
+    r, logs, y = (t.sensor_readings(spark, ROOT), t.wafer_logs(spark, ROOT),
+                  t.yield_results(spark, ROOT))
+    lake, out, ckpt = f"{tmp_dir}/lake", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    days = sorted({row.dt for row in logs.select("dt").distinct().collect()})
+    halves = [days[: len(days) // 2], days[len(days) // 2:]]
+    for part in halves:
+        keep = F.col("dt").isin(part)
+        feeds.write_feed_csv(r.where(keep), f"{lake}/transactional/sensor", mode="append")
+        feeds.write_feed_csv(y.where(keep), f"{lake}/transactional/yield", mode="append")
+        feeds.write_wafer_json(logs.where(keep), f"{lake}/transactional/wafer", mode="append")
+        csv = {"header": "true"}
+        streams = [
+            file_stream(spark, f"{lake}/transactional/sensor", schemas.DATED["sensor_readings"],
+                        fmt="csv", options=csv),
+            file_stream(spark, f"{lake}/transactional/wafer", schemas.DATED["wafer_logs"],
+                        fmt="json"),
+            file_stream(spark, f"{lake}/transactional/yield", schemas.DATED["yield_results"],
+                        fmt="csv", options=csv)]
+        sf.incremental_etl_stream(*streams, None, out, ckpt, lake_root=lake)
+    ready = r.select("dt").intersect(logs.select("dt")).intersect(y.select("dt")) \
+        .where(F.col("dt").isin(days))
+    want = sensors.fact_process_measurements(r, logs).join(ready, "dt", "left_semi")
+    got = spark.read.parquet(f"{out}/fact_process_measurements").select(*want.columns)
+    assert_same_rows(rows_of(got), rows_of(want))

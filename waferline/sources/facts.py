@@ -42,16 +42,27 @@ def write_partitioned_fact(df: DataFrame, path: str, dates=None,
     return sorted(written)
 
 
-def stored_dates(spark: SparkSession, path: str, column: str = "dt") -> set:
-    """Dates of the ``column`` partitions holding files under ``path``,
-    from Spark's file listing (no job runs)."""
+def stored_dates(spark: SparkSession, path: str, column: str = "dt",
+                 non_empty: bool = False) -> set:
+    """Dates of the ``column=<date>`` folders holding files under ``path``.
+
+    Listed with the ``binaryFile`` source, which needs no schema, so any
+    file format works.  By default only Spark's file listing is used (no
+    job runs).  ``non_empty=True`` ignores zero-byte files, at the cost of
+    one small job over the listing (file sizes, never contents).
+    """
     try:
-        files = spark.read.parquet(path).inputFiles()
+        listing = spark.read.format("binaryFile").load(path)
     except AnalysisException:
         return set()
     folder = re.compile(rf"/{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
+    if non_empty:
+        dated = F.regexp_extract("path", folder.pattern, 1)
+        rows = (listing.where(F.col("length") > 0).select(dated.alias("d"))
+                .where(F.col("d") != "").distinct().collect())
+        return {_dt.date.fromisoformat(r.d) for r in rows}
     found = set()
-    for f in files:
+    for f in listing.inputFiles():
         m = folder.search(f)
         if m:
             found.add(_dt.date.fromisoformat(m.group(1)))

@@ -19,6 +19,7 @@ from waferline.operators.intervals import interval_join_readings
 from waferline.operators.sensors import step_sensor_stats
 from waferline.operators.steps import wafer_steps
 from waferline.plans.daily_etl import run_daily_etl
+from waferline.sources import feeds
 from waferline.sources.facts import stored_dates, write_partitioned_fact
 from waferline.streaming.common import batch_values, run_until_caught_up
 
@@ -95,35 +96,71 @@ def _replace_dates(df: DataFrame, path: str, dates) -> None:
     write_partitioned_fact(df, path, dates)
 
 
+def lake_feed_reader(spark: SparkSession, lake_root: str, framing: str = "lines"):
+    """A reader of feed rows for given dates straight from the dated lake
+    layout (``<lake_root>/transactional/<feed>/dt=<date>/``): the date list
+    becomes a partition filter, so only those folders are read."""
+    folders = {"sensor_readings": "sensor", "wafer_logs": "wafer", "yield_results": "yield"}
+
+    def read(feed: str, dates) -> DataFrame:
+        path = f"{lake_root.rstrip('/')}/transactional/{folders[feed]}"
+        if feed == "wafer_logs":
+            df = feeds.scan_wafer_json(spark, path, framing)
+        else:
+            df = feeds.scan_csv_feed(spark, path, feeds.FEEDS[folders[feed]][2])
+        return df.where(F.col("dt").isin(list(dates))).select(*FEED_SCHEMAS[feed].fieldNames())
+
+    def dates_present(feed: str) -> set:
+        return stored_dates(spark, f"{lake_root.rstrip('/')}/transactional/{folders[feed]}",
+                            non_empty=True)
+
+    return read, dates_present
+
+
 def incremental_etl_stream(readings: DataFrame, wafer_logs: DataFrame, yields: DataFrame,
-                           staging: str, out_root: str, checkpoint: str) -> None:
+                           staging: str, out_root: str, checkpoint: str,
+                           lake_root: str | None = None, framing: str = "lines") -> None:
     """Build each run date's two facts once all three feeds have delivered
     rows for it, and rebuild the date whenever more of its rows arrive.
 
-    Readiness is read from what has been staged: a date is ready when each
-    feed has a staged partition for it.  Dates a batch touched that are
-    ready are rebuilt by the daily ETL from everything staged for them.
+    Readiness is read from storage: a date is ready when each feed has a
+    partition for it.  Dates a batch touched that are ready are rebuilt by
+    the daily ETL from everything stored for them.
+
+    By default every micro-batch is staged under ``staging`` (any file
+    layout works).  When the feeds already land in the dated lake layout,
+    pass ``lake_root`` (the streams then read the lake's feed folders):
+    nothing is copied, the streams only say which dates changed, and each
+    rebuild reads those dates' folders in place.
     """
     spark = readings.sparkSession
-    feeds = tuple(FEED_SCHEMAS)
+    names = tuple(FEED_SCHEMAS)
     union = tagged_union({"sensor_readings": readings, "wafer_logs": wafer_logs,
                           "yield_results": yields})
+    if lake_root is not None:
+        read, dates_present = lake_feed_reader(spark, lake_root, framing)
+    else:
+        def read(feed, dates):
+            return read_staged(spark, staging, feed, dates)
+
+        def dates_present(feed):
+            return stored_dates(spark, f"{staging}/{feed}")
 
     def rebuild(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            touched = stage_batch(batch, epoch, staging, feeds)
-        finally:
-            batch.unpersist()
-        staged = [stored_dates(spark, f"{staging}/{f}") for f in feeds]
-        ready = sorted(set(touched).intersection(*staged))
+        if lake_root is not None:
+            touched = batch_values(batch, "dt")
+        else:
+            batch.persist()
+            try:
+                touched = stage_batch(batch, epoch, staging, names)
+            finally:
+                batch.unpersist()
+        present = [dates_present(f) for f in names]
+        ready = sorted(set(touched).intersection(*present))
         if not ready:
             return
-        run_daily_etl(read_staged(spark, staging, "sensor_readings", ready),
-                      read_staged(spark, staging, "wafer_logs", ready),
-                      read_staged(spark, staging, "yield_results", ready),
-                      out_root, dates=ready)
+        run_daily_etl(read("sensor_readings", ready), read("wafer_logs", ready),
+                      read("yield_results", ready), out_root, dates=ready)
 
     run_until_caught_up(union.writeStream.foreachBatch(rebuild)
                         .option("checkpointLocation", checkpoint))
-
