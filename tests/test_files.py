@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_root, rows_of
 from tests.fixture_rows import frames
 from waferline import schemas
-from waferline.plans.daily_etl import run_daily_etl
-from waferline.sources import facts, feeds, warehouse
+from waferline.operators import sensors
+from waferline.plans.daily_etl import run_daily_etl, run_daily_etl_from_files
+from waferline.sources import facts, feeds, landing, warehouse
 from waferline.sources import tables as t
 
 ROOT = data_root("odd")
@@ -160,3 +161,39 @@ def test_dated_feed_reads_only_its_date(spark, tmp_dir):
     assert "PartitionFilters: [isnotnull(dt" in plan
     assert one.count() == r.where("dt = date'2025-03-10'").count()
     assert feeds.scan_dated_feed(spark, tmp_dir, "2030-01-01", layout="lake").count() == 0
+
+
+def test_landing_refuses_a_second_copy_of_a_date_and_replaces_dimensions(spark, tmp_dir):
+    y = t.yield_results(spark, ROOT).where("dt = date'2025-03-10'")
+    landing.land_feed(y, tmp_dir, "yield", "2025-03-10")
+    with pytest.raises(Exception):
+        landing.land_feed(y, tmp_dir, "yield", "2025-03-10")
+    back = feeds.scan_yield_csv(spark, f"{tmp_dir}/transactional/yield")
+    assert_same_rows(rows_of(back.select(*y.columns)), rows_of(y))
+    dim = t.dim_equipment(spark, ROOT)
+    landing.land_dimension(dim.limit(3), tmp_dir, "dim_equipment")
+    landing.land_dimension(dim, tmp_dir, "dim_equipment")
+    again = warehouse.read_dimension_csv(spark, f"{tmp_dir}/dimensions/dim_equipment",
+                                         schemas.DIM_EQUIPMENT)
+    assert again.count() == dim.count()
+
+
+def test_daily_etl_from_raw_files_in_either_layout(spark, tmp_dir):
+    f = frames(spark)
+    lake, flat = f"{tmp_dir}/lake", f"{tmp_dir}/flat"
+    for feed, df in (("sensor", f["sensor_readings"]), ("yield", f["yield_results"]),
+                     ("wafer", f["wafer_logs"])):
+        for d in ("2025-01-01", "2025-01-02"):
+            day = df.where(F.col("dt") == F.lit(d).cast("date"))
+            target = landing.land_feed(day.coalesce(1), lake, feed, d)
+            prefix, ext, _ = feeds.FEEDS[feed]
+            part = [p for p in os.listdir(target) if p.startswith("part-")][0]
+            os.makedirs(flat, exist_ok=True)
+            with open(f"{target}/{part}") as src, \
+                    open(f"{flat}/{prefix}_{d.replace('-', '')}.{ext}", "w") as dst:
+                dst.write(src.read())
+    want = rows_of(sensors.fact_process_measurements(f["sensor_readings"], f["wafer_logs"]))
+    for layout, root in (("lake", lake), ("flat", flat)):
+        got = run_daily_etl_from_files(spark, root, f"{tmp_dir}/out-{layout}",
+                                       ["2025-01-01", "2025-01-02"], layout=layout)
+        assert_same_rows(rows_of(got), want)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waferline import schemas
 from waferline.operators.sensors import fact_process_measurements
 from waferline.operators.yields import fact_wafer_yield
+from waferline.sources import feeds
 from waferline.sources.facts import read_fact, write_partitioned_fact
 
 
@@ -48,3 +49,14 @@ def run_daily_etl(readings: DataFrame, wafer_logs: DataFrame, yield_results: Dat
     return (read_fact(spark, f"{out}/fact_process_measurements",
                       schemas.FACT_PROCESS_MEASUREMENTS, dates)
             .select(*schemas.FACT_PROCESS_MEASUREMENTS_COLUMNS))
+
+
+def run_daily_etl_from_files(spark, raw_root: str, out_root: str, dates,
+                             layout: str = "lake", framing: str = "lines") -> DataFrame:
+    """The daily batch from raw feed files: the sensor and yield CSV files
+    and the wafer-log JSON files of ``dates``, in the flat or the dated
+    lake layout under ``raw_root``, to both stored facts under
+    ``out_root``."""
+    read = {feed: feeds.scan_dated_feeds(spark, raw_root, dates, layout, feed, framing)
+            for feed in ("sensor", "wafer", "yield")}
+    return run_daily_etl(read["sensor"], read["wafer"], read["yield"], out_root, dates)

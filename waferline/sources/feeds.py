@@ -26,7 +26,7 @@ FEEDS = {
 
 _CSV_READ = {"header": "true", "enforceSchema": "false", "mode": "PERMISSIVE",
              "quote": '"', "escape": '"'}
-_CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": ISO_TS,
               "quote": '"', "escape": '"'}
 
@@ -98,6 +98,35 @@ def scan_dated_feed(spark: SparkSession, root: str, date: str, layout: str = "la
     return df.withColumn("dt", F.lit(date).cast("date"))
 
 
+def scan_dated_feeds(spark: SparkSession, root: str, dates, layout: str = "lake",
+                     feed: str = "sensor", framing: str = "lines") -> DataFrame:
+    """Several run dates of a feed in one scan, from either layout.
+
+    ``lake``: one read of the feed folder with the dates as a partition
+    filter.  ``flat``: one read whose file-name filter names every date's
+    file (``prefix_{d1,d2,...}.ext``); each row's ``dt`` comes from the
+    name of the file it was read from.
+    """
+    dates = sorted(str(d) for d in dates)
+    if layout == "lake":
+        base = f"{root.rstrip('/')}/transactional/{feed}"
+        prefix, ext, schema = FEEDS[feed]
+        df = scan_csv_feed(spark, base, schema) if ext == "csv" else \
+            scan_wafer_json(spark, base, framing)
+        return df.where(F.col("dt").isin([F.lit(d).cast("date") for d in dates]))
+    if layout != "flat":
+        raise ValueError(f"layout must be 'lake' or 'flat', not {layout!r}")
+    prefix, ext, schema = FEEDS[feed]
+    keys = ",".join(d.replace("-", "") for d in dates)
+    reader = spark.read.option("pathGlobFilter", f"{prefix}_{{{keys}}}.{ext}").schema(schema)
+    if ext == "csv":
+        df = reader.options(**_CSV_READ).csv(root)
+    else:
+        df = reader.option("multiLine", "true" if framing == "array" else "false").json(root)
+    key = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{8})\.", 1)
+    return df.withColumn("dt", F.to_date(key, "yyyyMMdd"))
+
+
 def _dated_writer(df: DataFrame):
     # Rebalance on dt: each date's rows go to few tasks (few files per
     # folder), and adaptive execution splits a date that is much larger
@@ -109,7 +138,7 @@ def write_feed_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
     """Headered CSV, one ``dt=`` folder per run date; NULL is an empty
     field, text keeps its spaces, doubles are written so they read back to
     the same value."""
-    _dated_writer(df).mode(mode).options(**_CSV_WRITE).csv(path)
+    _dated_writer(df).mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_wafer_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.functions import date_key, micros_between, parse_run_date
+from waferline.sources import feeds
 
 # Feed folder name -> file-name prefix of its files.
 FEED_PREFIXES = {"sensor": "sensor_readings", "yield": "yield_results", "wafer": "wafer_logs"}
@@ -100,6 +101,29 @@ def landing_plan(landed: DataFrame) -> DataFrame:
         F.when(is_dim, F.lit(0)).otherwise(F.col("arrivals") - 1).cast("bigint").alias("refused"))
 
 
+def land_feed(df: DataFrame, lake_root: str, feed: str, date) -> str:
+    """Land one run date of a feed in the lake as headered CSV (readings,
+    yields) or JSON lines (logs) under
+    ``transactional/<feed>/dt=<date>/``.  A date already landed is never
+    overwritten: the write fails instead (a correction goes through a new
+    run of the ETL, not a silent replacement)."""
+    target = f"{lake_root.rstrip('/')}/transactional/{feed}/dt={date}"
+    rows = df.drop("dt") if "dt" in df.columns else df
+    if feeds.FEEDS[feed][1] == "csv":
+        rows.write.mode("errorifexists").options(**feeds.CSV_WRITE_OPTIONS).csv(target)
+    else:
+        rows.write.mode("errorifexists").option("timestampNTZFormat", feeds.ISO_TS).json(target)
+    return target
+
+
+def land_dimension(df: DataFrame, lake_root: str, name: str) -> str:
+    """Land a dimension as one headered CSV under ``dimensions/<name>``,
+    replacing what was there (dimensions are re-sent whole each day)."""
+    target = f"{lake_root.rstrip('/')}/dimensions/{name}"
+    df.coalesce(1).write.mode("overwrite").options(**feeds.CSV_WRITE_OPTIONS).csv(target)
+    return target
+
+
 def run_date_keys(landed: DataFrame) -> DataFrame:
     """Per distinct dated path: the run date in its ``dt=`` folder, the
     ``yyyyMMdd`` key, and whether the file name carries that key."""
