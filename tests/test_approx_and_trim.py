@@ -4,7 +4,6 @@ exact brute-force computations of the same rows."""
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from waferline.operators import approx, quality

@@ -78,7 +78,8 @@ def interval_join_readings(spark, root):
 
 def boundary_double_counts(spark, root):
     """Readings counted in two or more steps."""
-    return intervals.boundary_double_counts(t.sensor_readings(spark, root), wafer_steps(spark, root))
+    return intervals.boundary_double_counts(t.sensor_readings(spark, root),
+                                            wafer_steps(spark, root))
 
 
 def unmatched_readings(spark, root):
@@ -208,7 +209,8 @@ def top_failing_tools(spark, root):
 
 def validate_sensor_feed(spark, root):
     """Each reading with its validity and failed checks."""
-    return quality.validate_sensor_feed(t.sensor_readings(spark, root), t.dim_equipment(spark, root))
+    return quality.validate_sensor_feed(t.sensor_readings(spark, root),
+                                        t.dim_equipment(spark, root))
 
 
 def unknown_equipment(spark, root):
@@ -328,4 +330,5 @@ def step_anomaly_scores(spark, root):
 
 def tool_yield_changepoints(spark, root):
     """Dates where a tool's mean run yield shifts."""
-    return excursions.tool_yield_changepoints(wafer_steps(spark, root), fact_wafer_yield(spark, root))
+    return excursions.tool_yield_changepoints(wafer_steps(spark, root),
+                                              fact_wafer_yield(spark, root))

@@ -59,8 +59,8 @@ def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: i
             .join(fact_yield.select("dt", "wafer_id", "final_yield_percentage"), ["dt", "wafer_id"])
             .where(F.col("final_yield_percentage").isNotNull()))
     y = F.col("final_yield_percentage")
-    daily = runs.groupBy("equipment_id", "dt").agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"),
-                                                  F.sum(y * y).alias("q"))
+    daily = (runs.groupBy("equipment_id", "dt")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q")))
     order = Window.partitionBy("equipment_id").orderBy("dt")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("equipment_id")
@@ -76,7 +76,8 @@ def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: i
     ssb = F.col("qb") - F.col("nb") * mb * mb
     ssa = F.col("qa") - F.col("na") * ma * ma
     pooled = F.try_divide(ssb + ssa, F.col("nb") + F.col("na") - 2)
-    se = F.sqrt(F.greatest(pooled, F.lit(0.0)) * (F.lit(1.0) / F.col("nb") + F.lit(1.0) / F.col("na")))
+    spread = F.lit(1.0) / F.col("nb") + F.lit(1.0) / F.col("na")
+    se = F.sqrt(F.greatest(pooled, F.lit(0.0)) * spread)
     cand = (c.where((F.col("db") >= min_days) & (F.col("days") - F.col("db") >= min_days)
                     & (F.col("nb") >= 2) & (F.col("na") >= 2))
             .select("equipment_id", F.col("dt").alias("change_dt"), mb.alias("mean_before"),

@@ -148,7 +148,8 @@ def iterative_outlier_trim(readings: DataFrame, k: float = 3.0,
                    F.concat("cuts", F.array(F.struct(F.col("m_now").alias("m"),
                                                      F.col("d_now").alias("d")))))
             .otherwise(F.col("cuts")).alias("cuts"),
-            F.when(F.col("rounds").isNull(), F.col("n_now")).otherwise(F.col("n_prev")).alias("n_prev"),
+            F.when(F.col("rounds").isNull(), F.col("n_now")).otherwise(F.col("n_prev"))
+            .alias("n_prev"),
             F.when(finished_now, rounds_now).otherwise(F.col("rounds")).cast("int").alias("rounds"),
             F.when(finished_now, F.col("m_now")).otherwise(F.col("mean")).alias("mean"),
             F.when(finished_now, F.col("d_now")).otherwise(F.col("deviation")).alias("deviation")))

@@ -117,7 +117,8 @@ def pressure_yield_correlation(joined: DataFrame, dim_equipment: DataFrame,
     final yield over that tool's ``step_name`` measurements."""
     tools = bounded_broadcast(dim_equipment.where(F.col("tool_type") == F.lit(tool_type))
                               .select("equipment_id").distinct())
-    rows = joined.where(F.col("step_name") == F.lit(step_name)).join(tools, "equipment_id", "left_semi")
+    rows = (joined.where(F.col("step_name") == F.lit(step_name))
+            .join(tools, "equipment_id", "left_semi"))
     n, corr = _correlation("Pressure_Torr_avg", "final_yield_percentage")
     return rows.groupBy("equipment_id").agg(n.alias("n_pairs"), corr.alias("correlation"))
 

@@ -124,7 +124,8 @@ def yield_log_mismatch(wafer_logs: DataFrame, yield_results: DataFrame) -> DataF
     tagged = (wafer_logs.select("dt", "wafer_id", F.lit(1).alias("log"), F.lit(0).alias("yld"))
               .unionByName(yield_results.select("dt", "wafer_id", F.lit(0).alias("log"),
                                                 F.lit(1).alias("yld"))))
-    runs = tagged.groupBy("dt", "wafer_id").agg(F.max("log").alias("log"), F.max("yld").alias("yld"))
+    runs = (tagged.groupBy("dt", "wafer_id")
+            .agg(F.max("log").alias("log"), F.max("yld").alias("yld")))
     return (runs.where(F.col("log") != F.col("yld"))
             .select("dt", "wafer_id",
                     F.when(F.col("log") == 1, "log_only").otherwise("yield_only").alias("side")))

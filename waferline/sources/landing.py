@@ -143,8 +143,9 @@ def run_date_keys(landed: DataFrame) -> DataFrame:
 QUALIFYING_FEED_FILES_CTE = """
 q AS (
     SELECT f.feed, f.prefix, l.path, l.landed_at,
-           try_strptime(regexp_extract(l.path, '^transactional/[^/]*/dt=(\\d{4}-\\d{2}-\\d{2})/', 1),
-                    '%Y-%m-%d')::DATE AS dt
+           try_strptime(
+               regexp_extract(l.path, '^transactional/[^/]*/dt=(\\d{4}-\\d{2}-\\d{2})/', 1),
+               '%Y-%m-%d')::DATE AS dt
     FROM landed_files l
     JOIN (VALUES ('sensor', 'sensor_readings'), ('yield', 'yield_results'),
                  ('wafer', 'wafer_logs')) f(feed, prefix)
@@ -166,15 +167,17 @@ FROM q WHERE dt IS NOT NULL GROUP BY feed, dt
 FEED_COMPLETENESS_SQL = f"""
 WITH {QUALIFYING_FEED_FILES_CTE},
 dates AS (
-    SELECT DISTINCT try_strptime(regexp_extract(path, '^transactional/.*?dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1),
-                                 '%Y-%m-%d')::DATE AS dt
+    SELECT DISTINCT try_strptime(
+               regexp_extract(path, '^transactional/.*?dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1),
+               '%Y-%m-%d')::DATE AS dt
     FROM landed_files WHERE regexp_matches(path, '^transactional/.*dt=\\d{{4}}-\\d{{2}}-\\d{{2}}')
 ),
 firsts AS (SELECT dt, feed, min(landed_at) AS first_at FROM q GROUP BY 1, 2),
 m AS (
     SELECT d.dt,
            list_filter(['sensor', 'wafer', 'yield'],
-                       lambda x: NOT list_contains(list(f.feed) FILTER (WHERE f.feed IS NOT NULL), x))
+                       lambda x: NOT list_contains(
+                           list(f.feed) FILTER (WHERE f.feed IS NOT NULL), x))
                AS missing,
            max(f.first_at) AS last_first
     FROM dates d LEFT JOIN firsts f ON f.dt = d.dt

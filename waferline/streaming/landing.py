@@ -17,8 +17,8 @@ def feed_readiness_stream(landed: DataFrame, sink: str, checkpoint: str,
     became ready.  Each micro-batch upserts the dates it changed."""
     use_rocksdb_state(landed.sparkSession)
     dated = F.regexp_extract(F.col("path"), r"^transactional/.*?dt=(\d{4}-\d{2}-\d{2})", 1)
-    dates = (landed.select(parse_run_date(dated).alias("dt"), F.lit(None).cast("string").alias("feed"),
-                           F.col("landed_at"))
+    dates = (landed.select(parse_run_date(dated).alias("dt"),
+                           F.lit(None).cast("string").alias("feed"), F.col("landed_at"))
              .where(F.col("dt").isNotNull()))
     files = qualifying_feed_files(landed).select("dt", "feed", "landed_at") \
         .where(F.col("dt").isNotNull())
