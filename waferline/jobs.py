@@ -219,6 +219,11 @@ def unknown_equipment(spark, root):
                                      t.dim_equipment(spark, root))
 
 
+def step_reading_coverage(spark, root):
+    """Per date and tool, steps with readings of each main sensor."""
+    return quality.step_reading_coverage(fact_process_measurements(spark, root))
+
+
 def sensor_outlier_flags(spark, root):
     """Readings beyond three deviations of their tool's and sensor's mean."""
     return quality.sensor_outlier_flags(t.sensor_readings(spark, root))

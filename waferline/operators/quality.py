@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.operators.common import bounded_broadcast, null_safe_join
+from waferline.operators.sensors import PROCESS_MEASUREMENTS_SQL
 from waferline.operators.steps import WAFER_STEPS_CTE
 from waferline.schemas import MAIN_SENSORS, READING_COLUMNS
 from waferline.session import reliable_checkpoint
@@ -66,6 +67,21 @@ def unknown_equipment(readings: DataFrame, steps: DataFrame,
                     F.greatest("r_last", "s_last").alias("last_dt")))
 
 
+def step_reading_coverage(fact_measurements: DataFrame, sensors=MAIN_SENSORS) -> DataFrame:
+    """Per run date and tool: steps, steps with readings of each main
+    sensor, and the share of steps with readings of every one of them —
+    a tool whose sensor logging drops out shows up here first."""
+    has = {s: F.col(f"{s}_avg").isNotNull() for s in sensors}
+    every = None
+    for c in has.values():
+        every = c if every is None else every & c
+    return (fact_measurements.groupBy("dt", "equipment_id")
+            .agg(F.count(F.lit(1)).alias("n_steps"),
+                 *[F.count(F.when(c, 1)).alias(f"n_with_{s}") for s, c in has.items()],
+                 F.count(F.when(every, 1)).alias("n_complete"))
+            .withColumn("complete_share", F.col("n_complete") / F.col("n_steps")))
+
+
 def sensor_outlier_flags(readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Readings more than ``k`` population standard deviations from their
     tool's and sensor's mean.
@@ -217,3 +233,16 @@ WITH d AS (
 SELECT *, lag(day) OVER w AS prev_day, mean_value - lag(mean_value) OVER w AS delta
 FROM d WINDOW w AS (PARTITION BY equipment_id, sensor_name ORDER BY day)
 """
+
+STEP_READING_COVERAGE_SQL = f"""
+WITH m AS ({PROCESS_MEASUREMENTS_SQL})
+SELECT dt, equipment_id, count(*) AS n_steps,
+       count(*) FILTER (WHERE Pressure_Torr_avg IS NOT NULL) AS n_with_Pressure_Torr,
+       count(*) FILTER (WHERE RF_Power_W_avg IS NOT NULL) AS n_with_RF_Power_W,
+       count(*) FILTER (WHERE Gas_Flow_sccm_avg IS NOT NULL) AS n_with_Gas_Flow_sccm,
+       count(*) FILTER (WHERE Pressure_Torr_avg IS NOT NULL AND RF_Power_W_avg IS NOT NULL
+                          AND Gas_Flow_sccm_avg IS NOT NULL) AS n_complete,
+       count(*) FILTER (WHERE Pressure_Torr_avg IS NOT NULL AND RF_Power_W_avg IS NOT NULL
+                          AND Gas_Flow_sccm_avg IS NOT NULL) / count(*) AS complete_share
+FROM m GROUP BY 1, 2
+"""

@@ -46,6 +46,7 @@ REFERENCE_SQL = {
     "validate_sensor_feed": quality.SENSOR_FEED_VALIDATION_SQL,
     "unknown_equipment": quality.UNKNOWN_EQUIPMENT_SQL,
     "sensor_outlier_flags": quality.SENSOR_OUTLIER_FLAGS_SQL,
+    "step_reading_coverage": quality.STEP_READING_COVERAGE_SQL,
     "sensor_daily_drift": quality.SENSOR_DAILY_DRIFT_SQL,
     "feed_arrival_lateness": landing.FEED_ARRIVALS_SQL,
     "feed_completeness": landing.FEED_COMPLETENESS_SQL,
