@@ -76,20 +76,28 @@ def test_planted_profiles_form_their_own_clusters(spark):
     assert got.groupby("equipment_id").cluster.first().nunique() == 2
 
 
-def test_planted_yield_shift_is_dated(spark):
+def test_planted_yield_shifts_are_dated(spark):
     rng = random.Random(8)
     steps, ys = [], []
-    for day in range(1, 21):
+    for day in range(1, 29):
         for i in range(6):
             w = f"W{day}-{i}"
             d = dt.date(2025, 3, day)
             steps.append((d, w, 2, "Etch", "ET-9", None, None, 180))
-            ys.append((d, w, "B", (92.0 if day < 12 else 84.0) + rng.gauss(0, 1), "None"))
+            level = 92.0 if day < 12 else (84.0 if day < 20 else 90.0)
+            ys.append((d, w, "B", level + rng.gauss(0, 1), "None"))
+            steps.append((d, w, 3, "Deposition", "DP-1", None, None, 240))
     st = spark.createDataFrame(steps, "dt date, wafer_id string, step_id int, step_name string, "
                                "equipment_id string, start_time timestamp_ntz, "
                                "end_time timestamp_ntz, duration_sec int")
     fy = spark.createDataFrame(ys, "dt date, wafer_id string, batch_id string, "
                                "final_yield_percentage double, failure_reason_code string")
-    got = excursions.tool_yield_changepoints(st, fy).collect()
-    assert len(got) == 1 and got[0].change_dt == dt.date(2025, 3, 12)
-    assert got[0].shift == pytest.approx(-8.0, abs=1.0)
+    got = sorted(excursions.tool_yield_changepoints(st, fy).collect(),
+                 key=lambda r: (r.equipment_id, r.change_dt))
+    et = [r for r in got if r.equipment_id == "ET-9"]
+    assert [r.change_dt for r in et] == [dt.date(2025, 3, 12), dt.date(2025, 3, 20)]
+    # each shift is measured within the segment split at its level: the first
+    # against all later days (about 92 -> 87), the second within days 12-28
+    assert et[0].shift < -3 and et[1].shift == pytest.approx(6.0, abs=1.0)
+    # the other tool saw the same runs, so it shows the same shifts
+    assert [r.change_dt for r in got if r.equipment_id == "DP-1"] == [r.change_dt for r in et]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.schemas import MAIN_SENSORS
+from waferline.session import reliable_checkpoint
 
 # Scale that turns a median absolute deviation into a standard deviation
 # for normally distributed values.
@@ -43,28 +44,16 @@ def step_anomaly_scores(fact_measurements: DataFrame, accuracy: int = 10_000) ->
             .withColumn("driver", F.when(F.col("anomaly_score").isNotNull(), F.col("driver"))))
 
 
-def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: int = 3,
-                            min_score: float = 3.0) -> DataFrame:
-    """Dates where the mean final yield of the runs a tool processed shifts.
-
-    Runs are averaged per tool and run date first.  For every candidate
-    date of a tool, the runs before it and from it on are compared by a
-    two-sample t-score on the run yields (from running sums over the
-    tool's days, so no pairs are formed); the best split of each tool is
-    reported when both sides span ``min_days`` days and the score reaches
-    ``min_score``.
-    """
-    runs = (steps.where(F.col("equipment_id").isNotNull())
-            .select("dt", "wafer_id", "equipment_id").distinct()
-            .join(fact_yield.select("dt", "wafer_id", "final_yield_percentage"), ["dt", "wafer_id"])
-            .where(F.col("final_yield_percentage").isNotNull()))
-    y = F.col("final_yield_percentage")
-    daily = (runs.groupBy("equipment_id", "dt")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q")))
-    order = Window.partitionBy("equipment_id").orderBy("dt")
+def _best_splits(daily: DataFrame, min_days: int, min_score: float) -> DataFrame:
+    """Best split date of every active (tool, segment), from running sums
+    over the segment's days: a two-sample t-score of the run yields before
+    the date against from it on."""
+    seg = ["equipment_id", "seg"]
+    order = Window.partitionBy(*seg).orderBy("dt")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("equipment_id")
-    c = (daily.withColumn("nb", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    whole = Window.partitionBy(*seg)
+    c = (daily.where("active")
+         .withColumn("nb", F.coalesce(F.sum("n").over(before), F.lit(0)))
          .withColumn("sb", F.coalesce(F.sum("s").over(before), F.lit(0.0)))
          .withColumn("qb", F.coalesce(F.sum("q").over(before), F.lit(0.0)))
          .withColumn("db", F.row_number().over(order) - 1)
@@ -80,10 +69,52 @@ def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: i
     se = F.sqrt(F.greatest(pooled, F.lit(0.0)) * spread)
     cand = (c.where((F.col("db") >= min_days) & (F.col("days") - F.col("db") >= min_days)
                     & (F.col("nb") >= 2) & (F.col("na") >= 2))
-            .select("equipment_id", F.col("dt").alias("change_dt"), mb.alias("mean_before"),
+            .select(*seg, F.col("dt").alias("change_dt"), mb.alias("mean_before"),
                     ma.alias("mean_after"), (ma - mb).alias("shift"),
                     F.col("nb").alias("runs_before"), F.col("na").alias("runs_after"),
                     F.try_divide(F.abs(ma - mb), se).alias("score")))
-    best = Window.partitionBy("equipment_id").orderBy(F.col("score").desc_nulls_last(), "change_dt")
+    best = Window.partitionBy(*seg).orderBy(F.col("score").desc_nulls_last(), "change_dt")
     return (cand.withColumn("_r", F.row_number().over(best))
             .where((F.col("_r") == 1) & (F.col("score") >= min_score)).drop("_r"))
+
+
+def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: int = 3,
+                            min_score: float = 3.0, max_levels: int = 4) -> DataFrame:
+    """Dates where the mean final yield of the runs a tool processed shifts.
+
+    Runs are averaged per tool and run date first (a small table: tools
+    times days).  Binary segmentation: each level splits every segment of a
+    tool at its best date, a two-sample t-score of at least ``min_score``
+    with ``min_days`` days on each side; segments without such a date stop.
+    The per-level segment table is checkpointed, so lineage stays short.
+    Returns every change point with the means on either side within its
+    segment and the level at which it was found.
+    """
+    runs = (steps.where(F.col("equipment_id").isNotNull())
+            .select("dt", "wafer_id", "equipment_id").distinct()
+            .join(fact_yield.select("dt", "wafer_id", "final_yield_percentage"), ["dt", "wafer_id"])
+            .where(F.col("final_yield_percentage").isNotNull()))
+    y = F.col("final_yield_percentage")
+    daily = reliable_checkpoint(
+        runs.groupBy("equipment_id", "dt")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q"))
+        .withColumn("seg", F.lit(1).cast("long")).withColumn("active", F.lit(True)))
+    found = None
+    for level in range(1, max_levels + 1):
+        splits = reliable_checkpoint(_best_splits(daily, min_days, min_score)
+                                     .withColumn("level", F.lit(level)))
+        if splits.limit(1).count() == 0:
+            break
+        found = splits if found is None else found.unionByName(splits)
+        cut = splits.select("equipment_id", "seg", "change_dt")
+        daily = reliable_checkpoint(
+            daily.join(cut, ["equipment_id", "seg"], "left")
+            .select("equipment_id", "dt", "n", "s", "q",
+                    F.when(F.col("change_dt").isNull(), F.col("seg"))
+                    .otherwise(F.col("seg") * 2 + (F.col("dt") >= F.col("change_dt")).cast("long"))
+                    .alias("seg"),
+                    (F.col("active") & F.col("change_dt").isNotNull()).alias("active")))
+    if found is None:
+        return _best_splits(daily, min_days, min_score).withColumn("level", F.lit(1)) \
+            .drop("seg").limit(0)
+    return found.drop("seg")
