@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from waferline.operators.common import null_safe_join
 from waferline.session import reliable_checkpoint
 from waferline.sources.facts import stored_dates
+from waferline.sources.warehouse import session_conf
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,9 +35,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def run_until_caught_up(writer) -> None:
-    """Start a stream that processes everything available, then stops."""
-    query = writer.trigger(availableNow=True).start()
+def run_until_caught_up(writer, spark: SparkSession | None = None,
+                        state_partitions: int | None = None) -> None:
+    """Start a stream that processes everything available, then stops.
+
+    ``state_partitions`` sizes the state store of a stateful query (the
+    shuffle partitions of its aggregation or de-duplication).  It is fixed
+    when the query first starts and kept in the checkpoint, and adaptive
+    execution cannot coalesce it, so it should follow the size of the state
+    rather than the session's default.  It is applied only while the query
+    starts; a restart takes it from the checkpoint.
+    """
+    if spark is not None and state_partitions:
+        with session_conf(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+            query = writer.trigger(availableNow=True).start()
+    else:
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -11,7 +11,7 @@ from waferline.streaming.common import run_until_caught_up, upsert_rows, use_roc
 
 
 def feed_readiness_stream(landed: DataFrame, sink: str, checkpoint: str,
-                          feeds=tuple(FEED_PREFIXES)) -> None:
+                          feeds=tuple(FEED_PREFIXES), state_partitions: int | None = None) -> None:
     """Per run date: the first qualifying arrival of each feed (state-store
     ``min``), and from it readiness, missing feeds and the moment the date
     became ready.  Each micro-batch upserts the dates it changed."""
@@ -36,7 +36,8 @@ def feed_readiness_stream(landed: DataFrame, sink: str, checkpoint: str,
         upsert_rows(batch, sink, ["dt"], "dt")
 
     run_until_caught_up(status.writeStream.outputMode("update").foreachBatch(merge)
-                        .option("checkpointLocation", checkpoint))
+                        .option("checkpointLocation", checkpoint), landed.sparkSession,
+                        state_partitions)
 
 
 def read_feed_readiness(spark, sink: str) -> DataFrame:

@@ -9,7 +9,8 @@ from waferline.schemas import READING_COLUMNS
 from waferline.streaming.common import run_until_caught_up, upsert_rows, use_rocksdb_state
 
 
-def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str) -> None:
+def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str,
+                          state_partitions: int | None = None) -> None:
     """Pass each distinct reading (all six columns equal, NULLs equal) on
     once, whatever the order or batching of arrival.
 
@@ -23,11 +24,12 @@ def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str) -> No
     distinct = readings.select(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
     run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", checkpoint).option("path", sink)
-                        .partitionBy("dt"))
+                        .partitionBy("dt"), readings.sparkSession, state_partitions)
 
 
 def pressure_alarm_stream(readings: DataFrame, sink: str, checkpoint: str,
-                          level: float = 60.0, window: str = "10 minutes") -> None:
+                          level: float = 60.0, window: str = "10 minutes",
+                          state_partitions: int | None = None) -> None:
     """Per tool and ten-minute window (aligned to the hour): pressure
     readings, those above ``level`` and the largest value.
 
@@ -51,7 +53,8 @@ def pressure_alarm_stream(readings: DataFrame, sink: str, checkpoint: str,
         upsert_rows(batch, sink, ["equipment_id", "window_start"], "day")
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge)
-                        .option("checkpointLocation", checkpoint))
+                        .option("checkpointLocation", checkpoint), readings.sparkSession,
+                        state_partitions)
 
 
 def read_pressure_alarms(spark, sink: str) -> DataFrame:

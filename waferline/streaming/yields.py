@@ -10,7 +10,8 @@ from waferline.streaming.common import (batch_values, replace_partitions, run_un
                                         upsert_rows, use_rocksdb_state)
 
 
-def yield_kpi_stream(yields: DataFrame, runs_path: str, kpi_path: str, checkpoint: str) -> None:
+def yield_kpi_stream(yields: DataFrame, runs_path: str, kpi_path: str, checkpoint: str,
+                     state_partitions: int | None = None) -> None:
     """Maintain each run's final yield and the per-date KPI.
 
     The final row of a run (lowest yield, as the yield fact picks it) is a
@@ -37,7 +38,7 @@ def yield_kpi_stream(yields: DataFrame, runs_path: str, kpi_path: str, checkpoin
         replace_partitions(average_wafer_yield(runs), kpi_path, "dt")
 
     run_until_caught_up(finals.writeStream.outputMode("update").foreachBatch(merge)
-                        .option("checkpointLocation", checkpoint))
+                        .option("checkpointLocation", checkpoint), spark, state_partitions)
 
 
 def read_yield_kpi(spark, kpi_path: str) -> DataFrame:
