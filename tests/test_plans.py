@@ -14,7 +14,8 @@ BATCH_JOBS = [
     "yield_mart", "tool_commonality", "tool_utilization", "sensor_outlier_flags",
     "iterative_outlier_trim", "yield_ledger", "nest_wafer_logs", "rework_visits",
     "validate_sensor_feed", "unknown_equipment", "approx_sensor_quantiles", "feed_completeness",
-    "step_anomaly_scores", "tool_yield_changepoints",
+    "step_anomaly_scores", "tool_yield_changepoints", "chamber_match_drift", "tool_idle_gaps",
+    "rework_yield_impact", "step_reading_coverage",
 ]
 
 

@@ -190,6 +190,12 @@ def tool_yield_comparison(spark, root):
     return reports.tool_yield_comparison(join_yield_measurements(spark, root))
 
 
+def chamber_match_drift(spark, root):
+    """Etch tools' daily pressure gap to the fleet median and its change."""
+    return reports.chamber_match_drift(fact_process_measurements(spark, root),
+                                       t.dim_equipment(spark, root))
+
+
 def tool_commonality(spark, root):
     """Failure rate per step and tool against the other tools."""
     return reports.tool_commonality(wafer_steps(spark, root), fact_wafer_yield(spark, root))

@@ -8,7 +8,7 @@ tools by the outcome of the wafers they processed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions import format_percent, is_failed
@@ -141,6 +141,33 @@ def tool_yield_comparison(joined: DataFrame, step_name: str = "Etch") -> DataFra
                       "avg_gas_flow", (F.col("avg_yield") - overall).alias("yield_gap"))
 
 
+def chamber_match_drift(fact_measurements: DataFrame, dim_equipment: DataFrame,
+                        step_name: str = "Etch", tool_type: str = "Etcher",
+                        sensor: str = "Pressure_Torr") -> DataFrame:
+    """Chamber matching over time: per run date and tool of ``tool_type``,
+    the tool's mean step ``sensor`` level, the fleet median of those means
+    that day, the tool's gap to it and the change of the gap since the
+    tool's previous day with data.
+
+    Steps are reduced to one mean per tool and day before anything else,
+    so the median and the day-to-day window run over a tools-times-days
+    table.
+    """
+    tools = bounded_broadcast(dim_equipment.where(F.col("tool_type") == F.lit(tool_type))
+                              .select("equipment_id").distinct())
+    level = f"{sensor}_avg"
+    daily = (fact_measurements.where((F.col("step_name") == F.lit(step_name))
+                                     & F.col(level).isNotNull())
+             .join(tools, "equipment_id", "left_semi")
+             .groupBy("dt", "equipment_id").agg(F.avg(level).alias("tool_mean")))
+    fleet = daily.groupBy("dt").agg(F.median("tool_mean").alias("fleet_median"))
+    w = Window.partitionBy("equipment_id").orderBy("dt")
+    gap = F.col("tool_mean") - F.col("fleet_median")
+    return (daily.join(fleet, "dt").withColumn("gap", gap)
+            .withColumn("gap_change", F.col("gap") - F.lag("gap").over(w))
+            .select("dt", "equipment_id", "tool_mean", "fleet_median", "gap", "gap_change"))
+
+
 def tool_commonality(steps: DataFrame, fact_yield: DataFrame) -> DataFrame:
     """Per step and tool: failure rate of the runs it processed against the
     rate of runs processed at that step on any other tool.
@@ -360,3 +387,18 @@ SELECT step_id, equipment_id, count(*) AS n_runs, count(*) FILTER (WHERE visits
        avg(y) FILTER (WHERE visits >= 2) - avg(y) FILTER (WHERE visits < 2) AS yield_delta
 FROM j GROUP BY 1, 2
 """
+
+CHAMBER_MATCH_DRIFT_SQL = f"""
+WITH {REPORT_INPUTS_CTE},
+d AS (SELECT dt, equipment_id, avg(Pressure_Torr_avg) AS tool_mean
+      FROM fact_process_measurements
+      WHERE step_name = 'Etch' AND Pressure_Torr_avg IS NOT NULL
+        AND equipment_id IN (SELECT equipment_id FROM dim_equipment WHERE tool_type = 'Etcher')
+      GROUP BY 1, 2),
+f AS (SELECT dt, median(tool_mean) AS fleet_median FROM d GROUP BY 1)
+SELECT d.dt, d.equipment_id, d.tool_mean, f.fleet_median, d.tool_mean - f.fleet_median AS gap,
+       (d.tool_mean - f.fleet_median)
+         - lag(d.tool_mean - f.fleet_median) OVER (PARTITION BY d.equipment_id ORDER BY d.dt)
+           AS gap_change
+FROM d JOIN f USING (dt)
+"""

@@ -42,6 +42,7 @@ REFERENCE_SQL = {
     "pressure_yield_correlation": reports.PRESSURE_YIELD_CORRELATION_SQL,
     "tool_yield_comparison": reports.TOOL_YIELD_COMPARISON_SQL,
     "tool_commonality": reports.TOOL_COMMONALITY_SQL,
+    "chamber_match_drift": reports.CHAMBER_MATCH_DRIFT_SQL,
     "top_failing_tools": reports.TOP_FAILING_TOOLS_SQL,
     "validate_sensor_feed": quality.SENSOR_FEED_VALIDATION_SQL,
     "unknown_equipment": quality.UNKNOWN_EQUIPMENT_SQL,
