@@ -214,9 +214,13 @@ def top_failing_tools(spark, root):
 # --- quality and sensor summaries -------------------------------------------
 
 def validate_sensor_feed(spark, root):
-    """Each reading with its validity and failed checks."""
-    return quality.validate_sensor_feed(t.sensor_readings(spark, root),
-                                        t.dim_equipment(spark, root))
+    """Each reading checked; valid rows and the quarantine (with reasons)
+    are stored, and the stored rows are returned."""
+    checked = quality.validate_sensor_feed(t.sensor_readings(spark, root),
+                                           t.dim_equipment(spark, root))
+    out = session.work_dir(spark, "validated-readings")
+    quality.write_validated(checked, out)
+    return quality.read_validated(spark, out)
 
 
 def unknown_equipment(spark, root):

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waferline.operators.common import bounded_broadcast, null_safe_join
 from waferline.operators.sensors import PROCESS_MEASUREMENTS_SQL
 from waferline.operators.steps import WAFER_STEPS_CTE
-from waferline.schemas import MAIN_SENSORS, READING_COLUMNS
+from waferline.schemas import DATED, MAIN_SENSORS, READING_COLUMNS
 from waferline.session import reliable_checkpoint
 
 # Names of the checks, in the order they are reported.
@@ -37,13 +38,23 @@ def validate_sensor_feed(readings: DataFrame, dim_equipment: DataFrame) -> DataF
                     reasons.alias("reasons"))
 
 
-def write_validated(validated: DataFrame, good_path: str, quarantine_path: str) -> None:
-    """Write valid rows (without the check columns) and quarantined rows
-    (with their reasons), each partitioned by run date."""
-    (validated.where("valid").drop("valid", "reasons")
-     .write.mode("overwrite").partitionBy("dt").parquet(good_path))
-    (validated.where(~F.col("valid")).drop("valid")
-     .write.mode("overwrite").partitionBy("dt").parquet(quarantine_path))
+def write_validated(validated: DataFrame, path: str) -> tuple[str, str]:
+    """Write the checked readings in one pass: valid rows under
+    ``<path>/valid=true/`` and the quarantine, with its reasons, under
+    ``<path>/valid=false/``, each partitioned by run date.  Returns the two
+    folders."""
+    (validated.hint("rebalance", "valid", "dt").write.mode("overwrite")
+     .partitionBy("valid", "dt").parquet(path))
+    return f"{path}/valid=true", f"{path}/valid=false"
+
+
+def read_validated(spark, path: str) -> DataFrame:
+    """Read back what ``write_validated`` stored, valid and quarantined."""
+    schema = T.StructType([f for f in DATED["sensor_readings"].fields if f.name != "dt"]
+                          + [T.StructField("reasons", T.ArrayType(T.StringType())),
+                             T.StructField("valid", T.BooleanType()),
+                             T.StructField("dt", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*READING_COLUMNS, "valid", "reasons")
 
 
 def unknown_equipment(readings: DataFrame, steps: DataFrame,
