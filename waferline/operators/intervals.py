@@ -147,21 +147,24 @@ def late_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Readings filed under a later run date than the step that contains
     them, so the dated join misses them.
 
-    Readings are first counted per (dt, wafer, tool, timestamp) — lateness
-    depends on nothing else — and only those groups are matched to steps of
-    any earlier date; ``log_dt`` is the latest such date.
+    Readings are matched to steps of any earlier date first; only those
+    (few) pairs are aggregated.  Every reading with the same (dt, wafer,
+    tool, timestamp) matches the same steps, so per such key the pairs
+    number readings times matched steps, and the readings (repeats
+    counted) are pairs divided by distinct matched steps.  ``log_dt`` is
+    the latest matched step date.
     """
-    r = (readings.where(F.col("timestamp").isNotNull() & F.col("wafer_id").isNotNull()
-                        & F.col("equipment_id").isNotNull())
-         .groupBy("dt", "wafer_id", "equipment_id", "timestamp")
-         .agg(F.count(F.lit(1)).alias("n")))
-    r = reading_hours(r)
-    s = step_hours(steps, ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
-    matched = (r.join(s, _contains(match_dt=False) & (F.col("s_dt") < F.col("dt")))
-               .groupBy("dt", "wafer_id", "equipment_id", "timestamp", "n")
-               .agg(F.max("s_dt").alias("log_dt")))
-    return (matched.groupBy("dt", "log_dt", "equipment_id")
-            .agg(F.sum("n").alias("n_readings"))
+    step_cols = ["dt", "wafer_id", "equipment_id", "start_time", "end_time", "step_id",
+                 "step_name", "duration_sec"]
+    s = step_hours(steps, step_cols)
+    r = reading_hours(readings.select("dt", "wafer_id", "equipment_id", "timestamp"))
+    pairs = r.join(s, _contains(match_dt=False) & (F.col("s_dt") < F.col("dt")))
+    step_id = F.struct(*[f"s_{c}" for c in step_cols])
+    per_key = (pairs.groupBy("dt", "wafer_id", "equipment_id", "timestamp")
+               .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct(step_id).alias("steps"),
+                    F.max("s_dt").alias("log_dt")))
+    return (per_key.groupBy("dt", "log_dt", "equipment_id")
+            .agg(F.sum(F.col("pairs") / F.col("steps")).cast("bigint").alias("n_readings"))
             .withColumn("days_late", F.datediff("dt", "log_dt").cast("int")))
 
 
