@@ -246,7 +246,7 @@ def sensor_daily_drift(spark, root):
 
 def iterative_outlier_trim(spark, root):
     """Robust per-tool sensor baselines by repeated trimming."""
-    return quality.iterative_outlier_trim(t.sensor_readings(spark, root))
+    return quality.iterative_outlier_trim(t.sensor_readings(spark, root), checkpoint_values=False)
 
 
 def approx_sensor_quantiles(spark, root):

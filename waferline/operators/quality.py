@@ -126,8 +126,8 @@ def sensor_daily_drift(readings: DataFrame, sensors=MAIN_SENSORS) -> DataFrame:
             .withColumn("delta", F.col("mean_value") - F.lag("mean_value").over(w)))
 
 
-def iterative_outlier_trim(readings: DataFrame, k: float = 3.0,
-                           max_rounds: int = 50) -> DataFrame:
+def iterative_outlier_trim(readings: DataFrame, k: float = 3.0, max_rounds: int = 50,
+                           checkpoint_values: bool = True) -> DataFrame:
     """Robust per-(tool, sensor) baseline by repeated k-sigma trimming.
 
     Each round computes the mean and population deviation of the values
@@ -139,14 +139,17 @@ def iterative_outlier_trim(readings: DataFrame, k: float = 3.0,
     it passes all of them, so each pass is one scan of the values, one
     join with the small state table and one partial aggregation.  Pass
     ``p`` measures the values kept after round ``p - 1``; round ``p - 1``
-    dropped nothing exactly when that count did not change.  The values are
-    checkpointed once and the state after every pass, so the lineage stays
-    short and survives executor loss.
+    dropped nothing exactly when that count did not change.  The state is
+    checkpointed after every pass, so the lineage stays short and survives
+    executor loss.  The values are checkpointed once too, unless
+    ``checkpoint_values`` is false: worth it when ``readings`` is a plain
+    file scan, which every pass can simply read again.
     """
     keys = ["equipment_id", "sensor_name"]
-    values = reliable_checkpoint(
-        readings.where(F.col("sensor_value").isNotNull() & F.col("sensor_name").isNotNull())
-        .select(*keys, F.col("sensor_value").alias("v")))
+    values = (readings.where(F.col("sensor_value").isNotNull() & F.col("sensor_name").isNotNull())
+              .select(*keys, F.col("sensor_value").alias("v")))
+    if checkpoint_values:
+        values = reliable_checkpoint(values)
     state = reliable_checkpoint(
         values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
         .select(*keys, "n_values",
