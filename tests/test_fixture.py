@@ -115,3 +115,19 @@ def test_touching_steps_on_one_tool_share_a_boundary_reading(spark):
     assert len(doubles) == 1 and doubles[0].n_steps == 2
     visits = steps.rework_visits(st).first()
     assert (visits.visits, visits.n_tools, visits.same_tool, visits.touching) == (2, 1, True, True)
+
+
+def test_run_date_stamp_keeps_every_row(fab):
+    stamped = yields.stamp_run_date(fab["yield_results"], "2025-01-05")
+    rows = stamped.collect()
+    assert stamped.columns == ["wafer_id", "batch_id", "final_yield_percentage",
+                               "failure_reason_code", "dt"]
+    assert len(rows) == 4 and {r.dt for r in rows} == {dt.date(2025, 1, 5)}
+
+
+def test_trend_by_date_and_tool_type_or_raw(fab):
+    mart = reports.yield_mart(fab["fact_yield"], fab["fact_measurements"], fab["dim_equipment"])
+    trend = [tuple(r) for r in reports.yield_trend(mart).collect()]
+    assert trend == [(D1, "Etcher", 2, 87.0), (D2, "Etcher", 1, 88.0)]
+    raw = [tuple(r) for r in reports.yield_trend(mart, aggregate=False).collect()]
+    assert [r[0] for r in raw] == [D1, D1, D2] and sorted(r[2] for r in raw) == [80.0, 88.0, 94.0]
