@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import bpe, hosts, lengths, neighbours, packing
+from waferline.llm import bpe, hosts, lengths, neighbours, packing, quality, rules, similar
 from waferline.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_WORDS = (256, 512, 1024, 2048, 4096)
+# Texts that score below this are poor.
+LEAST_QUALITY = 0.3
+# Texts that score below this are poor.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 # The white space between words.
@@ -67,3 +70,26 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
                 .select("host", F.col("quality").alias("good")))
     return hosts.filter_urls(pages, outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "reputation")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score; a fifth of the labels is held out."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    forest = quality.train(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        quality.quality_score(forest, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int")))
+
+
+def ruled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document judged by the quality rules; documents labelled good and not
+    toxic are trusted."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    trusted = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")
+    return rules.quality_rules(docs, trusted).drop("text")
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return similar.near_duplicates(read_table(spark, root, "documents"))
