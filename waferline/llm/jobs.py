@@ -6,12 +6,13 @@ and ``embeddings`` (``vec_id``, ``embedding``).  Each has the signature
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import bpe, hosts, lengths, neighbours, packing, quality, rules, similar
+from waferline.llm import bpe, hosts, lengths, neighbours, packing, quality, rules, similar, spans
 from waferline.sources.tables import read_table
 
+WORD = r"[^\x20\x09-\x0D]+"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_WORDS = (256, 512, 1024, 2048, 4096)
 # Texts that score below this are poor.
@@ -19,13 +20,10 @@ LEAST_QUALITY = 0.3
 # Texts that score below this are poor.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
-# The white space between words.
-GAPS = r"[\x20\x09-\x0D]+"
 
 
-def word_count(text) -> F.Column:
-    """Words of a text, counted as gaps between them."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -72,24 +70,44 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict", "reputation")
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a label is kept for judging the classifier: one in five."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    return labels.where(~held_out())
+
+
+def trusted_labels(labels: DataFrame) -> DataFrame:
+    """Documents labelled good and not toxic."""
+    return labels.where("quality = 1 AND toxic = 0")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score; a fifth of the labels is held out."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    forest = quality.train(docs, labels.where(~held_out))
-    return (docs.select("doc_id", held_out.alias("held_out"),
+    forest = quality.train(docs, training_labels(labels))
+    return (docs.select("doc_id", held_out().alias("held_out"),
                         quality.quality_score(forest, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int")))
 
 
 def ruled_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document judged by the quality rules; documents labelled good and not
-    toxic are trusted."""
+    """Every document judged by the quality rules."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    trusted = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")
+    trusted = trusted_labels(read_table(spark, root, "labels"))
     return rules.quality_rules(docs, trusted).drop("text")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return similar.near_duplicates(read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that occurred earlier, as a digest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return spans.without_repeats(docs).select(
+        "doc_id", "parsed.n_words", "parsed.n_removed",
+        F.sha2(F.col("parsed.kept").cast("binary"), 256).alias("kept_sha256"))

@@ -142,3 +142,19 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:])
         reach += step
     return values
+
+
+PLACE_BITS = 24
+
+
+def minimisers(hashes: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` neighbouring hashes, by its start, where its
+    smallest lies (the leftmost, if several).
+
+    The choice depends on the window's content alone, so equal windows choose
+    the same place wherever they occur.
+    """
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    packed = (hashes & ~low) | (np.arange(len(hashes), dtype=np.uint64) & low)
+    least = window_minimum(packed, width)[windows] & low
+    return windows + ((least.astype(np.int64) - windows) & int(low))
