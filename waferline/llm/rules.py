@@ -22,6 +22,7 @@ SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 15
 # Trusted texts to learn from.  Their keys go to every task, so they are bounded.
 TRUSTED_TEXTS = 50_000
+PRIOR_COUNT = 50
 # A text is dropped when it is this much less likely under the trusted texts.
 LEAST_RATIO = -0.1
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
@@ -57,7 +58,8 @@ def likelihood_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUC
                        sample: int = TRUSTED_TEXTS, key: str = "doc_id",
                        text: str = "text") -> Column:
     """Weight of every bucket, as one constant array: the log of its share in
-    trusted texts over its share in ``corpus``, each count plus one.
+    trusted texts over its share in ``corpus``.  Both are drawn together by a prior
+    count, so a rare pair says little and a text isn't judged by its own pairs.
 
     ``trusted`` holds the keys of trusted texts; about ``sample`` of them, chosen by
     hash, are counted.  The corpus is counted whole, in the same pass.  Only the
@@ -72,12 +74,13 @@ def likelihood_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUC
               .join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "key", "left"))
     counts = (marked.select(F.explode("grams").alias("gram"), "trusted").groupBy("gram")
               .agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
-    raw, target = [1] * buckets, [1] * buckets
+    raw, target = [0] * buckets, [0] * buckets
     for row in counts:
         raw[row.gram] += row.raw
         target[row.gram] += row.target
-    level = math.log(sum(raw) / sum(target))
-    weights = (f"{math.log(t / r) + level:.5f}" for t, r in zip(target, raw))
+    part = sum(target) / max(sum(raw), 1)
+    weights = (f"{math.log((t + PRIOR_COUNT) / (r * part + PRIOR_COUNT)):.5f}"
+               for t, r in zip(target, raw))
     return F.split(F.lit(",".join(weights)), ",").cast("array<double>")
 
 
