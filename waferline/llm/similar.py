@@ -6,9 +6,9 @@ pair found that way is then verified on the whole sets.
 
 Large groups of copies cost no more than their size.  Texts of the same words are
 represented by one of them.  In a band's bucket every text is compared with the
-bucket's first text only.  A text that misses it by little could still match
-others there, so it is compared with those that lie as far from the first text as
-the triangle inequality demands, unless they are connected already.
+bucket's head only, the text that meets most others in all bands.  A text that
+misses the head by little could still match others there, so it is compared with
+those that the triangle inequality allows, unless they are connected already.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9995
 MOST_HASHES = 128
+# Texts compared with as many others in one task.
+BLOCK_TEXTS = 1000
 
 
 def choose_bands(similarity: float, recall: float, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -142,6 +144,55 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _compare_in_blocks(missed: DataFrame, near: DataFrame, texts: DataFrame,
+                       similarity: float) -> DataFrame:
+    """Links between each head's ``missed`` texts and all that are ``near`` to it.
+
+    Both sides are dealt into blocks, and every pair of blocks is compared in a task
+    of its own, which returns only the links it finds.
+    """
+    sizes = {}
+    for name, side in (("missed", missed), ("near", near)):
+        sizes[name] = side.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias(name))
+    blocks = sizes["missed"].join(sizes["near"], "head")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc"), F.col(own))
+        return (side.join(blocks, "head").join(texts, "doc")
+                .select("head", "doc", F.col("doc_root").alias("root"), "text",
+                        place.alias(own),
+                        F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+                        .alias(other))
+                .toDF("head", "doc", "root", "text", own, other))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        sets = []
+        for side in (left, right):
+            found = [word_runs(part) for part in slices(side["text"])]
+            sets.append([np.unique(runs[x:y]) for runs, first in found
+                         for x, y in zip(first, first[1:])])
+        every = np.concatenate([np.zeros(0, np.uint64), *sets[1]])
+        sizes = np.array([len(x) for x in sets[1]], np.int64)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        docs, roots = right["doc"].to_numpy(), right["root"].to_numpy()
+        a, b = [], []
+        for doc, root, own in zip(left["doc"].to_pylist(), left["root"].to_pylist(), sets[0]):
+            if not len(own) or not len(every):
+                continue
+            at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+            common = np.bincount(owner[own[at] == every], minlength=len(sizes))
+            alike = (common >= similarity * (sizes + len(own) - common)) & (roots != root)
+            b += docs[alike].tolist()
+            a += [doc] * int(alike.sum())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    keys = ["head", "missed", "near"]
+    return (dealt(missed, "missed", "near").groupBy(*keys)
+            .cogroup(dealt(near, "near", "missed").groupBy(*keys))
+            .applyInArrow(compare, "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every text: ``key``, ``class_id`` (the smallest key in it) and
@@ -153,7 +204,7 @@ def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
     Repeated keys share a row each.
     """
     bands, rows = choose_bands(similarity, recall)
-    plain = texts.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    plain = texts.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = stored(plain.select("doc", signer(bands, rows)("text").alias("keys")), "signatures")
     copies = signed.groupBy(F.get("keys", 0).alias("content")).agg(
         F.min("doc").alias("first"), F.count("*").alias("copies"))
@@ -163,9 +214,14 @@ def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
     placed = (signed.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
               .where("keys IS NOT NULL")
               .select("doc", F.explode(F.slice("keys", 2, bands)).alias("bucket")))
-    heads = placed.groupBy("bucket").agg(F.min("doc").alias("head"), F.count("*").alias("n"))
-    inside = stored(placed.join(heads.where("n > 1"), "bucket").where("doc <> head")
-                    .select("bucket", "head", "doc"), "buckets")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(placed.join(shared, "bucket"), "buckets")
+    # The text that meets most others is likeliest to be what they were copied from.
+    met = shared.groupBy("doc").agg(F.sum("n").alias("met"))
+    heads = shared.join(met, "doc").groupBy("bucket").agg(
+        F.max(F.struct("met", "doc"))["doc"].alias("head"))
+    inside = stored(shared.join(heads, "bucket").where("doc <> head")
+                    .select("bucket", "head", "doc"), "stars")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """``a``, ``b`` and their similarity, for distinct pairs."""
@@ -179,23 +235,17 @@ def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
     links = first.where(F.col("similarity") >= similarity)
     roots = components(links)
 
-    # Those that miss a head by less than twice the distance allowed.
-    slack = 1 - similarity
-    near = (first.where(F.col("similarity") >= 1 - 2 * slack)
-            .select(F.col("a").alias("head"), F.col("b").alias("doc"), "similarity")
-            .join(roots.toDF("doc", "root"), "doc", "left")
-            .withColumn("root", F.coalesce("root", "doc")).join(inside, ["head", "doc"]))
-    missed = near.where(F.col("similarity") < similarity).select(
-        "bucket", F.col("doc").alias("a"), F.col("root").alias("root_a"),
-        F.col("similarity").alias("from_a"))
-    others = near.select("bucket", F.col("doc").alias("b"), F.col("root").alias("root_b"),
-                         F.col("similarity").alias("from_b"))
-    second = verified(missed.join(others, "bucket")
-                      .where((F.col("root_a") != F.col("root_b"))
-                             & (F.abs(F.col("from_a") - F.col("from_b")) <= slack + 1e-9))
-                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                      .distinct())
-    links = links.union(second.where(F.col("similarity") >= similarity)).select("a", "b")
+    # Those that miss a head by less than twice the distance allowed, and what else
+    # lies that near to it.
+    near = (first.where(F.col("similarity") >= 2 * similarity - 1)
+            .select(F.col("a").alias("head"), F.col("b").alias("doc"), "similarity"))
+    for name in ("doc", "head"):
+        near = (near.join(roots.toDF(name, f"{name}_root"), name, "left")
+                .withColumn(f"{name}_root", F.coalesce(f"{name}_root", name)))
+    missed = near.where((F.col("similarity") < similarity)
+                        & (F.col("doc_root") != F.col("head_root")))
+    links = links.select("a", "b").union(stored(
+        _compare_in_blocks(missed, near, plain, similarity), "links"))
     roots = components(links)
     degree = (links.union(links.select("b", "a")).groupBy("a").agg(F.count("*").alias("links"))
               .withColumnRenamed("a", "first"))
