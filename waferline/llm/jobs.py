@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import bpe, hosts, lengths, neighbours, packing, quality, rules, similar, spans
+from waferline.llm import (bpe, hosts, lengths, neighbours, packing, quality, rules, similar,
+                            spans, suffixes)
 from waferline.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -111,3 +112,11 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return spans.without_repeats(docs).select(
         "doc_id", "parsed.n_words", "parsed.n_removed",
         F.sha2(F.col("parsed.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the long strings that occur elsewhere, as a digest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return suffixes.without_repeated_strings(docs).select(
+        "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"))

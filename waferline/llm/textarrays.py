@@ -12,7 +12,6 @@ of any stretch takes two look-ups.  ``mix`` spreads them over all 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -78,16 +77,17 @@ def words(part: Slice) -> Words:
     return Words(starts, ends, np.searchsorted(starts, part.offsets))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int, base: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
+_known_powers: dict[int, np.ndarray] = {}
 
 
 def powers(size: int, base: int = BASE) -> np.ndarray:
     """``base ** i`` modulo 2**64 for every i below ``size``."""
-    return _powers(1 << max(size - 1, 1 << 16).bit_length(), base)[:size]
+    known = _known_powers.get(base)
+    if known is None or len(known) < size:
+        steps = np.full(1 << max(size, SLICE_BYTES).bit_length(), base, np.uint64)
+        steps[0] = 1
+        _known_powers[base] = known = np.multiply.accumulate(steps)
+    return known[:size]
 
 
 def inverse_powers(size: int) -> np.ndarray:
