@@ -239,35 +239,38 @@ def without_repeated_strings(texts: DataFrame, key: str = "doc_id",
                   .where(F.octet_length("left") + F.octet_length("right") >= LENGTH)
                   .withColumn("cut", F.xxhash64("block", "left", "right")), "cuts")
     kinds = stored(cuts.groupBy("block", "cut").agg(
-        F.sum(F.size("starts")).alias("n"), F.first("left").alias("left"),
-        F.first("right").alias("right")), "kinds")
+        F.sum(F.size("starts")).alias("n"), F.min("doc").alias("doc"),
+        F.max(F.octet_length("left")).cast("long").alias("to_left"),
+        F.max(F.octet_length("right")).cast("long").alias("to_right")), "kinds")
 
-    # Only cut-outs that occur once need comparing with others of their block.
+    # Only cut-outs that occur once need comparing with others of their block; one
+    # text's copy of each is enough.
     blocks = kinds.groupBy("block").agg(
         F.count("*").alias("kinds"), F.ceil(F.count("*") / TASK_CUTS).alias("parts"),
         F.min("n").alias("least")).where("kinds > 1 AND least = 1").drop("kinds", "least")
+    compared = stored(cuts.drop("starts").join(
+        kinds.join(blocks, "block").select("block", "cut", "doc", "n", "parts"),
+        ["block", "cut", "doc"]), "compared")
     tasks = max(1, -(-kinds.count() // TASK_CUTS))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """Blocks share tasks; those of many cut-outs are split, part by part."""
-        return (side.join(blocks, "block")
-                .select("block", "cut", "left", "right",
-                        F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("task"),
-                        F.pmod(F.xxhash64("cut"), F.col("parts")).alias(own),
-                        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-                        .alias(other))
+        return (side.select("block", "cut", "left", "right",
+                            F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("task"),
+                            F.pmod(F.xxhash64("cut"), F.col("parts")).alias(own),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+                            .alias(other))
                 .toDF("block", "cut", "left", "right", "task", own, other))
 
     keys = ["task", "asked", "others"]
     empty = pa.table({c: pa.array([], pa.int64()) for c in ("cut", "to_left", "to_right")})
-    found = (dealt(kinds.where("n = 1"), "asked", "others").groupBy(*keys)
-             .cogroup(dealt(kinds, "others", "asked").groupBy(*keys))
+    found = (dealt(compared.where("n = 1"), "asked", "others").groupBy(*keys)
+             .cogroup(dealt(compared, "others", "asked").groupBy(*keys))
              .applyInArrow(lambda a, b: reaches(a, b) if len(a) and len(b) else empty,
                            "cut long, to_left long, to_right long")
              .groupBy("cut").agg(F.max("to_left").alias("to_left"),
                                  F.max("to_right").alias("to_right")).where("to_right > 0"))
-    whole = kinds.where("n > 1").select("cut", F.octet_length("left").cast("long").alias("to_left"),
-                                        F.octet_length("right").cast("long").alias("to_right"))
+    whole = kinds.where("n > 1").select("cut", "to_left", "to_right")
     spans = (cuts.select("doc", "cut", F.explode("starts").alias("at"))
              .join(whole.union(found), "cut")
              .groupBy("doc").agg(F.collect_list(F.struct(
