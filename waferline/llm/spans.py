@@ -197,8 +197,8 @@ def without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -
             .withColumn("before", F.lag("doc").over(earlier)).where("before IS NOT NULL")
             .groupBy("doc").agg(F.collect_list("start").alias("more")))
     rows = texts.drop("parsed")
-    found = known.join(more, "doc", "left").withColumnRenamed("doc", "__doc")
+    found = known.join(more, "doc", "left").toDF("__doc", "__known", "__more")
     return (rows.join(found, rows[key].cast("long") == found["__doc"], "left")
-            .withColumn("parsed", remove_repeats(F.col(key).cast("long"), F.col(text), "known",
-                                                 "more"))
+            .withColumn("parsed", remove_repeats(F.col(key).cast("long"), F.col(text),
+                                                 "__known", "__more"))
             .select(*rows.columns, "parsed"))
