@@ -32,7 +32,7 @@ from waferline.llm.textarrays import Slice, slices
 ID = np.dtype("<u4")
 # Merged pieces kept by one worker, about 200 bytes each, in two halves: when the
 # newer is full it replaces the older, and pieces still in use move over again.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 # Pieces longer than this are merged with a heap, whose time is near linear.
 LONG_PIECE = 256
 
