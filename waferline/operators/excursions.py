@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,13 +81,14 @@ def _best_splits(daily: DataFrame, min_days: int, min_score: float) -> DataFrame
 
 
 def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: int = 3,
-                            min_score: float = 3.0, max_levels: int = 4) -> DataFrame:
+                            min_score: float = 3.0) -> DataFrame:
     """Dates where the mean final yield of the runs a tool processed shifts.
 
     Runs are averaged per tool and run date first (a small table: tools
     times days).  Binary segmentation: each level splits every segment of a
     tool at its best date, a two-sample t-score of at least ``min_score``
-    with ``min_days`` days on each side; segments without such a date stop.
+    with ``min_days`` days on each side; segments without such a date stop,
+    and levels go on until none has one.
     The per-level segment table is checkpointed, so lineage stays short.
     Returns every change point with the means on either side within its
     segment and the level at which it was found.
@@ -100,7 +103,7 @@ def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: i
         .agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q"))
         .withColumn("seg", F.lit(1).cast("long")).withColumn("active", F.lit(True)))
     found = None
-    for level in range(1, max_levels + 1):
+    for level in itertools.count(1):
         splits = reliable_checkpoint(_best_splits(daily, min_days, min_score)
                                      .withColumn("level", F.lit(level)))
         if splits.limit(1).count() == 0:
@@ -111,7 +114,7 @@ def tool_yield_changepoints(steps: DataFrame, fact_yield: DataFrame, min_days: i
             daily.join(cut, ["equipment_id", "seg"], "left")
             .select("equipment_id", "dt", "n", "s", "q",
                     F.when(F.col("change_dt").isNull(), F.col("seg"))
-                    .otherwise(F.col("seg") * 2 + (F.col("dt") >= F.col("change_dt")).cast("long"))
+                    .otherwise(F.xxhash64("seg", F.col("dt") >= F.col("change_dt")))
                     .alias("seg"),
                     (F.col("active") & F.col("change_dt").isNotNull()).alias("active")))
     if found is None:

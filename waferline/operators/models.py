@@ -21,18 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waferline.schemas import MAIN_SENSORS
+from waferline.session import reliable_checkpoint
 
-ROUTE_STEPS = (1, 2, 3, 4, 5)
 STEP_MEASURES = ([f"{s}_avg" for s in MAIN_SENSORS] + [f"{s}_max" for s in MAIN_SENSORS]
                  + ["duration_sec"])
 
 
 def run_features(fact_yield: DataFrame, fact_measurements: DataFrame,
-                 steps=ROUTE_STEPS) -> tuple[DataFrame, list[str]]:
+                 steps=None) -> tuple[DataFrame, list[str]]:
     """One row per wafer run with its final yield, failure reason and the
     statistics of each route step as columns ``s<k>_<measure>`` (repeated
-    visits averaged, missing ones NULL)."""
-    joined = fact_yield.join(fact_measurements.drop("batch_id"), ["dt", "wafer_id"])
+    visits averaged, missing ones NULL).
+
+    ``steps`` defaults to every step id of the measurements.  These are written
+    out once, so that training does not repeat the joins behind them.
+    """
+    joined = reliable_checkpoint(
+        fact_yield.join(fact_measurements.drop("batch_id"), ["dt", "wafer_id"]))
+    if steps is None:
+        ids = joined.select("step_id").where(F.col("step_id").isNotNull()).distinct()
+        steps = sorted(row.step_id for row in ids.collect())
     cols, aggs = [], []
     for k in steps:
         for m in STEP_MEASURES:
@@ -118,9 +126,10 @@ def sensor_profile_clusters(fact_measurements: DataFrame, step_name: str = "Etch
     """
     features = ([f"{s}_{m}" for s in MAIN_SENSORS for m in ("avg", "max", "stddev")]
                 + ["duration_sec"])
-    steps = (fact_measurements.where(F.col("step_name") == F.lit(step_name))
-             .select("dt", "wafer_id", "step_id", "equipment_id",
-                     *[F.col(c).cast("double").alias(c) for c in features]))
+    steps = reliable_checkpoint(
+        fact_measurements.where(F.col("step_name") == F.lit(step_name))
+        .select("dt", "wafer_id", "step_id", "equipment_id",
+                *[F.col(c).cast("double").alias(c) for c in features]))
     features = _usable(steps, features)
     if not features:
         raise ValueError(f"no {step_name} steps with sensor statistics")

@@ -164,7 +164,8 @@ def iterative_outlier_trim(readings: DataFrame, k: float = 3.0, max_rounds: int
         if active.limit(1).count() == 0:
             break
         kept = (null_safe_join(values, active.select(*keys, "cuts"), keys)
-                .where(F.forall("cuts", lambda c: F.abs(F.col("v") - c["m"]) <= kk * c["d"])))
+                .where(F.forall("cuts", lambda c: (c["d"] == 0)
+                                | (F.abs(F.col("v") - c["m"]) <= kk * c["d"]))))
         stats = (kept.groupBy(*keys)
                  .agg(F.count(F.lit(1)).alias("n_now"), F.avg("v").alias("m_now"),
                       F.stddev_pop("v").alias("d_now")))

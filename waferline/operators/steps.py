@@ -187,7 +187,7 @@ def step_duration_vs_target(steps: DataFrame, dim_process_steps: DataFrame) -> D
                  F.count(d).alias("n_with_duration"),
                  F.avg(d).alias("avg_duration"),
                  F.avg(F.try_divide(F.lit(100.0) * (d - t), t)).alias("avg_deviation_pct"),
-                 F.count(F.when(d * 10 > t * 11, 1)).alias("n_over_10pct"))
+                 F.count(F.when(d.cast("long") * 10 > t.cast("long") * 11, 1)).alias("n_over_10pct"))
             .select("process_step_id", F.col("route_step_name").alias("step_name"),
                     "target_duration_sec", "n_steps", "n_with_duration", "avg_duration",
                     "avg_deviation_pct", "n_over_10pct"))
