@@ -18,7 +18,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_WORDS = (256, 512, 1024, 2048, 4096)
 # Texts that score below this are poor.
 LEAST_QUALITY = 0.3
-# Texts that score below this are poor.
+# Hosts and path prefixes that are allowed or blocked whatever their pages are like.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 

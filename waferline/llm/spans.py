@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -173,6 +173,20 @@ def remove_repeats(docs: pa.Array, texts: pa.Array, known: pa.Array, more: pa.Ar
          pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
 
+def first_places(found: DataFrame, key: str, again: Column | None = None) -> DataFrame:
+    """Where each ``key`` that occurs more than once, or for which ``again`` holds,
+    comes first: ``ref`` and ``ref_start``.
+
+    An aggregate, so that a passage in a large share of all texts is counted before
+    the shuffle and the join with its places can be split.
+    """
+    return (found.groupBy(key)
+            .agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"),
+                 (F.lit(False) if again is None else again).alias("again"))
+            .where("n > 1 OR again")
+            .select(key, F.col("first.doc").alias("ref"), F.col("first.start").alias("ref_start")))
+
+
 def without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``parsed`` to every text: its words (``n_words``), how many of them lie in
     a run of twenty that occurred earlier (``n_removed``), and the rest joined by one
@@ -183,22 +197,18 @@ def without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     rows of a repeated key would count as one another's text.
     """
     plain = texts.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    order = Window.partitionBy("block").orderBy("doc", "start")
-    seen = (plain.mapInArrow(block_rows, "block long, doc long, start int, again boolean")
-            .select("block", "doc", "again", F.first("doc").over(order).alias("ref"),
-                    F.first("start").over(order).alias("ref_start"),
-                    F.lead("doc").over(order).alias("next"))
-            .where("again OR next IS NOT NULL OR ref <> doc"))
-    known = stored(seen.groupBy("doc").agg(F.collect_list(F.struct("block", "ref", "ref_start"))
-                                           .alias("known")), "blocks")
-    earlier = Window.partitionBy("window").orderBy("doc", "start")
-    more = (plain.join(known, "doc").select("doc", "text", "known")
-            .mapInArrow(window_rows, "window long, doc long, start int")
-            .withColumn("before", F.lag("doc").over(earlier)).where("before IS NOT NULL")
+    found = plain.mapInArrow(block_rows, "block long, doc long, start int, again boolean")
+    known = stored(found.drop("again").join(first_places(found, "block", F.max("again")), "block")
+                   .groupBy("doc").agg(F.collect_list(F.struct("block", "ref", "ref_start"))
+                                       .alias("known")), "blocks")
+    windows = stored(plain.join(known, "doc").select("doc", "text", "known")
+                     .mapInArrow(window_rows, "window long, doc long, start int"), "windows")
+    more = (windows.join(first_places(windows, "window"), "window")
+            .where("doc <> ref OR start <> ref_start")
             .groupBy("doc").agg(F.collect_list("start").alias("more")))
     rows = texts.drop("parsed")
-    found = known.join(more, "doc", "left").toDF("__doc", "__known", "__more")
-    return (rows.join(found, rows[key].cast("long") == found["__doc"], "left")
+    parse = known.join(more, "doc", "left").toDF("__doc", "__known", "__more")
+    return (rows.join(parse, rows[key].cast("long") == parse["__doc"], "left")
             .withColumn("parsed", remove_repeats(F.col(key).cast("long"), F.col(text),
                                                  "__known", "__more"))
             .select(*rows.columns, "parsed"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
@@ -227,11 +227,10 @@ def without_repeated_strings(texts: DataFrame, key: str = "doc_id",
     the first as well.  A null text is empty.  Keys must not repeat.
     """
     plain = texts.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    order = Window.partitionBy("block").orderBy("doc")
-    known = (plain.mapInArrow(block_rows, "block long, doc long, again boolean")
-             .select("block", "doc", "again", F.lag("doc").over(order).alias("before"),
-                     F.lead("doc").over(order).alias("after"))
-             .where("again OR before IS NOT NULL OR after IS NOT NULL")
+    found = plain.mapInArrow(block_rows, "block long, doc long, again boolean")
+    repeated = (found.groupBy("block").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+                .where("n > 1 OR again").select("block"))
+    known = (found.join(repeated, "block", "left_semi")
              .groupBy("doc").agg(F.collect_list("block").alias("known")))
     cuts = stored(plain.join(known, "doc").select("doc", "text", "known")
                   .mapInArrow(cut_rows, "block long, doc long, left binary, right binary, "
@@ -264,15 +263,15 @@ def without_repeated_strings(texts: DataFrame, key: str = "doc_id",
 
     keys = ["task", "asked", "others"]
     empty = pa.table({c: pa.array([], pa.int64()) for c in ("cut", "to_left", "to_right")})
-    found = (dealt(compared.where("n = 1"), "asked", "others").groupBy(*keys)
-             .cogroup(dealt(compared, "others", "asked").groupBy(*keys))
-             .applyInArrow(lambda a, b: reaches(a, b) if len(a) and len(b) else empty,
-                           "cut long, to_left long, to_right long")
-             .groupBy("cut").agg(F.max("to_left").alias("to_left"),
-                                 F.max("to_right").alias("to_right")).where("to_right > 0"))
+    reached = (dealt(compared.where("n = 1"), "asked", "others").groupBy(*keys)
+               .cogroup(dealt(compared, "others", "asked").groupBy(*keys))
+               .applyInArrow(lambda a, b: reaches(a, b) if len(a) and len(b) else empty,
+                             "cut long, to_left long, to_right long")
+               .groupBy("cut").agg(F.max("to_left").alias("to_left"),
+                                   F.max("to_right").alias("to_right")).where("to_right > 0"))
     whole = kinds.where("n > 1").select("cut", "to_left", "to_right")
     spans = (cuts.select("doc", "cut", F.explode("starts").alias("at"))
-             .join(whole.union(found), "cut")
+             .join(whole.union(reached), "cut")
              .groupBy("doc").agg(F.collect_list(F.struct(
                  (F.col("at") - F.col("to_left")).alias("start"),
                  (F.col("at") + F.col("to_right")).alias("stop"))).alias("__spans"))
