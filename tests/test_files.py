@@ -3,15 +3,18 @@ date-partitioned rewrites and reruns of the daily ETL."""
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import assert_same_rows, data_root, rows_of
 from tests.fixture_rows import frames
 from waferline import schemas
 from waferline.operators import sensors
 from waferline.plans.daily_etl import run_daily_etl, run_daily_etl_from_files
+from waferline.plans.warehouse_load import load_warehouse
 from waferline.sources import facts, feeds, landing, warehouse
 from waferline.sources import tables as t
 
@@ -197,3 +200,48 @@ def test_daily_etl_from_raw_files_in_either_layout(spark, tmp_dir):
         got = run_daily_etl_from_files(spark, root, f"{tmp_dir}/out-{layout}",
                                        ["2025-01-01", "2025-01-02"], layout=layout)
         assert_same_rows(rows_of(got), want)
+
+
+def test_part_damaged_parquet_file_is_skipped_whole(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    for day, name in ((1, "good"), (2, "bad")):
+        (spark.range(200_000).selectExpr(
+            "uuid() AS wafer_id", f"'{name}' AS batch_id", "rand() AS final_yield_percentage",
+            "'None' AS failure_reason_code")
+         .coalesce(1).write.option("parquet.block.size", 1 << 20).parquet(f"{src}/dt=2025-01-0{day}"))
+    # Damage made for the test: a stretch of the second day's data is overwritten.
+    part = next(Path(f"{src}/dt=2025-01-02").glob("*.parquet"))
+    raw = bytearray(part.read_bytes())
+    raw[len(raw) * 2 // 3:len(raw) * 2 // 3 + 50_000] = b"x" * 50_000
+    part.write_bytes(raw)
+    os.remove(part.with_name(f".{part.name}.crc"))
+    old = f"{tmp_dir}/old"
+    (spark.createDataFrame([("W1", "old", 90.0, "None", dt.date(2025, 1, 2))],
+                           "wafer_id string, batch_id string, final_yield_percentage double, "
+                           "failure_reason_code string, dt date")
+     .write.partitionBy("dt").parquet(old))
+    for root in (old, src):
+        table = warehouse.load_fact_by_name(spark, root, "part_damaged_test",
+                                            schemas.FACT_WAFER_YIELD, location=f"{tmp_dir}/table")
+    assert {r.batch_id: r["count"] for r in table.groupBy("batch_id").count().collect()} == \
+        {"good": 200_000, "old": 1}
+
+
+def test_csv_file_with_another_header_is_skipped(spark, tmp_dir):
+    _write(f"{tmp_dir}/y/dt=2025-01-01/a.csv", "wafer_id,n\nW1,1\n")
+    _write(f"{tmp_dir}/y/dt=2025-01-02/b.csv", "n,wafer_id\n2,W2\n")
+    rows, bad = warehouse.load_csv_skipping_bad_files(
+        spark, f"{tmp_dir}/y", T.StructType.fromDDL("wafer_id string, n int, dt date"))
+    assert [r.wafer_id for r in rows.collect()] == ["W1"]
+    assert [r.file_path[-5:] for r in bad.collect()] == ["b.csv"]
+
+
+def test_damaged_dimension_keeps_its_table(spark, tmp_dir):
+    def load(text):
+        _write(f"{tmp_dir}/{len(text)}.csv", text)
+        return load_warehouse(spark, {"dim_process_steps": f"{tmp_dir}/{len(text)}.csv"}, {},
+                              "kept_dimension_test", f"{tmp_dir}/db").first().row_count
+
+    assert load("id,name,seconds\n1,Etch,180\n2,CMP,150\n") == 2
+    assert load("id,name,seconds\n1,Etch,180,9\n") == 2
+    assert load("id,name,seconds\n3,Etch,180\n") == 1

@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waferline.operators.common import bounded_broadcast
 from waferline.schemas import MAIN_SENSORS
 from waferline.session import reliable_checkpoint
 
@@ -24,19 +25,22 @@ def step_anomaly_scores(fact_measurements: DataFrame, accuracy: int = 10_000) ->
     robust z-score, ``|x - median| / (1.4826 * MAD)``; the step's score is
     its largest z-score and ``driver`` names the statistic behind it.
     Medians and MADs are approximate percentiles, aggregated per step id.
+    The measures are computed once, and both small tables are stored and
+    counted before they are joined back, so steps are not shuffled on their id.
     """
     measures = ([f"{s}_{m}" for s in MAIN_SENSORS for m in ("avg", "max", "stddev")]
                 + ["duration_sec"])
-    m = fact_measurements.select("dt", "wafer_id", "step_id", "step_name", "equipment_id",
-                                 *[F.col(c).cast("double").alias(c) for c in measures])
-    medians = m.groupBy("step_id").agg(*[
-        F.percentile_approx(c, 0.5, accuracy).alias(f"{c}__med") for c in measures])
-    dev = m.join(medians, "step_id")
+    m = reliable_checkpoint(fact_measurements.select(
+        "dt", "wafer_id", "step_id", "step_name", "equipment_id",
+        *[F.col(c).cast("double").alias(c) for c in measures]))
+    medians = reliable_checkpoint(m.groupBy("step_id").agg(*[
+        F.percentile_approx(c, 0.5, accuracy).alias(f"{c}__med") for c in measures]))
+    dev = m.join(bounded_broadcast(medians), "step_id")
     mads = (dev.select("step_id", *[F.abs(F.col(c) - F.col(f"{c}__med")).alias(c)
                                     for c in measures])
             .groupBy("step_id").agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"{c}__mad")
                                       for c in measures]))
-    scored = dev.join(mads, "step_id")
+    scored = dev.join(bounded_broadcast(reliable_checkpoint(mads)), "step_id")
     zs = [F.struct(F.try_divide(F.abs(F.col(c) - F.col(f"{c}__med")),
                                 F.lit(MAD_TO_SD) * F.col(f"{c}__mad")).alias("z"),
                    F.lit(c).alias("measure")) for c in measures]

@@ -97,16 +97,15 @@ def sensor_outlier_flags(readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Readings more than ``k`` population standard deviations from their
     tool's and sensor's mean.
 
-    The per-(tool, sensor) statistics are a partial aggregation; joining
-    them back is an equi-join on a small side, which adaptive execution
-    broadcasts once it has measured it (or splits if a tool is hot).
+    The per-(tool, sensor) statistics are stored and counted before they are
+    joined back, so the readings are not shuffled on so few keys.
     """
     r = readings.where(F.col("sensor_value").isNotNull() & F.col("sensor_name").isNotNull()) \
         .select(*READING_COLUMNS)
-    stats = (r.groupBy("equipment_id", "sensor_name")
-             .agg(F.avg("sensor_value").alias("mean"),
-                  F.stddev_pop("sensor_value").alias("deviation")))
-    j = null_safe_join(r, stats, ["equipment_id", "sensor_name"])
+    stats = reliable_checkpoint(r.groupBy("equipment_id", "sensor_name")
+                                .agg(F.avg("sensor_value").alias("mean"),
+                                     F.stddev_pop("sensor_value").alias("deviation")))
+    j = null_safe_join(r, bounded_broadcast(stats), ["equipment_id", "sensor_name"])
     dev = F.col("deviation")
     return (j.where((dev > 0) & (F.abs(F.col("sensor_value") - F.col("mean")) > F.lit(k) * dev))
             .select(*READING_COLUMNS, "mean", "deviation",

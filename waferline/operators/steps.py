@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waferline.functions import hour_key, hour_start, micros_between, seconds_between
+from waferline.functions import micros_between, seconds_between
 from waferline.operators.common import bounded_broadcast
 from waferline.schemas import STEP_COLUMNS, STEP_STRUCT
 
@@ -128,27 +128,20 @@ def tool_utilization(steps: DataFrame) -> DataFrame:
     """Per tool and run date: busy time as the length of the union of the
     tools' step intervals (overlaps and touches counted once).
 
-    Intervals are cut at hour boundaries and the union is measured per
-    (dt, tool, hour); the pieces of an hour are disjoint from those of any
-    other hour, so their lengths add up exactly.  This keeps each window
-    partition to one tool-hour even when one tool carries most steps.
+    Steps are ordered by start within (dt, tool), and each adds the time it
+    runs beyond the latest end before it, so one running window is enough
+    however long a step claims to last.
     """
     s = steps.where(F.col("equipment_id").isNotNull() & F.col("start_time").isNotNull()
                     & F.col("end_time").isNotNull() & (F.col("start_time") <= F.col("end_time")))
-    pieces = (s.select("dt", "equipment_id", "start_time", "end_time",
-                       F.explode(F.sequence(hour_key("start_time"), hour_key("end_time")))
-                       .alias("hour"))
-              .select("dt", "equipment_id", "start_time", "end_time", "hour",
-                      F.greatest("start_time", hour_start(F.col("hour"))).alias("ps"),
-                      F.least("end_time", hour_start(F.col("hour") + 1)).alias("pe")))
-    w = (Window.partitionBy("dt", "equipment_id", "hour").orderBy("ps", "pe")
+    w = (Window.partitionBy("dt", "equipment_id").orderBy("start_time", "end_time")
          .rowsBetween(Window.unboundedPreceding, -1))
-    covered = F.max("pe").over(w)
-    start = F.when(covered.isNull(), F.col("ps")).otherwise(F.greatest("ps", covered))
-    gain = F.when(F.col("pe") > start, micros_between(start, F.col("pe"))).otherwise(F.lit(0))
-    pieces = pieces.withColumn("gain_us", gain)
-    return (pieces.groupBy("dt", "equipment_id")
-            .agg(F.count(F.when(F.col("hour") == hour_key("start_time"), 1)).alias("n_steps"),
+    new_from = F.greatest("start_time", F.max("end_time").over(w))
+    busy = (s.withColumn("new_from", new_from)
+            .withColumn("gain_us", F.when(F.col("end_time") > F.col("new_from"),
+                                          micros_between("new_from", "end_time")).otherwise(0)))
+    return (busy.groupBy("dt", "equipment_id")
+            .agg(F.count(F.lit(1)).alias("n_steps"),
                  (F.sum("gain_us").cast("double") / F.lit(1_000_000.0)).alias("busy_sec"),
                  F.min("start_time").alias("first_start"),
                  F.max("end_time").alias("last_end")))

@@ -3,7 +3,8 @@
 Dimensions come from headered CSV, bound by position and replacing the
 table; facts come from the date-partitioned Parquet the daily ETL writes,
 bound by column name (case ignored), each date replacing only itself.
-Files that cannot be read cleanly are skipped whole.
+Files that cannot be read cleanly are skipped whole and logged; a dimension
+without a good file keeps its table.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waferline import schemas
-from waferline.sources.warehouse import load_csv_skipping_bad_files, load_fact_by_name
+from waferline.sources.warehouse import (load_csv_skipping_bad_files, load_fact_by_name,
+                                         report_skipped)
 
 DIMENSIONS = {"dim_equipment": schemas.DIM_EQUIPMENT,
               "dim_process_steps": schemas.DIM_PROCESS_STEPS}
@@ -32,11 +34,14 @@ def load_warehouse(spark: SparkSession, dimension_csvs: dict, fact_roots: dict,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{loc}'")
     names = []
     for name, path in dimension_csvs.items():
-        rows, _bad = load_csv_skipping_bad_files(
+        rows, bad = load_csv_skipping_bad_files(
             spark, path, DIMENSIONS[name], {"enforceSchema": "true", "multiLine": "true"})
+        names.append(name)
+        skipped = report_skipped(bad, name)
+        if skipped and rows.isEmpty() and spark.catalog.tableExists(f"{database}.{name}"):
+            continue
         (rows.coalesce(1).write.mode("overwrite").format("parquet")
          .option("path", f"{loc}/{name}").saveAsTable(f"{database}.{name}"))
-        names.append(name)
     for name, root in fact_roots.items():
         load_fact_by_name(spark, root, f"{database}.{name}", FACTS[name],
                           location=f"{loc}/{name}")

@@ -8,6 +8,7 @@ cannot be read cleanly are skipped whole and reported.
 
 from __future__ import annotations
 
+import logging
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from pyspark.sql import types as T
 
 from waferline.session import reliable_checkpoint
 
+log = logging.getLogger(__name__)
+# File names that one log message lists.
+NAMES_LOGGED = 20
+
 
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
@@ -35,6 +40,15 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def report_skipped(bad_files: DataFrame, target: str) -> int:
+    """Log how many files were skipped and the first of their names."""
+    n = bad_files.count()
+    if n:
+        names = [r.file_path for r in bad_files.orderBy("file_path").limit(NAMES_LOGGED).collect()]
+        log.warning("%s: skipped %d damaged files, among them %s", target, n, ", ".join(names))
+    return n
+
+
 def read_dimension_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headered dimension CSV bound to ``schema`` by position: the header
     line is skipped whatever its names, and double-quoted fields (inner
@@ -88,8 +102,8 @@ def load_fact_by_name(spark: SparkSession, root: str, table: str, schema: T.Stru
 
     Columns are matched by name with case ignored; ``dt`` comes from the
     folder name.  Each loaded date replaces only that date in the table.
-    Unreadable files are skipped (``ignoreCorruptFiles``).  Returns the
-    table.
+    A file that cannot be read to its end is skipped whole and logged; a date
+    without a good file keeps its rows.  Returns the table.
     """
     ensure_partitioned_table(spark, table, schema, location)
     # Merging footers reads every file's schema (in parallel), so files that
@@ -102,16 +116,58 @@ def load_fact_by_name(spark: SparkSession, root: str, table: str, schema: T.Stru
     if dates is not None:
         raw = raw.where(F.col("dt").isin(list(dates)))
     target = spark.table(table).schema
-    aligned = align_by_name(raw, target)
+    if skip_bad_files:
+        aligned = _whole_files(spark, raw, root, target, table)
+    else:
+        aligned = align_by_name(raw, target)
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         aligned.hint("rebalance", "dt").write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 
+def _whole_files(spark: SparkSession, raw: DataFrame, root: str, target: T.StructType,
+                 table: str) -> DataFrame:
+    """Rows of the files that yield as many rows as their footers promise.
+
+    Spark keeps what it read of a damaged file before the damage, so the rows
+    are stored first and counted per file.  A read of the file name alone
+    takes its counts from the footers.
+    """
+    name = F.col("_metadata.file_path").alias("_file")
+    rows = reliable_checkpoint(align_by_name(
+        raw.select("*", name), T.StructType([*target.fields, T.StructField("_file", T.StringType())])))
+    promised = raw.select(name).groupBy("_file").agg(F.count(F.lit(1)).alias("promised"))
+    read = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("n_read"))
+    counts = reliable_checkpoint(promised.join(read, "_file", "left"))
+    short = counts.where(~F.col("promised").eqNullSafe(F.col("n_read"))).select("_file")
+    unreadable = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
+                  .select(name, F.col("length")).join(spark.read.option("ignoreCorruptFiles", "true")
+                  .schema("_none int").parquet(root).select(name).distinct(), "_file", "left_anti")
+                  .select("_file"))
+    report_skipped(short.union(unreadable).toDF("file_path"), table)
+    return rows.join(short, "_file", "left_anti").drop("_file")
+
+
+def _wrong_headers(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files whose first line does not name the columns of ``schema`` in order,
+    folder columns (``name=value``) left out."""
+    first = (spark.read.text(path)
+             .select(F.col("_metadata.file_path").alias("_file"), "value",
+                     F.col("_metadata.file_block_start").alias("at"))
+             # One task reads the start of a file, in order.
+             .where("at = 0").groupBy("_file").agg(F.first("value").alias("header")))
+    names = F.filter(F.array(*[F.lit(n) for n in schema.fieldNames()]),
+                     lambda n: ~F.contains(F.col("_file"), F.concat(F.lit("/"), n, F.lit("="))))
+    header = F.translate("header", '"\r\ufeff', "")
+    return first.where(F.lower(header) != F.lower(F.array_join(names, ","))).select("_file")
+
+
 def load_csv_skipping_bad_files(spark: SparkSession, path: str, schema: T.StructType,
                                 options: dict | None = None):
-    """Headered CSV files where a file with any malformed line is skipped
-    whole.  Returns ``(rows, bad_files)``.
+    """Headered CSV files where a file with any malformed line, or with other
+    columns in its header, is skipped whole.  Returns ``(rows, bad_files)``.
+    With the option ``enforceSchema`` columns bind by position and any header
+    will do.
 
     Lines are parsed permissively with a corrupt-record column.  The parsed
     rows are checkpointed to the shared checkpoint folder (Spark will not
@@ -121,13 +177,19 @@ def load_csv_skipping_bad_files(spark: SparkSession, path: str, schema: T.Struct
     """
     corrupt = "_corrupt_record"
     read_schema = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
-    opts = {"header": "true", "enforceSchema": "false", "mode": "PERMISSIVE",
+    by_position = (options or {}).get("enforceSchema") == "true"
+    opts = {"header": "true", "enforceSchema": "true", "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": corrupt, "quote": '"', "escape": '"', **(options or {})}
     parsed = reliable_checkpoint(spark.read.options(**opts).schema(read_schema).csv(path)
                                  .withColumn("_file", F.col("_metadata.file_path")))
     bad_files = (parsed.groupBy("_file")
                  .agg(F.count(F.lit(1)).alias("lines"), F.count(F.col(corrupt)).alias("bad_lines"))
-                 .where(F.col("bad_lines") > 0)
+                 .withColumn("bad_header", F.lit(False)))
+    if not by_position:
+        wrong = reliable_checkpoint(_wrong_headers(spark, path, schema))
+        bad_files = (bad_files.drop("bad_header")
+                     .join(wrong.withColumn("bad_header", F.lit(True)), "_file", "left"))
+    bad_files = (bad_files.where((F.col("bad_lines") > 0) | F.col("bad_header"))
                  .select(F.col("_file").alias("file_path"), "lines", "bad_lines"))
     rows = (parsed.join(bad_files.select(F.col("file_path").alias("_file")), "_file", "left_anti")
             .drop(corrupt, "_file"))
