@@ -93,7 +93,9 @@ def test_packing_places_every_part_once(spark):
     assert packing.pack(df.where("false"), F.col("n"), (64,)).count() == 0
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("frequent", [2, spans.FREQUENT])
+def test_repeated_passages_match_brute_force(spark, texts, frequent, monkeypatch):
+    monkeypatch.setattr(spans, "FREQUENT", frequent)
     seen, want = set(), []
     for text in texts:
         words = WORD.findall(text or "")

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -30,6 +30,10 @@ BLOCK_WORDS = 11
 # Blocks that a window holds: neighbours chosen are at most this far apart, less
 # than a block's length, so a chain of them leaves no word unread.
 CHOICE = WINDOW_WORDS - BLOCK_WORDS + 1
+# Rows from which on a block or window counts as frequent, and how many such are
+# looked for; any with a larger share of all rows than one in 7,500 is found.
+FREQUENT = 10_000
+MOST_FREQUENT = 1000
 
 
 class Blocks(NamedTuple):
@@ -173,18 +177,30 @@ def remove_repeats(docs: pa.Array, texts: pa.Array, known: pa.Array, more: pa.Ar
          pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
 
-def first_places(found: DataFrame, key: str, again: Column | None = None) -> DataFrame:
-    """Where each ``key`` that occurs more than once, or for which ``again`` holds,
-    comes first: ``ref`` and ``ref_start``.
+def with_first_place(found: DataFrame, key: str) -> DataFrame:
+    """``found`` with the first place of every row's ``key`` (``ref``, ``ref_start``)
+    and whether the key has other rows (``shared``).
 
-    An aggregate, so that a passage in a large share of all texts is counted before
-    the shuffle and the join with its places can be split.
+    A sketch finds the keys of so many rows that one task should not sort them all.
+    Their first places are aggregated before the shuffle and broadcast, a row for
+    each such key; the others are sorted key by key.  Which way a key goes changes
+    nothing in its rows.
     """
-    return (found.groupBy(key)
-            .agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"),
-                 (F.lit(False) if again is None else again).alias("again"))
-            .where("n > 1 OR again")
-            .select(key, F.col("first.doc").alias("ref"), F.col("first.start").alias("ref_start")))
+    top = found.agg(F.call_function("approx_top_k", F.col(key), F.lit(MOST_FREQUENT),
+                                     F.lit(10 * MOST_FREQUENT))).first()[0] or []
+    frequent = [row["item"] for row in top if row["count"] >= FREQUENT]
+    order = Window.partitionBy(key).orderBy("doc", "start")
+    sorted_ = (found.where(~F.col(key).isin(frequent)) if frequent else found).select(
+        "*", F.first("doc").over(order).alias("ref"), F.first("start").over(order).alias("ref_start"),
+        (F.lead("doc").over(order).isNotNull() | F.lag("doc").over(order).isNotNull())
+        .alias("shared"))
+    if not frequent:
+        return sorted_
+    often = found.where(F.col(key).isin(frequent))
+    first = often.groupBy(key).agg(F.min(F.struct("doc", "start")).alias("first"),
+                                   (F.count("*") > 1).alias("shared"))
+    return sorted_.union(often.join(F.broadcast(first), key).select(
+        *found.columns, "first.doc", "first.start", "shared"))
 
 
 def without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,13 +214,12 @@ def without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     plain = texts.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     found = plain.mapInArrow(block_rows, "block long, doc long, start int, again boolean")
-    known = stored(found.drop("again").join(first_places(found, "block", F.max("again")), "block")
+    known = stored(with_first_place(found, "block").where("again OR shared")
                    .groupBy("doc").agg(F.collect_list(F.struct("block", "ref", "ref_start"))
                                        .alias("known")), "blocks")
     windows = stored(plain.join(known, "doc").select("doc", "text", "known")
                      .mapInArrow(window_rows, "window long, doc long, start int"), "windows")
-    more = (windows.join(first_places(windows, "window"), "window")
-            .where("doc <> ref OR start <> ref_start")
+    more = (with_first_place(windows, "window").where("doc <> ref OR start <> ref_start")
             .groupBy("doc").agg(F.collect_list("start").alias("more")))
     rows = texts.drop("parsed")
     parse = known.join(more, "doc", "left").toDF("__doc", "__known", "__more")
