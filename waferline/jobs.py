@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline import functions, session
-from waferline.operators import (approx, excursions, intervals, models, quality, reports,
+from waferline.operators import (approx, diagnosis, excursions, intervals, models, quality, reports,
                                  sensors, steps, yields)
 from waferline.plans import daily_etl as daily
 from waferline.sources import feeds, landing
@@ -206,6 +206,17 @@ def rework_yield_impact(spark, root):
     return reports.rework_yield_impact(wafer_steps(spark, root), fact_wafer_yield(spark, root))
 
 
+def queue_time_yield(spark, root):
+    """Yield and failure rate by the wait before each step."""
+    return diagnosis.queue_time_yield(wafer_steps(spark, root), fact_wafer_yield(spark, root))
+
+
+def failure_signatures(spark, root):
+    """Each step's sensor statistics of failed wafers against good ones."""
+    return diagnosis.failure_signatures(fact_process_measurements(spark, root),
+                                        fact_wafer_yield(spark, root))
+
+
 def top_failing_tools(spark, root):
     """The ten worst tools by failure rate (at least 30 runs)."""
     return reports.top_failing_tools(tool_commonality(spark, root))

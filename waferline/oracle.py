@@ -5,7 +5,7 @@ under their own names.  The tests run it beside the Spark job of the same
 name and compare the rows.
 """
 
-from waferline.operators import intervals, quality, reports, sensors, steps, yields
+from waferline.operators import diagnosis, intervals, quality, reports, sensors, steps, yields
 from waferline.sources import feeds, landing
 
 REFERENCE_SQL = {
@@ -43,6 +43,8 @@ REFERENCE_SQL = {
     "tool_yield_comparison": reports.TOOL_YIELD_COMPARISON_SQL,
     "tool_commonality": reports.TOOL_COMMONALITY_SQL,
     "chamber_match_drift": reports.CHAMBER_MATCH_DRIFT_SQL,
+    "queue_time_yield": diagnosis.QUEUE_TIME_YIELD_SQL,
+    "failure_signatures": diagnosis.FAILURE_SIGNATURES_SQL,
     "top_failing_tools": reports.TOP_FAILING_TOOLS_SQL,
     "validate_sensor_feed": quality.SENSOR_FEED_VALIDATION_SQL,
     "unknown_equipment": quality.UNKNOWN_EQUIPMENT_SQL,
