@@ -162,6 +162,38 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {d for d, r in rows.items() if r.n_links} == linked
 
 
+@pytest.fixture(scope="module")
+def patchwork(spark):
+    """Made-up texts of ten passages from a small pool, with a version of each that
+    differs in one and copies of some; and all similar pairs that share a band."""
+    rng = random.Random(8)
+    pool = [[rng.randrange(10**6) for _ in range(40)] for _ in range(20)]
+    made = []
+    for _ in range(500):
+        chosen = rng.sample(pool, 10)
+        made += [chosen, [*chosen[:9], [rng.randrange(10**6) for _ in range(40)]]]
+    made = [" ".join(str(word) for passage in text for word in passage) for text in made]
+    made += made[:40] + made[:20]
+    sign = similar.signer(*similar.choose_bands(similar.SIMILARITY, similar.RECALL))
+    signed = frame(spark, made).select("doc_id", sign("text").alias("keys")).orderBy("doc_id")
+    keys = np.array([r["keys"] for r in signed.collect()])
+    sets = [set(zip(*[words[i:] for i in range(5)])) for words in map(str.split, made)]
+    pairs = [(a, int(b)) for a in range(len(made))
+             for b in np.flatnonzero((keys[a + 1:] == keys[a]).any(axis=1)) + a + 1
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    return made, pairs
+
+
+@pytest.mark.parametrize("few", [1, similar.FEW_TEXTS])
+def test_near_duplicates_far_from_the_rest_of_their_bucket(spark, patchwork, few, monkeypatch):
+    monkeypatch.setattr(similar, "FEW_TEXTS", few)
+    monkeypatch.setattr(similar, "BLOCK_TEXTS", 40)
+    made, pairs = patchwork
+    assert len(pairs) > 500
+    found = {r.doc_id: r for r in similar.near_duplicates(frame(spark, made)).collect()}
+    assert [(a, b) for a, b in pairs if found[a].class_id != found[b].class_id] == []
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 95), (95, 91)],
                                   "a long, b long")

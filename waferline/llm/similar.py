@@ -4,11 +4,10 @@ A text stands for the set of its runs of five words.  Texts whose sets overlap
 enough agree in at least one band of MinHash values with the chosen recall; every
 pair found that way is then verified on the whole sets.
 
-Large groups of copies cost no more than their size.  Texts of the same words are
-represented by one of them.  In a band's bucket every text is compared with the
-bucket's head only, the text that meets most others in all bands.  A text that
-misses the head by little could still match others there, so it is compared with
-those that the triangle inequality allows, unless they are connected already.
+Texts of the same words are represented by one of them.  All others that share a
+bucket are compared with each other, each pair in the first band that both share:
+in small buckets pair by pair, in large ones block by block.  A block returns how
+many links each text has and what it is connected to, not the links themselves.
 """
 
 from __future__ import annotations
@@ -30,6 +29,10 @@ RECALL = 0.9995
 MOST_HASHES = 128
 # Texts compared with as many others in one task.
 BLOCK_TEXTS = 1000
+# Up to so many texts in a bucket are compared pair by pair.
+FEW_TEXTS = 8
+# Runs counted at a time when a block's texts are compared.
+RUNS_AT_ONCE = 4096
 
 
 def choose_bands(similarity: float, recall: float, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -144,53 +147,93 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _compare_in_blocks(missed: DataFrame, near: DataFrame, texts: DataFrame,
-                       similarity: float) -> DataFrame:
-    """Links between each head's ``missed`` texts and all that are ``near`` to it.
-
-    Both sides are dealt into blocks, and every pair of blocks is compared in a task
-    of its own, which returns only the links it finds.
+def common_runs(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many runs each of the texts ``rows`` has in common with every text."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, run, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A run that a single text has is common to none.
+    place = np.cumsum(count > 1) - 1
+    order = np.flatnonzero(count[run] > 1)
+    order = order[np.argsort(place[run[order]], kind="stable")]
+    owner, run = owner[order], place[run[order]]
+    common = np.zeros((len(rows), len(sets)), np.float32)
+    for start in range(0, int(run[-1]) + 1 if len(run) else 0, RUNS_AT_ONCE):
+        x, y = np.searchsorted(run, [start, start + RUNS_AT_ONCE])
+        held = np.zeros((len(sets), RUNS_AT_ONCE), np.float32)
+        held[owner[x:y], run[x:y] - start] = 1
+        common += held[rows] @ held.T
+    return common
+
+
+def connected(alike: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The smallest of the ``nodes`` that each is connected to, by a symmetric matrix."""
+    roots, left = nodes.copy(), alike.any(axis=1)
+    while left.any():
+        reached, new = np.zeros(len(nodes), bool), np.zeros(len(nodes), bool)
+        new[np.argmax(left)] = True
+        while new.any():
+            reached |= new
+            new = alike[new].any(axis=0) & ~reached
+        roots[reached] = nodes[reached].min()
+        left &= ~reached
+    return roots
+
+
+def _compare_in_blocks(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``node``, ``root`` and ``links`` of the texts in large buckets, once for each
+    pair of blocks in which a text has links.
+
+    A bucket's texts are dealt into blocks, and every pair of blocks is compared in a
+    group of its own.
     """
-    sizes = {}
-    for name, side in (("missed", missed), ("near", near)):
-        sizes[name] = side.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias(name))
-    blocks = sizes["missed"].join(sizes["near"], "head")
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        place = F.pmod(F.xxhash64("doc"), F.col(own))
-        return (side.join(blocks, "head").join(texts, "doc")
-                .select("head", "doc", F.col("doc_root").alias("root"), "text",
-                        place.alias(own),
-                        F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
-                        .alias(other))
-                .toDF("head", "doc", "root", "text", own, other))
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        sets = []
-        for side in (left, right):
-            found = [word_runs(part) for part in slices(side["text"])]
-            sets.append([np.unique(runs[x:y]) for runs, first in found
-                         for x, y in zip(first, first[1:])])
-        every = np.concatenate([np.zeros(0, np.uint64), *sets[1]])
-        sizes = np.array([len(x) for x in sets[1]], np.int64)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        docs, roots = right["doc"].to_numpy(), right["root"].to_numpy()
-        a, b = [], []
-        for doc, root, own in zip(left["doc"].to_pylist(), left["root"].to_pylist(), sets[0]):
-            if not len(own) or not len(every):
-                continue
-            at = np.minimum(np.searchsorted(own, every), len(own) - 1)
-            common = np.bincount(owner[own[at] == every], minlength=len(sizes))
-            alike = (common >= similarity * (sizes + len(own) - common)) & (roots != root)
-            b += docs[alike].tolist()
-            a += [doc] * int(alike.sum())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    keys = ["head", "missed", "near"]
-    return (dealt(missed, "missed", "near").groupBy(*keys)
-            .cogroup(dealt(near, "near", "missed").groupBy(*keys))
-            .applyInArrow(compare, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    def compare(found: pa.Table) -> pa.Table:
+        nodes, block = found["node"].to_numpy(), found["block"].to_numpy()
+        band, keys = found["band"][0].as_py(), np.array(found["keys"].to_pylist(), np.int64)
+        # Two blocks are compared with each other, a single one with itself.
+        open_ = (block[:, None] != block) if found["low"][0] != found["high"][0] \
+            else ~np.eye(len(nodes), dtype=bool)
+        for earlier in keys.T[:band]:
+            open_ &= earlier[:, None] != earlier
+        # Rows that cover every open pair: texts with many, and those of the pairs left.
+        many = 2 * open_.sum(axis=1) > len(nodes)
+        rows = np.flatnonzero(many | (open_ & ~many).any(axis=1))
+        alike = np.zeros(open_.shape, bool)
+        if len(rows):
+            sets = [np.unique(runs[x:y]) for runs, first in map(word_runs, slices(found["text"]))
+                    for x, y in zip(first, first[1:])]
+            sizes = np.array([len(x) for x in sets])
+            common = common_runs(sets, rows).astype(float)
+            alike[rows] = common / (sizes[rows, None] + sizes - common) >= similarity
+            alike = (alike | alike.T) & open_
+        links = alike.sum(axis=1)
+        return pa.table({"node": nodes, "root": connected(alike, nodes),
+                         "links": links.astype(np.int64)}).filter(pa.array(links > 0))
+
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    return (placed.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("other", other)
+            .select("bucket", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high"),
+                    "node", "block", "band", "keys")
+            .join(texts, "node").groupBy("bucket", "low", "high")
+            .applyInArrow(compare, "node long, root long, links long"))
+
+
+def _compare_pairs(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``node``, ``root`` and ``links`` of the texts in small buckets, twice for each
+    link."""
+    left, right = (placed.select("bucket", "band", F.col("node").alias(name),
+                                 F.col("keys").alias(f"{name}_keys")) for name in "ab")
+    first = F.array_position(F.zip_with("a_keys", "b_keys", lambda x, y: x == y), True) - 1
+    pairs = (left.join(right.drop("band"), "bucket").where("a < b").where(first == F.col("band"))
+             .select("a", "b"))
+    found = (pairs.join(texts.toDF("b", "right"), "b").join(texts.toDF("a", "left"), "a")
+             .select("a", "b", run_similarity(F.col("left"), F.col("right")).alias("similarity"))
+             .where(F.col("similarity") >= similarity))
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("root")),
+                   F.struct(F.col("b").alias("node"), F.col("a").alias("root")))
+    return found.select(F.inline(ends)).withColumn("links", F.lit(1).cast("long"))
 
 
 def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
@@ -199,58 +242,38 @@ def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
     ``n_links``.
 
     Texts are in one class if a chain of similar pairs connects them.  ``n_links``
-    counts the verified pairs that connect a text to others, copies included; it is
-    0 for a text that resembles no other, which includes null and blank texts.
-    Repeated keys share a row each.
+    counts the texts that a text is similar to, copies included; it is 0 for a text
+    that resembles no other, which includes null and blank texts.  Repeated keys
+    share a row each.
     """
     bands, rows = choose_bands(similarity, recall)
     plain = texts.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = stored(plain.select("doc", signer(bands, rows)("text").alias("keys")), "signatures")
-    copies = signed.groupBy(F.get("keys", 0).alias("content")).agg(
-        F.min("doc").alias("first"), F.count("*").alias("copies"))
-    member = signed.select("doc", F.get("keys", 0).alias("content")).join(copies, "content", "left")
+    member = signed.select("doc", F.get("keys", 0).alias("node"))
 
     # One text for each content, in a bucket per band.
-    placed = (signed.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
-              .where("keys IS NOT NULL")
-              .select("doc", F.explode(F.slice("keys", 2, bands)).alias("bucket")))
+    nodes = stored(signed.where("keys IS NOT NULL").groupBy(F.get("keys", 0).alias("node")).agg(
+        F.min("doc").alias("first"), F.count("*").alias("copies"),
+        F.first(F.slice("keys", 2, bands)).alias("keys")), "contents")
+    placed = nodes.select("node", F.posexplode("keys").alias("band", "bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(placed.join(shared, "bucket"), "buckets")
-    # The text that meets most others is likeliest to be what they were copied from.
-    met = shared.groupBy("doc").agg(F.sum("n").alias("met"))
-    heads = shared.join(met, "doc").groupBy("bucket").agg(
-        F.max(F.struct("met", "doc"))["doc"].alias("head"))
-    inside = stored(shared.join(heads, "bucket").where("doc <> head")
-                    .select("bucket", "head", "doc"), "stars")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """``a``, ``b`` and their similarity, for distinct pairs."""
-        left = plain.select(F.col("doc").alias("a"), F.col("text").alias("left"))
-        right = plain.select(F.col("doc").alias("b"), F.col("text").alias("right"))
-        found = pairs.join(right, "b").join(left, "a")
-        return stored(found.select("a", "b", run_similarity(F.col("left"), F.col("right"))
-                                   .alias("similarity")), "pairs")
-
-    first = verified(inside.select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct())
-    links = first.where(F.col("similarity") >= similarity)
-    roots = components(links)
-
-    # Those that miss a head by less than twice the distance allowed, and what else
-    # lies that near to it.
-    near = (first.where(F.col("similarity") >= 2 * similarity - 1)
-            .select(F.col("a").alias("head"), F.col("b").alias("doc"), "similarity"))
-    for name in ("doc", "head"):
-        near = (near.join(roots.toDF(name, f"{name}_root"), name, "left")
-                .withColumn(f"{name}_root", F.coalesce(f"{name}_root", name)))
-    missed = near.where((F.col("similarity") < similarity)
-                        & (F.col("doc_root") != F.col("head_root")))
-    links = links.select("a", "b").union(stored(
-        _compare_in_blocks(missed, near, plain, similarity), "links"))
-    roots = components(links)
-    degree = (links.union(links.select("b", "a")).groupBy("a").agg(F.count("*").alias("links"))
-              .withColumnRenamed("a", "first"))
-    return (member.join(roots.toDF("first", "root"), "first", "left").join(degree, "first", "left")
-            .select(F.col("doc").alias(key),
-                    F.coalesce("root", "first", "doc").alias("class_id"),
-                    (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0)))
-                    .alias("n_links")))
+    shared = stored(placed.join(shared, "bucket").join(nodes.select("node", "keys"), "node"),
+                    "buckets")
+    met = nodes.join(shared.select("node").distinct(), "node", "left_semi")
+    bodies = stored(plain.join(met.select(F.col("first").alias("doc")), "doc", "left_semi")
+                    .select(F.get(signer(0, 0)("text"), 0).alias("node"), "text")
+                    .dropDuplicates(["node"]), "texts")
+
+    few = F.col("n") <= FEW_TEXTS
+    found = stored(_compare_pairs(shared.where(few), bodies, similarity)
+                   .union(_compare_in_blocks(shared.where(~few), bodies, similarity)), "links")
+    roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    linked = (nodes.select("node", "first", "copies")
+              .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    classes = linked.groupBy("root").agg(F.min("first").alias("class_id"))
+    linked = linked.join(classes, "root").select(
+        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return (member.join(linked, "node", "left")
+            .select(F.col("doc").alias(key), F.coalesce("class_id", "doc").alias("class_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
