@@ -192,6 +192,8 @@ def test_near_duplicates_far_from_the_rest_of_their_bucket(spark, patchwork, few
     assert len(pairs) > 500
     found = {r.doc_id: r for r in similar.near_duplicates(frame(spark, made)).collect()}
     assert [(a, b) for a, b in pairs if found[a].class_id != found[b].class_id] == []
+    linked = Counter(text for pair in pairs for text in pair)
+    assert {doc: r.n_links for doc, r in found.items()} == {d: linked[d] for d in range(len(made))}
 
 
 def test_components_of_a_chain(spark):

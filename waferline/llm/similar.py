@@ -184,7 +184,7 @@ def _compare_in_blocks(placed: DataFrame, texts: DataFrame, similarity: float) -
     pair of blocks in which a text has links.
 
     A bucket's texts are dealt into blocks, and every pair of blocks is compared in a
-    group of its own.
+    group of its own.  A link counts once for each copy of the other text.
     """
     def compare(found: pa.Table) -> pa.Table:
         nodes, block = found["node"].to_numpy(), found["block"].to_numpy()
@@ -205,7 +205,7 @@ def _compare_in_blocks(placed: DataFrame, texts: DataFrame, similarity: float) -
             common = common_runs(sets, rows).astype(float)
             alike[rows] = common / (sizes[rows, None] + sizes - common) >= similarity
             alike = (alike | alike.T) & open_
-        links = alike.sum(axis=1)
+        links = alike @ found["copies"].to_numpy().astype(float)
         return pa.table({"node": nodes, "root": connected(alike, nodes),
                          "links": links.astype(np.int64)}).filter(pa.array(links > 0))
 
@@ -215,25 +215,26 @@ def _compare_in_blocks(placed: DataFrame, texts: DataFrame, similarity: float) -
             .withColumn("other", other)
             .select("bucket", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"),
-                    "node", "block", "band", "keys")
+                    "node", "block", "band", "keys", "copies")
             .join(texts, "node").groupBy("bucket", "low", "high")
             .applyInArrow(compare, "node long, root long, links long"))
 
 
 def _compare_pairs(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``node``, ``root`` and ``links`` of the texts in small buckets, twice for each
-    link."""
+    """``node``, ``root`` and ``links`` of the texts in small buckets: for each similar
+    pair a row for either text, with the number of the other's copies."""
     left, right = (placed.select("bucket", "band", F.col("node").alias(name),
-                                 F.col("keys").alias(f"{name}_keys")) for name in "ab")
+                                 F.col("keys").alias(f"{name}_keys"),
+                                 F.col("copies").alias(f"{name}_copies")) for name in "ab")
     first = F.array_position(F.zip_with("a_keys", "b_keys", lambda x, y: x == y), True) - 1
     pairs = (left.join(right.drop("band"), "bucket").where("a < b").where(first == F.col("band"))
-             .select("a", "b"))
+             .select("a", "b", "a_copies", "b_copies"))
     found = (pairs.join(texts.toDF("b", "right"), "b").join(texts.toDF("a", "left"), "a")
-             .select("a", "b", run_similarity(F.col("left"), F.col("right")).alias("similarity"))
+             .withColumn("similarity", run_similarity(F.col("left"), F.col("right")))
              .where(F.col("similarity") >= similarity))
-    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("root")),
-                   F.struct(F.col("b").alias("node"), F.col("a").alias("root")))
-    return found.select(F.inline(ends)).withColumn("links", F.lit(1).cast("long"))
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("root"),
+                     F.col(f"{y}_copies").alias("links")) for x, y in ("ab", "ba")]
+    return found.select(F.inline(F.array(*ends)))
 
 
 def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
@@ -257,8 +258,8 @@ def near_duplicates(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
         F.first(F.slice("keys", 2, bands)).alias("keys")), "contents")
     placed = nodes.select("node", F.posexplode("keys").alias("band", "bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(placed.join(shared, "bucket").join(nodes.select("node", "keys"), "node"),
-                    "buckets")
+    shared = stored(placed.join(shared, "bucket").join(nodes.select("node", "keys", "copies"),
+                                                           "node"), "buckets")
     met = nodes.join(shared.select("node").distinct(), "node", "left_semi")
     bodies = stored(plain.join(met.select(F.col("first").alias("doc")), "doc", "left_semi")
                     .select(F.get(signer(0, 0)("text"), 0).alias("node"), "text")
