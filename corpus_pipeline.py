@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import jobs, packing, quality, rules, similar, spans
+from waferline.llm import jobs, quality, rules, similar, spans
 from waferline.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences."""
-    return packing.pack(docs, jobs.word_count(F.col("text")), jobs.SEQUENCE_WORDS)
+    return jobs.packed(docs)
 
 
 STAGES = [("quality classifier", keep_good), ("quality rules", keep_regular),

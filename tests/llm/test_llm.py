@@ -1,6 +1,7 @@
 """Each operator on small made-up rows against a brute-force version, a round
 trip or a second library, odd rows included."""
 
+import base64
 import hashlib
 import os
 import random
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from waferline.llm import (bpe, hosts, lengths, neighbours, packing, quality, rules, similar, spans,
+from waferline.llm import (bpe, hosts, jobs, lengths, neighbours, packing, quality, rules, similar, spans,
                            suffixes)
 from waferline.llm.textarrays import slices
 
@@ -93,6 +94,22 @@ def test_packing_places_every_part_once(spark):
     assert packing.pack(df.where("false"), F.col("n"), (64,)).count() == 0
 
 
+def test_sequences_are_filled_by_tokens(spark, tmp_path, monkeypatch):
+    # A made-up vocabulary: every byte, and two letters joined.
+    tokens = [bytes([b]) for b in range(256)] + [b"ab"]
+    lines = [b"%s %d" % (base64.b64encode(token), i) for i, token in enumerate(tokens)]
+    (tmp_path / jobs.RANKS).write_bytes(b"\n".join(lines))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    made = ["x" * 10_000, "ab" * 300, "a b", "", None]
+    rows = jobs.packed(frame(spark, made)).collect()
+    filled = Counter()
+    for row in rows:
+        assert row.used == sum(p.length for p in row.pieces) <= row.capacity <= 4096
+        for piece in row.pieces:
+            filled[piece.doc_id] += piece.length
+    assert filled == {0: 10_000, 1: 300, 2: 3}
+
+
 @pytest.mark.parametrize("frequent", [2, spans.FREQUENT])
 def test_repeated_passages_match_brute_force(spark, texts, frequent, monkeypatch):
     monkeypatch.setattr(spans, "FREQUENT", frequent)

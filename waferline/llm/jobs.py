@@ -13,9 +13,8 @@ from waferline.llm import (bpe, hosts, lengths, neighbours, packing, quality, ru
                             spans, suffixes)
 from waferline.sources.tables import read_table
 
-WORD = r"[^\x20\x09-\x0D]+"
 RANKS = "byte_bpe_multi_50k.tiktoken"
-SEQUENCE_WORDS = (256, 512, 1024, 2048, 4096)
+SEQUENCE_TOKENS = (256, 512, 1024, 2048, 4096)
 # Texts that score below this are poor.
 LEAST_QUALITY = 0.3
 # Hosts and path prefixes that are allowed or blocked whatever their pages are like.
@@ -23,14 +22,17 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
              ("allow", "com/fr/"), ("block", "com/de/")]
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into sequences by their number of tokens."""
+    encoded = bpe.encode(docs, bpe.read_ranks(RANKS))
+    counts = similar.stored(encoded.select("doc_id", bpe.token_count().alias("n_tokens")),
+                            "tokens")
+    return packing.pack(counts, F.col("n_tokens"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document packed into sequences of 256 to 4096 words."""
-    docs = read_table(spark, root, "documents")
-    return packing.pack(docs, word_count(F.col("text")), SEQUENCE_WORDS)
+    """Every document packed into sequences of 256 to 4096 tokens."""
+    return packed(read_table(spark, root, "documents"))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
