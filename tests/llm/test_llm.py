@@ -277,6 +277,23 @@ def test_rule_counts_match_brute_force(spark, texts):
         assert row.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
+def test_likelihood_does_not_depend_on_size(spark, texts):
+    def ratios(times):
+        made = frame(spark, texts * times)
+        trusted = made.where(F.col("doc_id") % len(texts) % 3 == 0)
+        rows = rules.quality_rules(made, trusted).where(F.col("doc_id") < len(texts)).collect()
+        return {r.doc_id: r.likelihood_ratio for r in rows}
+
+    once = ratios(1)
+    assert len(set(once.values())) > 10 and ratios(5) == pytest.approx(once, abs=1e-4)
+
+
+def test_likelihood_counts_all_trusted_texts(spark):
+    made = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr(
+        "concat_ws(' ', id % 7, id % 11, id % 13)").alias("text"))
+    assert rules.quality_rules(made, made).where("likelihood_ratio <> 0").count() == 0
+
+
 def test_classifier_separates_held_out_texts(spark):
     # Plain and shouted texts, made up for the test.
     rng = random.Random(6)

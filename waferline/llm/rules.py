@@ -20,9 +20,8 @@ GAP = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 BUCKETS = 1 << 15
-# Trusted texts to learn from.  Their keys go to every task, so they are bounded.
-TRUSTED_TEXTS = 50_000
-PRIOR_COUNT = 50
+# The prior count of a bucket, as a share of all pairs in trusted texts.
+PRIOR_SHARE = 1e-4
 # A text is dropped when it is this much less likely under the trusted texts.
 LEAST_RATIO = -0.1
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
@@ -55,23 +54,20 @@ def word_hashes(texts: DataFrame, text: str) -> DataFrame:
 
 
 def likelihood_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-                       sample: int = TRUSTED_TEXTS, key: str = "doc_id",
-                       text: str = "text") -> Column:
+                       key: str = "doc_id", text: str = "text") -> Column:
     """Weight of every bucket, as one constant array: the log of its share in
     trusted texts over its share in ``corpus``.  Both are drawn together by a prior
-    count, so a rare pair says little and a text isn't judged by its own pairs.
+    count, so a rare pair says little and a text isn't judged by its own pairs.  It
+    grows with the texts, so that the weights don't depend on how many there are.
 
-    ``trusted`` holds the keys of trusted texts; about ``sample`` of them, chosen by
-    hash, are counted.  The corpus is counted whole, in the same pass.  Only the
-    counts of ``buckets`` buckets reach the driver.
+    ``trusted`` holds the keys of trusted texts.  They and the corpus are counted
+    whole, in the same pass.  Only the counts of ``buckets`` buckets reach the driver.
     """
     keys = trusted.select(F.col(key).alias("key")).where("key IS NOT NULL").distinct()
-    share = min(1.0, sample / max(keys.count(), 1))
-    chosen = keys.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000)
     marked = (word_hashes(corpus, text)
               .select(F.col(f"row.`{key}`").alias("key"),
                       once(buckets_of(F.col("hashes"), buckets)).alias("grams"))
-              .join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "key", "left"))
+              .join(keys.withColumn("trusted", F.lit(1)), "key", "left"))
     counts = (marked.select(F.explode("grams").alias("gram"), "trusted").groupBy("gram")
               .agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
     raw, target = [0] * buckets, [0] * buckets
@@ -79,7 +75,8 @@ def likelihood_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUC
         raw[row.gram] += row.raw
         target[row.gram] += row.target
     part = sum(target) / max(sum(raw), 1)
-    weights = (f"{math.log((t + PRIOR_COUNT) / (r * part + PRIOR_COUNT)):.5f}"
+    prior = max(PRIOR_SHARE * sum(target), 1e-9)
+    weights = (f"{math.log((t + prior) / (r * part + prior)):.5f}"
                for t, r in zip(target, raw))
     return F.split(F.lit(",".join(weights)), ",").cast("array<double>")
 
