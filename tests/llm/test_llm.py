@@ -241,6 +241,21 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert [found[0][k][0] for k in range(1, 11)] == list(range(700, 710))
 
 
+@pytest.mark.parametrize("size", [6, 400])
+def test_every_query_finds_its_neighbours(spark, size):
+    # Few vectors, and a tight cluster that outlying queries look for.
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=24) + 0.01 * rng.normal(size=(size, 24))
+    asked = rng.normal(size=(60, 24))
+    of = lambda first, rows: spark.createDataFrame(
+        [(first + i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(of(0, vectors), of(1000, asked)).collect():
+        found.setdefault(r.query_id - 1000, []).append(r.rank)
+    assert {q: sorted(ranks) for q, ranks in found.items()} == {
+        q: list(range(1, min(size, 10) + 1)) for q in range(60)}
+
+
 def test_url_rules_and_reputation(spark):
     # Hosts and outcomes are made up.
     rule = [("allow", "org/"), ("block", "a.org/x/"), ("block", "com/de/")]

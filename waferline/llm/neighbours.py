@@ -8,6 +8,8 @@ vectors found there are ranked by their exact distance.
 
 An axis holds a fixed share of all vectors, so its vectors are dealt into blocks
 of bounded size and the queries that look there visit every block.
+
+A query that finds too few vectors that way is compared with all of them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waferline.llm.similar import stored
+
 TABLES = 10
 PROBES = 16
 TURNS = 3
@@ -112,7 +116,8 @@ def closest(asked: pa.Table, found: pa.Table, k: int) -> pa.Table:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = TABLES,
             probes: int = PROBES, seed: int = 7, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
+    """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, or all
+    if there are fewer.
 
     Both have ``key`` and ``vector``.  Returns ``query_id``, ``rank`` (from 1),
     the neighbour's ``key`` and ``score``, the Euclidean distance in double
@@ -134,13 +139,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     empty = pa.table({"query_id": np.zeros(0, np.int64), "id": np.zeros(0, np.int64),
                       "score": np.zeros(0)})
-    near = (visits.groupBy("bucket", "block").cogroup(points.groupBy("bucket", "block"))
-            .applyInArrow(lambda a, b: closest(a, b, k + 1) if len(a) and len(b) else empty,
-                          "query_id long, id long, score double"))
-    best = Window.partitionBy("query_id").orderBy("score", key)
-    return (near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-            .join(copies.select("id", "ids"), "id")
-            .select("query_id", "score", F.explode("ids").alias(key))
-            .where(F.col("query_id") != F.col(key))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", key, "score"))
+
+    def compared(asked: DataFrame, points: DataFrame, *group: str) -> DataFrame:
+        """The best ``k`` rows of each query in ``asked`` among the points that share
+        its ``group``."""
+        near = (asked.groupBy(*group).cogroup(points.groupBy(*group))
+                .applyInArrow(lambda a, b: closest(a, b, k + 1) if len(a) and len(b) else empty,
+                              "query_id long, id long, score double"))
+        best = Window.partitionBy("query_id").orderBy("score", key)
+        return (near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+                .join(copies.select("id", "ids"), "id")
+                .select("query_id", "score", F.explode("ids").alias(key))
+                .where(F.col("query_id") != F.col(key))
+                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("query_id", "rank", key, "score"))
+
+    found = stored(compared(visits, points, "bucket", "block"), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(asked.join(full, "id", "left_anti"), "short")
+    if short.isEmpty():
+        return found
+    blocks = -(-vectors.count() // BLOCK_VECTORS)
+    every = copies.select("id", "v", F.size("v").alias("width"),
+                          F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    visits = short.select("id", "v", F.size("v").alias("width"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    return (found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+            .union(compared(visits, every, "width", "block")))
