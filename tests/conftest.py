@@ -21,7 +21,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["sensor_readings", "wafer_logs", "yield_results", "step_losses", "dim_equipment",
-          "dim_process_steps", "landed_files"]
+          "dim_process_steps", "landed_files", "file_arrivals"]
 
 
 def data_root(name: str) -> str:

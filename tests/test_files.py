@@ -159,9 +159,13 @@ def test_daily_etl_reruns_are_safe(spark, tmp_dir):
 def test_dated_feed_reads_only_its_date(spark, tmp_dir):
     r = t.sensor_readings(spark, ROOT)
     feeds.write_feed_csv(r, f"{tmp_dir}/transactional/sensor")
+    # Listing this folder of another date fails: its layout contradicts the others.
+    clash = f"{tmp_dir}/transactional/sensor/dt=2025-03-11/other=1"
+    feeds.write_feed_csv(r.limit(1), clash)
+    with pytest.raises(Exception):
+        feeds.scan_sensor_csv(spark, f"{tmp_dir}/transactional/sensor").count()
     one = feeds.scan_dated_feed(spark, tmp_dir, "2025-03-10", layout="lake")
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(dt" in plan
+    assert {f.split("dt=")[1][:10] for f in one.inputFiles()} == {"2025-03-10"}
     assert one.count() == r.where("dt = date'2025-03-10'").count()
     assert feeds.scan_dated_feed(spark, tmp_dir, "2030-01-01", layout="lake").count() == 0
 

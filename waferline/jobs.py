@@ -16,7 +16,8 @@ from waferline import functions, session
 from waferline.operators import (approx, diagnosis, excursions, intervals, models, quality, reports,
                                  sensors, steps, yields)
 from waferline.plans import daily_etl as daily
-from waferline.sources import feeds, landing
+from waferline.plans import raw_files
+from waferline.sources import arrivals, feeds, landing
 from waferline.sources import tables as t
 
 
@@ -303,6 +304,19 @@ def run_date_keys(spark, root):
     return landing.run_date_keys(t.landed_files(spark, root))
 
 
+def land_file_contents(spark, root):
+    """Arriving raw files written to a new lake, and read back."""
+    return arrivals.land_and_read_back(t.file_arrivals(spark, root),
+                                       session.work_dir(spark, "lake"))
+
+
+def raw_files_to_report(spark, root):
+    """Arriving raw files landed, both facts built for every ready date, and the etch
+    report rows taken from them."""
+    out = session.work_dir(spark, "raw-files")
+    return raw_files.report_from_raw_files(t.file_arrivals(spark, root), f"{out}/lake", f"{out}/facts")
+
+
 # --- files and the daily batch -----------------------------------------------
 # These write under a new folder in the session's shared checkpoint folder
 # and return what was stored, read back.

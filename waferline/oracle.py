@@ -6,7 +6,7 @@ name and compare the rows.
 """
 
 from waferline.operators import diagnosis, intervals, quality, reports, sensors, steps, yields
-from waferline.sources import feeds, landing
+from waferline.sources import arrivals, feeds, landing
 
 REFERENCE_SQL = {
     "wafer_steps": steps.WAFER_STEPS_SQL,
@@ -54,6 +54,7 @@ REFERENCE_SQL = {
     "feed_arrival_lateness": landing.FEED_ARRIVALS_SQL,
     "feed_completeness": landing.FEED_COMPLETENESS_SQL,
     "land_raw_feeds": landing.LANDING_PLAN_SQL,
+    "land_file_contents": arrivals.LANDED_CONTENTS_SQL,
     "run_date_keys": landing.RUN_DATE_KEYS_SQL,
     "write_feed_csv": feeds.YIELD_FEED_ROWS_SQL,
     "write_wafer_json": feeds.WAFER_LOG_ROWS_SQL,

@@ -73,6 +73,14 @@ LANDED_FILES = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType()),
 ])
 
+FILE_ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
 DT = T.StructField("dt", T.DateType())
 
 
@@ -94,6 +102,7 @@ TABLES = {
     "dim_equipment": DIM_EQUIPMENT,
     "dim_process_steps": DIM_PROCESS_STEPS,
     "landed_files": LANDED_FILES,
+    "file_arrivals": FILE_ARRIVALS,
 }
 
 STEP_COLUMNS = ["dt", "wafer_id", "step_id", "step_name", "equipment_id",

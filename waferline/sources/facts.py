@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -34,7 +34,7 @@ def write_partitioned_fact(df: DataFrame, path: str, dates=None,
     written = set(obs.get.get("dates") or [])
     if dates is not None:
         spark = df.sparkSession
-        stale = (set(_as_dates(dates)) - written) & stored_dates(spark, path)
+        stale = stored_dates(spark, path, dates=set(_as_dates(dates)) - written)
         data_schema = T.StructType([f for f in df.schema.fields if f.name != "dt"])
         for d in sorted(stale):
             (spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite")
@@ -42,51 +42,47 @@ def write_partitioned_fact(df: DataFrame, path: str, dates=None,
     return sorted(written)
 
 
-def stored_dates(spark: SparkSession, path: str, column: str = "dt",
-                 non_empty: bool = False) -> set:
-    """Dates of the ``column=<date>`` folders holding files under ``path``.
+def read_dated(reader: DataFrameReader, path: str, dates=None, column: str = "dt") -> DataFrame:
+    """What ``reader``, given a format and a schema, finds under ``path``.
 
-    Listed with the ``binaryFile`` source, which needs no schema, so any
-    file format works.  By default only Spark's file listing is used (no
-    job runs).  ``non_empty=True`` ignores zero-byte files, at the cost of
-    one small job over the listing (file sizes, never contents).
+    With ``dates`` only the ``column=<date>`` folders of those dates are opened or
+    listed, however many others there are.  Dates without a folder give no rows.
     """
+    if dates is None:
+        return reader.load(path)
+    names = ",".join(sorted({d.isoformat() for d in _as_dates(dates)}))
     try:
-        listing = spark.read.format("binaryFile").load(path)
+        return (reader.option("basePath", path)
+                .load(f"{path.rstrip('/')}/{column}={{{names}}}"))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # The reader keeps its options, and a base path has to exist.
+        return reader.option("basePath", "/").load([])
+
+
+def stored_dates(spark: SparkSession, path: str, column: str = "dt", dates=None) -> set:
+    """Dates of the ``column=<date>`` folders under ``path`` that hold a file that
+    isn't empty, among ``dates`` if given.
+
+    Read from a listing with the ``binaryFile`` source, which needs no schema, so any
+    file format works.  Contents aren't read, and only the dates reach the driver.
+    """
+    try:
+        listing = read_dated(spark.read.format("binaryFile"), path, dates, column)
     except AnalysisException:
         return set()
-    folder = re.compile(rf"/{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
-    if non_empty:
-        dated = F.regexp_extract("path", folder.pattern, 1)
-        rows = (listing.where(F.col("length") > 0).select(dated.alias("d"))
-                .where(F.col("d") != "").distinct().collect())
-        return {_dt.date.fromisoformat(r.d) for r in rows}
-    found = set()
-    for f in listing.inputFiles():
-        m = folder.search(f)
-        if m:
-            found.add(_dt.date.fromisoformat(m.group(1)))
-    return found
-
-
-def read_fact(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              dates=None) -> DataFrame:
-    """Read a partitioned fact; ``dates`` becomes a partition filter, so
-    only those folders are listed and read."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if schema is not None:
-        df = df.select(*schema.fieldNames())
-    if dates is not None:
-        df = df.where(F.col("dt").isin(_as_dates(dates)))
-    return df
+    folder = rf"/{re.escape(column)}=(\d{{4}}-\d{{2}}-\d{{2}})/"
+    rows = (listing.where(F.col("length") > 0)
+            .select(F.regexp_extract("path", folder, 1).alias("date")).where("date != ''").distinct())
+    return {_dt.date.fromisoformat(r.date) for r in rows.collect()}
+
+
+def read_fact(spark: SparkSession, path: str, schema: T.StructType, dates=None) -> DataFrame:
+    """Read a partitioned fact; with ``dates`` only their folders are read."""
+    return (read_dated(spark.read.format("parquet").schema(schema), path, dates)
+            .select(*schema.fieldNames()))
 
 
 def _as_dates(dates):
-    import datetime as dt
-    out = []
-    for d in dates:
-        out.append(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
-    return out
+    return [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d)) for d in dates]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from waferline import schemas
 from waferline.functions import date_key
+from waferline.sources.facts import read_dated
 
 ISO_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -35,11 +36,13 @@ def _with_dt(schema):
     return schemas.with_dt(schema)
 
 
-def scan_csv_feed(spark: SparkSession, path: str, schema) -> DataFrame:
+def scan_csv_feed(spark: SparkSession, path: str, schema, dates=None) -> DataFrame:
     """Headered CSV with a declared schema; ``dt`` comes from ``dt=``
-    folders under ``path``.  A header that does not match the schema fails
-    the read; a field that does not parse is NULL and its row is kept."""
-    return spark.read.options(**_CSV_READ).schema(_with_dt(schema)).csv(path)
+    folders under ``path``, all or those of ``dates``.  A header that does not match
+    the schema fails the read; a field that does not parse is NULL and its row is
+    kept."""
+    reader = spark.read.format("csv").options(**_CSV_READ).schema(_with_dt(schema))
+    return read_dated(reader, path, dates)
 
 
 def scan_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +56,8 @@ def scan_yield_csv(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_feed(spark, path, schemas.YIELD_RESULTS)
 
 
-def scan_wafer_json(spark: SparkSession, path: str, framing: str = "lines") -> DataFrame:
+def scan_wafer_json(spark: SparkSession, path: str, framing: str = "lines",
+                    dates=None) -> DataFrame:
     """Nested wafer logs from JSON with the fixed log schema.
 
     ``framing`` is ``"lines"`` (one record per line) or ``"array"`` (one
@@ -63,61 +67,37 @@ def scan_wafer_json(spark: SparkSession, path: str, framing: str = "lines") -> D
     """
     if framing not in ("lines", "array"):
         raise ValueError(f"framing must be 'lines' or 'array', not {framing!r}")
-    return (spark.read.schema(_with_dt(schemas.WAFER_LOGS))
-            .option("multiLine", "true" if framing == "array" else "false")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .json(path))
+    reader = (spark.read.format("json").schema(_with_dt(schemas.WAFER_LOGS))
+              .option("multiLine", "true" if framing == "array" else "false")
+              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    return read_dated(reader, path, dates)
 
 
 def scan_dated_feed(spark: SparkSession, root: str, date: str, layout: str = "lake",
                     feed: str = "sensor", framing: str = "lines") -> DataFrame:
-    """One run date of a feed, from either layout.
-
-    ``lake``: ``<root>/transactional/<feed>/dt=<date>/``; the date is a
-    partition filter, so only that folder is listed and read.
-    ``flat``: ``<root>/<prefix>_<yyyyMMdd>.<ext>`` files in one folder; a
-    file-name filter picks that date's file, and ``dt`` is the date given.
-    A date without files gives no rows.
-    """
-    prefix, ext, schema = FEEDS[feed]
-    if layout == "lake":
-        base = f"{root.rstrip('/')}/transactional/{feed}"
-        if ext == "csv":
-            df = scan_csv_feed(spark, base, schema)
-        else:
-            df = scan_wafer_json(spark, base, framing)
-        return df.where(F.col("dt") == F.lit(date).cast("date"))
-    if layout != "flat":
-        raise ValueError(f"layout must be 'lake' or 'flat', not {layout!r}")
-    key = date.replace("-", "")
-    reader = spark.read.option("pathGlobFilter", f"{prefix}_{key}.{ext}").schema(schema)
-    if ext == "csv":
-        df = reader.options(**_CSV_READ).csv(root)
-    else:
-        df = reader.option("multiLine", "true" if framing == "array" else "false").json(root)
-    return df.withColumn("dt", F.lit(date).cast("date"))
+    """One run date of a feed, from either layout.  A date without files gives no
+    rows."""
+    return scan_dated_feeds(spark, root, [date], layout, feed, framing)
 
 
 def scan_dated_feeds(spark: SparkSession, root: str, dates, layout: str = "lake",
                      feed: str = "sensor", framing: str = "lines") -> DataFrame:
     """Several run dates of a feed in one scan, from either layout.
 
-    ``lake``: one read of the feed folder with the dates as a partition
-    filter.  ``flat``: one read whose file-name filter names every date's
+    ``lake``: ``<root>/transactional/<feed>/dt=<date>/``; only the folders of
+    ``dates`` are opened.  ``flat``: one read whose file-name filter names every date's
     file (``prefix_{d1,d2,...}.ext``); each row's ``dt`` comes from the
     name of the file it was read from.
     """
-    dates = sorted(str(d) for d in dates)
+    prefix, ext, schema = FEEDS[feed]
     if layout == "lake":
         base = f"{root.rstrip('/')}/transactional/{feed}"
-        prefix, ext, schema = FEEDS[feed]
-        df = scan_csv_feed(spark, base, schema) if ext == "csv" else \
-            scan_wafer_json(spark, base, framing)
-        return df.where(F.col("dt").isin([F.lit(d).cast("date") for d in dates]))
+        if ext == "csv":
+            return scan_csv_feed(spark, base, schema, dates)
+        return scan_wafer_json(spark, base, framing, dates)
     if layout != "flat":
         raise ValueError(f"layout must be 'lake' or 'flat', not {layout!r}")
-    prefix, ext, schema = FEEDS[feed]
-    keys = ",".join(d.replace("-", "") for d in dates)
+    keys = ",".join(sorted(str(d).replace("-", "") for d in dates))
     reader = spark.read.option("pathGlobFilter", f"{prefix}_{{{keys}}}.{ext}").schema(schema)
     if ext == "csv":
         df = reader.options(**_CSV_READ).csv(root)

@@ -48,3 +48,7 @@ def dim_process_steps(spark, root):
 
 def landed_files(spark, root):
     return read_table(spark, root, "landed_files")
+
+
+def file_arrivals(spark, root):
+    return read_table(spark, root, "file_arrivals")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waferline.session import reliable_checkpoint
+from waferline.sources.facts import read_dated, stored_dates
 
 log = logging.getLogger(__name__)
 # File names that one log message lists.
@@ -106,18 +107,18 @@ def load_fact_by_name(spark: SparkSession, root: str, table: str, schema: T.Stru
     without a good file keeps its rows.  Returns the table.
     """
     ensure_partitioned_table(spark, table, schema, location)
-    # Merging footers reads every file's schema (in parallel), so files that
-    # gained or lost columns still line up by name and a corrupt file is
+    if not stored_dates(spark, root, dates=dates):
+        return spark.table(table)
+    # Merging footers reads the schema of every file loaded (in parallel), so files
+    # that gained or lost columns still line up by name and a corrupt file is
     # never the one the schema is taken from.
-    reader = spark.read.option("basePath", root).option("mergeSchema", "true")
+    reader = spark.read.format("parquet").option("mergeSchema", "true")
     if skip_bad_files:
         reader = reader.option("ignoreCorruptFiles", "true")
-    raw = reader.parquet(root)
-    if dates is not None:
-        raw = raw.where(F.col("dt").isin(list(dates)))
+    raw = read_dated(reader, root, dates)
     target = spark.table(table).schema
     if skip_bad_files:
-        aligned = _whole_files(spark, raw, root, target, table)
+        aligned = _whole_files(spark, raw, root, target, table, dates)
     else:
         aligned = align_by_name(raw, target)
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
@@ -126,7 +127,7 @@ def load_fact_by_name(spark: SparkSession, root: str, table: str, schema: T.Stru
 
 
 def _whole_files(spark: SparkSession, raw: DataFrame, root: str, target: T.StructType,
-                 table: str) -> DataFrame:
+                 table: str, dates=None) -> DataFrame:
     """Rows of the files that yield as many rows as their footers promise.
 
     Spark keeps what it read of a damaged file before the damage, so the rows
@@ -140,10 +141,11 @@ def _whole_files(spark: SparkSession, raw: DataFrame, root: str, target: T.Struc
     read = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("n_read"))
     counts = reliable_checkpoint(promised.join(read, "_file", "left"))
     short = counts.where(~F.col("promised").eqNullSafe(F.col("n_read"))).select("_file")
-    unreadable = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
-                  .select(name, F.col("length")).join(spark.read.option("ignoreCorruptFiles", "true")
-                  .schema("_none int").parquet(root).select(name).distinct(), "_file", "left_anti")
-                  .select("_file"))
+    listed = read_dated(spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet"), root, dates)
+    opened = read_dated(spark.read.format("parquet").option("ignoreCorruptFiles", "true")
+                        .schema("_none int"), root, dates)
+    unreadable = (listed.select(name, F.col("length"))
+                  .join(opened.select(name).distinct(), "_file", "left_anti").select("_file"))
     report_skipped(short.union(unreadable).toDF("file_path"), table)
     return rows.join(short, "_file", "left_anti").drop("_file")
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waferline.operators.common import null_safe_join
 from waferline.session import reliable_checkpoint
-from waferline.sources.facts import stored_dates
+from waferline.sources.facts import read_dated, stored_dates
 from waferline.sources.warehouse import session_conf
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,9 +82,9 @@ def upsert_rows(updates: DataFrame, path: str, keys: list[str], partition_col: s
     parts = batch_values(updates, partition_col)
     if not parts:
         return
-    if set(parts) & stored_dates(spark, path, partition_col):
-        existing = (spark.read.schema(updates.schema).parquet(path)
-                    .where(F.col(partition_col).isin(parts)))
+    if stored_dates(spark, path, partition_col, parts):
+        existing = (read_dated(spark.read.format("parquet").schema(updates.schema), path, parts,
+                               partition_col).select(*updates.columns))
         kept = null_safe_join(existing, updates.select(*keys), keys, "left_anti")
         merged = reliable_checkpoint(kept.unionByName(updates))
     else:

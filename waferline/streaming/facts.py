@@ -20,7 +20,7 @@ from waferline.operators.sensors import step_sensor_stats
 from waferline.operators.steps import wafer_steps
 from waferline.plans.daily_etl import run_daily_etl
 from waferline.sources import feeds
-from waferline.sources.facts import stored_dates, write_partitioned_fact
+from waferline.sources.facts import read_fact, stored_dates, write_partitioned_fact
 from waferline.streaming.common import batch_values, run_until_caught_up
 
 FEED_SCHEMAS = {
@@ -55,12 +55,7 @@ def stage_batch(batch: DataFrame, epoch: int, staging: str, feeds) -> list:
 
 def read_staged(spark: SparkSession, staging: str, feed: str, dates) -> DataFrame:
     """Every staged row of ``feed`` for ``dates`` (partition-pruned)."""
-    schema = FEED_SCHEMAS[feed]
-    if not stored_dates(spark, f"{staging}/{feed}"):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("basePath", f"{staging}/{feed}")
-            .parquet(f"{staging}/{feed}").where(F.col("dt").isin(dates))
-            .select(*schema.fieldNames()))
+    return read_fact(spark, f"{staging}/{feed}", FEED_SCHEMAS[feed], dates)
 
 
 def step_stats_stream(readings: DataFrame, wafer_logs: DataFrame, staging: str, sink: str,
@@ -98,21 +93,17 @@ def _replace_dates(df: DataFrame, path: str, dates) -> None:
 
 def lake_feed_reader(spark: SparkSession, lake_root: str, framing: str = "lines"):
     """A reader of feed rows for given dates straight from the dated lake
-    layout (``<lake_root>/transactional/<feed>/dt=<date>/``): the date list
-    becomes a partition filter, so only those folders are read."""
+    layout (``<lake_root>/transactional/<feed>/dt=<date>/``): only the folders of
+    those dates are opened."""
     folders = {"sensor_readings": "sensor", "wafer_logs": "wafer", "yield_results": "yield"}
 
     def read(feed: str, dates) -> DataFrame:
-        path = f"{lake_root.rstrip('/')}/transactional/{folders[feed]}"
-        if feed == "wafer_logs":
-            df = feeds.scan_wafer_json(spark, path, framing)
-        else:
-            df = feeds.scan_csv_feed(spark, path, feeds.FEEDS[folders[feed]][2])
-        return df.where(F.col("dt").isin(list(dates))).select(*FEED_SCHEMAS[feed].fieldNames())
+        return (feeds.scan_dated_feeds(spark, lake_root, dates, "lake", folders[feed], framing)
+                .select(*FEED_SCHEMAS[feed].fieldNames()))
 
-    def dates_present(feed: str) -> set:
+    def dates_present(feed: str, dates) -> set:
         return stored_dates(spark, f"{lake_root.rstrip('/')}/transactional/{folders[feed]}",
-                            non_empty=True)
+                            dates=dates)
 
     return read, dates_present
 
@@ -143,8 +134,8 @@ def incremental_etl_stream(readings: DataFrame, wafer_logs: DataFrame, yields: D
         def read(feed, dates):
             return read_staged(spark, staging, feed, dates)
 
-        def dates_present(feed):
-            return stored_dates(spark, f"{staging}/{feed}")
+        def dates_present(feed, dates):
+            return stored_dates(spark, f"{staging}/{feed}", dates=dates)
 
     def rebuild(batch: DataFrame, epoch: int) -> None:
         if lake_root is not None:
@@ -155,7 +146,7 @@ def incremental_etl_stream(readings: DataFrame, wafer_logs: DataFrame, yields: D
                 touched = stage_batch(batch, epoch, staging, names)
             finally:
                 batch.unpersist()
-        present = [dates_present(f) for f in names]
+        present = [dates_present(f, touched) for f in names]
         ready = sorted(set(touched).intersection(*present))
         if not ready:
             return
