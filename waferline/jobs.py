@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waferline import functions, session
-from waferline.operators import (approx, diagnosis, excursions, intervals, models, quality, reports,
-                                 sensors, steps, yields)
+from waferline import functions, schemas, session
+from waferline.operators import (approx, control_charts, diagnosis, excursions, intervals, models,
+                                 quality, reports, sensors, steps, yields)
 from waferline.plans import daily_etl as daily
-from waferline.plans import raw_files
-from waferline.sources import arrivals, feeds, landing
+from waferline.plans import backfill, raw_files
+from waferline.sources import arrivals, facts, feeds, landing
 from waferline.sources import tables as t
 
 
@@ -251,6 +251,11 @@ def sensor_outlier_flags(spark, root):
     return quality.sensor_outlier_flags(t.sensor_readings(spark, root))
 
 
+def step_spc_violations(spark, root):
+    """Where a tool's per-step sensor means break the control-chart rules."""
+    return control_charts.spc_violations(interval_join_readings(spark, root))
+
+
 def sensor_daily_drift(spark, root):
     """Daily sensor means per tool and their day-to-day change."""
     return quality.sensor_daily_drift(t.sensor_readings(spark, root))
@@ -344,6 +349,18 @@ def daily_etl(spark, root):
                                t.yield_results(spark, root), out)
 
 
+def backfill_late_feeds(spark, root):
+    """Both facts built and stored, late rows moved to their own run dates and those
+    dates rebuilt; returns the stored measurements beside the stored final yields."""
+    out = session.work_dir(spark, "backfill")
+    feeds_ = (t.sensor_readings(spark, root), t.wafer_logs(spark, root), t.yield_results(spark, root))
+    daily.run_daily_etl(*feeds_, out)
+    backfill.backfill_late_feeds(*feeds_, out)
+    return reports.join_yield_measurements(
+        facts.read_fact(spark, f"{out}/fact_wafer_yield", schemas.FACT_WAFER_YIELD),
+        facts.read_fact(spark, f"{out}/fact_process_measurements", schemas.FACT_PROCESS_MEASUREMENTS))
+
+
 # --- models and excursions ---------------------------------------------------
 
 def yield_regression(spark, root):

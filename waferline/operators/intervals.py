@@ -4,47 +4,78 @@ A reading belongs to a step when run date, wafer and tool are equal and
 ``start_time <= timestamp <= end_time``.  Spark plans that as an equi-join
 on the keys with the time range as a residual condition.  To keep one busy
 wafer/tool pair (a monitor wafer, a fast-sampling tool) from landing in a
-single task, the equality keys also carry the hour of the reading: each
-step is repeated once per hour it touches (a few minutes long, so once or
-twice), and a reading meets exactly the copies for its own hour.  Every
-(reading, step) pair is therefore produced exactly once, and adaptive
-execution can still split a skewed partition further.
+single task, the equality keys also carry a time bucket: each step is repeated
+once per bucket it touches, and a reading meets exactly the copies for its own
+bucket.  Every (reading, step) pair is therefore produced exactly once, and
+adaptive execution can still split a skewed partition further.
+
+Buckets are hours, which a step of some minutes touches once or twice.  A step
+that was left open for months or years takes wider buckets, so that it never
+touches more than a few dozen.  Readings carry one key for each width in use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions import hour_key
 from waferline.operators.steps import WAFER_STEPS_CTE
 from waferline.schemas import READING_COLUMNS
 
+# A step takes the narrowest buckets of which it spans no more than this many.
+MOST_BUCKETS = 32
+BUCKET_HOURS = [MOST_BUCKETS ** power for power in range(6)]
 
-def step_hours(steps: DataFrame, columns: list[str]) -> DataFrame:
-    """Steps with usable intervals, one row per hour bucket they touch.
 
-    Steps with a NULL key or time, or ending before they start, can never
-    contain a reading and are dropped here.  Output columns are prefixed
-    ``s_`` to keep them apart from the readings' in a join.
-    """
-    usable = steps.where(F.col("wafer_id").isNotNull() & F.col("equipment_id").isNotNull()
-                         & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-                         & (F.col("start_time") <= F.col("end_time")))
-    hours = F.sequence(hour_key("start_time"), hour_key("end_time"))
-    return usable.select(*[F.col(c).alias(f"s_{c}") for c in columns],
-                         F.explode(hours).alias("s_hour"))
+def usable_steps(steps: DataFrame) -> DataFrame:
+    """Steps that can contain a reading: no key or time is NULL, and none ends
+    before it starts."""
+    return steps.where(F.col("wafer_id").isNotNull() & F.col("equipment_id").isNotNull()
+                       & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+                       & (F.col("start_time") <= F.col("end_time")))
+
+
+def bucket_hours() -> Column:
+    """Width of a step's buckets."""
+    hours = hour_key("end_time") - hour_key("start_time")
+    return F.coalesce(*[F.when(hours < width * MOST_BUCKETS, F.lit(width)) for width in BUCKET_HOURS])
+
 
+def widths_in_use(steps: DataFrame) -> list[int]:
+    """Bucket widths that the steps take: one hour, unless some last for days.  Runs a
+    small job over the steps."""
+    widths = usable_steps(steps).agg(F.collect_set(bucket_hours())).first()[0]
+    return sorted(widths) or BUCKET_HOURS[:1]
 
-def reading_hours(readings: DataFrame) -> DataFrame:
-    """Readings with the hour bucket of their timestamp."""
-    return readings.withColumn("r_hour", hour_key("timestamp"))
+
+def step_buckets(steps: DataFrame, columns: list[str]) -> DataFrame:
+    """Usable steps, one row per time bucket they touch.  Output columns are
+    prefixed ``s_`` to keep them apart from the readings' in a join."""
+    touched = F.sequence(F.floor(hour_key("start_time") / F.col("s_width")),
+                         F.floor(hour_key("end_time") / F.col("s_width")))
+    return (usable_steps(steps).withColumn("s_width", bucket_hours())
+            .select(*[F.col(c).alias(f"s_{c}") for c in columns], "s_width",
+                    F.explode(touched).alias("s_bucket")))
+
+
+def reading_buckets(readings: DataFrame, widths: list[int]) -> DataFrame:
+    """Readings with the time bucket of their timestamp, one row per width."""
+    hour = hour_key("timestamp")
+    if len(widths) == 1:
+        return readings.withColumns({"r_width": F.lit(widths[0]),
+                                     "r_bucket": F.floor(hour / F.lit(widths[0]))})
+    return (readings.withColumn("r_width", F.explode(F.array(*map(F.lit, widths))))
+            .withColumn("r_bucket", F.floor(hour / F.col("r_width"))))
 
 
 def _contains(match_dt: bool = True):
     cond = ((F.col("wafer_id") == F.col("s_wafer_id"))
             & (F.col("equipment_id") == F.col("s_equipment_id"))
-            & (F.col("r_hour") == F.col("s_hour"))
+            & (F.col("r_width") == F.col("s_width"))
+            & (F.col("r_bucket") == F.col("s_bucket"))
             & (F.col("timestamp") >= F.col("s_start_time"))
             & (F.col("timestamp") <= F.col("s_end_time")))
     if match_dt:
@@ -52,6 +83,14 @@ def _contains(match_dt: bool = True):
     return cond
 
 
+def readings_outside_steps(readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Readings that no step of their run date, wafer and tool contains."""
+    s = step_buckets(steps, ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
+    return reduce(lambda left, width: reading_buckets(left, [width])
+                  .join(s, _contains(), "left_anti").drop("r_width", "r_bucket"),
+                  widths_in_use(steps), readings)
+
+
 def interval_join_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Each reading paired with every step whose run date, wafer, tool and
     closed time interval contain it.
@@ -59,9 +98,9 @@ def interval_join_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     Unmatched readings are dropped, a reading inside two steps gives two
     rows and repeated readings give repeated rows.  Ids compare exactly.
     """
-    s = step_hours(steps, ["dt", "wafer_id", "equipment_id", "step_id", "step_name",
-                           "start_time", "end_time"])
-    r = reading_hours(readings.select(*READING_COLUMNS))
+    s = step_buckets(steps, ["dt", "wafer_id", "equipment_id", "step_id", "step_name",
+                             "start_time", "end_time"])
+    r = reading_buckets(readings.select(*READING_COLUMNS), widths_in_use(steps))
     return (r.join(s, _contains())
             .select(*READING_COLUMNS, F.col("s_step_id").alias("step_id"),
                     F.col("s_step_name").alias("step_name"),
@@ -78,12 +117,9 @@ def shared_regions(steps: DataFrame) -> DataFrame:
     the regions cover every shared instant, and they come from one running
     window per (dt, wafer, tool) without pairing steps up.
     """
-    usable = steps.where(F.col("wafer_id").isNotNull() & F.col("equipment_id").isNotNull()
-                         & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-                         & (F.col("start_time") <= F.col("end_time")))
     w = (Window.partitionBy("dt", "wafer_id", "equipment_id").orderBy("start_time", "end_time")
          .rowsBetween(Window.unboundedPreceding, -1))
-    return (usable.withColumn("covered_to", F.max("end_time").over(w))
+    return (usable_steps(steps).withColumn("covered_to", F.max("end_time").over(w))
             .where(F.col("start_time") <= F.col("covered_to"))
             .select("dt", "wafer_id", "equipment_id", "start_time",
                     F.least("end_time", "covered_to").alias("end_time")))
@@ -99,10 +135,10 @@ def boundary_double_counts(readings: DataFrame, steps: DataFrame) -> DataFrame:
     matched to steps and counted, so the bulk of the readings is scanned
     once and never grouped.
     """
-    regions = step_hours(shared_regions(steps),
-                         ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
-    r = reading_hours(readings.select(*READING_COLUMNS))
-    candidates = r.join(regions, _contains(), "left_semi").drop("r_hour")
+    shared = shared_regions(steps)
+    regions = step_buckets(shared, ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
+    r = reading_buckets(readings.select(*READING_COLUMNS), widths_in_use(shared))
+    candidates = r.join(regions, _contains(), "left_semi").drop("r_width", "r_bucket")
     joined = interval_join_readings(candidates, steps)
     step = F.struct("step_id", "step_start", "step_end")
     return (joined.groupBy(*READING_COLUMNS)
@@ -120,9 +156,7 @@ def unmatched_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     counted per (dt, tool, wafer) before the cause lookups, so those joins
     see a few rows per run instead of every reading.
     """
-    s = step_hours(steps, ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
-    r = reading_hours(readings.select(*READING_COLUMNS))
-    unmatched = (r.join(s, _contains(), "left_anti")
+    unmatched = (readings_outside_steps(readings.select(*READING_COLUMNS), steps)
                  .groupBy("dt", "equipment_id", "wafer_id",
                           (F.col("timestamp").isNull() | F.col("equipment_id").isNull()
                            | F.col("wafer_id").isNull()).alias("null_field"))
@@ -143,28 +177,36 @@ def unmatched_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n_readings")))
 
 
-def late_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
-    """Readings filed under a later run date than the step that contains
-    them, so the dated join misses them.
-
-    Readings are matched to steps of any earlier date first; only those
-    (few) pairs are aggregated.  Every reading with the same (dt, wafer,
-    tool, timestamp) matches the same steps, so per such key the pairs
-    number readings times matched steps, and the readings (repeats
-    counted) are pairs divided by distinct matched steps.  ``log_dt`` is
-    the latest matched step date.
+STEP_KEY = ["dt", "wafer_id", "equipment_id", "start_time", "end_time", "step_id", "step_name",
+            "duration_sec"]
+
+
+def readings_of_earlier_steps(readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Readings taken during a step that is filed under an earlier run date.
+
+    One row per distinct (dt, wafer, tool, timestamp): the latest such date
+    (``log_dt``) and the readings, repeats counted.  Only the (few) pairs of a
+    reading and an earlier step are aggregated.  Readings of one key match the same
+    steps, so they number pairs divided by distinct steps.
     """
-    step_cols = ["dt", "wafer_id", "equipment_id", "start_time", "end_time", "step_id",
-                 "step_name", "duration_sec"]
-    s = step_hours(steps, step_cols)
-    r = reading_hours(readings.select("dt", "wafer_id", "equipment_id", "timestamp"))
+    s = step_buckets(steps, STEP_KEY)
+    r = reading_buckets(readings.select("dt", "wafer_id", "equipment_id", "timestamp"),
+                        widths_in_use(steps))
     pairs = r.join(s, _contains(match_dt=False) & (F.col("s_dt") < F.col("dt")))
-    step_id = F.struct(*[f"s_{c}" for c in step_cols])
-    per_key = (pairs.groupBy("dt", "wafer_id", "equipment_id", "timestamp")
-               .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct(step_id).alias("steps"),
-                    F.max("s_dt").alias("log_dt")))
-    return (per_key.groupBy("dt", "log_dt", "equipment_id")
-            .agg(F.sum(F.col("pairs") / F.col("steps")).cast("bigint").alias("n_readings"))
+    step = F.struct(*[f"s_{c}" for c in STEP_KEY])
+    return (pairs.groupBy("dt", "wafer_id", "equipment_id", "timestamp")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct(step).alias("steps"),
+                 F.max("s_dt").alias("log_dt"))
+            .withColumn("n_readings", (F.col("pairs") / F.col("steps")).cast("bigint"))
+            .drop("pairs", "steps"))
+
+
+def late_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Readings filed under a later run date than the step that contains
+    them, so the dated join misses them.  ``log_dt`` is the latest date of a
+    matching step."""
+    return (readings_of_earlier_steps(readings, steps).groupBy("dt", "log_dt", "equipment_id")
+            .agg(F.sum("n_readings").alias("n_readings"))
             .withColumn("days_late", F.datediff("dt", "log_dt").cast("int")))
 
 

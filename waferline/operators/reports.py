@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions import format_percent, is_failed
-from waferline.operators.common import bounded_broadcast, whole_table_window
+from waferline.operators.common import bounded_broadcast, null_safe_join, whole_table_window
 from waferline.operators.sensors import PROCESS_MEASUREMENTS_SQL
 from waferline.operators.steps import WAFER_STEPS_CTE
 from waferline.operators.yields import FINAL_YIELD_CTE
@@ -191,8 +191,8 @@ def tool_commonality(steps: DataFrame, fact_yield: DataFrame) -> DataFrame:
     alone = (per_run.where(F.col("n_tools") == 1)
              .groupBy("step_id", F.col("only_tool").alias("equipment_id"))
              .agg(F.count(F.lit(1)).alias("alone_runs"), F.sum("failed").alias("alone_failed")))
-    j = (per_tool.join(per_step, "step_id")
-         .join(alone, ["step_id", "equipment_id"], "left"))
+    j = null_safe_join(null_safe_join(per_tool, per_step, ["step_id"]), alone,
+                       ["step_id", "equipment_id"], "left")
     other_runs = F.col("step_runs") - F.coalesce("alone_runs", F.lit(0))
     other_failed = F.col("step_failed") - F.coalesce("alone_failed", F.lit(0))
     fail_rate = F.col("n_failed") / F.col("n_wafers")
@@ -350,7 +350,8 @@ tools AS (SELECT step_id, equipment_id, count(*) AS n_wafers, sum(failed) AS n_f
 other AS (
     SELECT t.step_id, t.equipment_id, count(DISTINCT (o.dt, o.wafer_id)) AS runs,
            count(DISTINCT (o.dt, o.wafer_id)) FILTER (WHERE o.failed = 1) AS failed
-    FROM tools t JOIN rt o ON o.step_id = t.step_id AND o.equipment_id <> t.equipment_id
+    FROM tools t JOIN rt o ON o.step_id IS NOT DISTINCT FROM t.step_id
+                          AND o.equipment_id <> t.equipment_id
     GROUP BY 1, 2
 ),
 tool_commonality AS (
@@ -358,7 +359,8 @@ tool_commonality AS (
            t.n_failed / t.n_wafers AS fail_rate,
            CASE WHEN o.runs > 0 THEN o.failed / o.runs END AS other_rate,
            t.n_failed / t.n_wafers - CASE WHEN o.runs > 0 THEN o.failed / o.runs END AS lift
-    FROM tools t LEFT JOIN other o ON o.step_id = t.step_id AND o.equipment_id = t.equipment_id
+    FROM tools t LEFT JOIN other o ON o.step_id IS NOT DISTINCT FROM t.step_id
+                                  AND o.equipment_id = t.equipment_id
 )"""
 
 TOOL_COMMONALITY_SQL = f"WITH {TOOL_COMMONALITY_CTE} SELECT * FROM tool_commonality"

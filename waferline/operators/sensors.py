@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waferline.operators.common import null_safe_join
 from waferline.operators.intervals import READINGS_IN_STEPS_CTE, interval_join_readings
 from waferline.operators.steps import wafer_steps
 from waferline.schemas import MAIN_SENSORS
@@ -92,7 +93,7 @@ def fact_process_measurements(readings: DataFrame, wafer_logs: DataFrame,
     joined = interval_join_readings(useful, steps)
     wide = wide_sensor_stats(joined, sensors, measures)
     stat_cols = [f"{s}_{m}" for s in sensors for m in measures]
-    return (steps.join(wide, STEP_KEYS, "left")
+    return (null_safe_join(steps, wide, STEP_KEYS, "left")
             .select("dt", "wafer_id", "step_id", "step_name", "equipment_id",
                     "duration_sec", *stat_cols))
 
@@ -146,6 +147,6 @@ wide AS (
 SELECT s.dt, s.wafer_id, s.step_id, s.step_name, s.equipment_id, s.duration_sec,
        {", ".join(f"w.{x}_{m}" for x in MAIN_SENSORS for m in ("avg", "max", "stddev"))}
 FROM wafer_steps s LEFT JOIN wide w
-  ON s.dt = w.dt AND s.wafer_id = w.wafer_id AND s.step_id = w.step_id
+  ON s.dt = w.dt AND s.wafer_id = w.wafer_id AND s.step_id IS NOT DISTINCT FROM w.step_id
  AND s.equipment_id = w.equipment_id
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions import micros_between, seconds_between
-from waferline.operators.common import bounded_broadcast
+from waferline.operators.common import bounded_broadcast, null_safe_join
 from waferline.schemas import STEP_COLUMNS, STEP_STRUCT
 
 STEP_FIELDS = [f.name for f in STEP_STRUCT.fields]
@@ -75,7 +75,7 @@ def rework_visits(steps: DataFrame) -> DataFrame:
         same_row = eq if same_row is None else same_row & eq
     touching = (a.join(b, (F.col("a.dt") == F.col("b.dt"))
                        & (F.col("a.wafer_id") == F.col("b.wafer_id"))
-                       & (F.col("a.step_id") == F.col("b.step_id"))
+                       & F.col("a.step_id").eqNullSafe(F.col("b.step_id"))
                        & (F.col("a.equipment_id") == F.col("b.equipment_id"))
                        & (F.col("a.end_time") == F.col("b.start_time"))
                        & ~same_row)
@@ -83,7 +83,7 @@ def rework_visits(steps: DataFrame) -> DataFrame:
                         F.col("a.step_id").alias("step_id"))
                 .distinct()
                 .withColumn("touching", F.lit(True)))
-    return (groups.join(touching, keys, "left")
+    return (null_safe_join(groups, touching, keys, "left")
             .select(*keys, "visits", "n_tools",
                     ((F.col("n_tools") == 1) & (F.col("n_null_tools") == 0)).alias("same_tool"),
                     F.coalesce("touching", F.lit(False)).alias("touching")))
@@ -224,7 +224,7 @@ g AS (
 t AS (
     SELECT DISTINCT a.dt, a.wafer_id, a.step_id
     FROM wafer_steps a JOIN wafer_steps b
-      ON a.dt = b.dt AND a.wafer_id = b.wafer_id AND a.step_id = b.step_id
+      ON a.dt = b.dt AND a.wafer_id = b.wafer_id AND a.step_id IS NOT DISTINCT FROM b.step_id
      AND a.equipment_id = b.equipment_id AND a.end_time = b.start_time
     WHERE NOT (a.step_name IS NOT DISTINCT FROM b.step_name
                AND a.start_time IS NOT DISTINCT FROM b.start_time
@@ -234,7 +234,8 @@ t AS (
 SELECT g.dt, g.wafer_id, g.step_id, visits, n_tools,
        (n_tools = 1 AND n_null = 0) AS same_tool,
        (t.dt IS NOT NULL) AS touching
-FROM g LEFT JOIN t ON g.dt = t.dt AND g.wafer_id = t.wafer_id AND g.step_id = t.step_id
+FROM g LEFT JOIN t ON g.dt = t.dt AND g.wafer_id = t.wafer_id
+                  AND g.step_id IS NOT DISTINCT FROM t.step_id
 """
 
 DUPLICATE_LOG_RECORDS_SQL = """

@@ -25,10 +25,10 @@ def file_name(path) -> F.Column:
     return F.substring_index(path, "/", -1)
 
 
-def qualifying_feed_files(landed: DataFrame, after_prefix: str = "") -> DataFrame:
+def qualifying_feed_files(landed: DataFrame) -> DataFrame:
     """Landed feed files that count as a delivery: under
-    ``transactional/<feed>/dt=<date>/``, named with the feed's prefix (and
-    ``after_prefix``) and not empty.  Markers, hidden files and zero-byte files do not count."""
+    ``transactional/<feed>/dt=<date>/``, named with the feed's prefix and not
+    empty.  Markers, hidden files and zero-byte files do not count."""
     parts = F.split(F.col("path"), "/")
     feeds = F.create_map(*[x for k, v in FEED_PREFIXES.items() for x in (F.lit(k), F.lit(v))])
     prefix = feeds[parts[1]]
@@ -39,7 +39,7 @@ def qualifying_feed_files(landed: DataFrame, after_prefix: str = "") -> DataFram
                    & F.col("prefix").isNotNull()
                    & F.col("path").startswith(F.concat(F.lit("transactional/"), F.col("feed"),
                                                        F.lit("/dt="), F.col("dt_text"), F.lit("/")))
-                   & file_name(F.col("path")).startswith(F.concat(F.col("prefix"), F.lit(after_prefix)))
+                   & file_name(F.col("path")).startswith(F.col("prefix"))
                    & (F.col("size_bytes") > 0))
             .withColumn("dt", parse_run_date("dt_text")))
 
@@ -47,7 +47,7 @@ def qualifying_feed_files(landed: DataFrame, after_prefix: str = "") -> DataFram
 def feed_arrivals(landed: DataFrame) -> DataFrame:
     """Per feed and run date: files, first and last arrival, and hours from
     the end of the run date to the last arrival (negative if earlier)."""
-    q = qualifying_feed_files(landed, "_").where(F.col("dt").isNotNull())
+    q = qualifying_feed_files(landed).where(F.col("dt").isNotNull())
     due = F.date_add("dt", 1).cast("timestamp_ntz")
     return (q.groupBy("feed", "dt")
             .agg(F.count_distinct("path").alias("n_files"), F.min("landed_at").alias("first_at"),
@@ -152,7 +152,7 @@ q AS (
       ON l.path LIKE 'transactional/' || f.feed || '/dt=%'
      AND regexp_matches(l.path, '^transactional/[^/]*/dt=\\d{4}-\\d{2}-\\d{2}/')
      AND split_part(l.path, '/', 2) = f.feed
-     AND starts_with(regexp_extract(l.path, '[^/]*$'), f.prefix || '_')
+     AND starts_with(regexp_extract(l.path, '[^/]*$'), f.prefix)
      AND l.size_bytes > 0
 )"""
 
@@ -165,7 +165,7 @@ FROM q WHERE dt IS NOT NULL GROUP BY feed, dt
 """
 
 FEED_COMPLETENESS_SQL = f"""
-WITH {QUALIFYING_FEED_FILES_CTE.replace(" || '_'", "")},
+WITH {QUALIFYING_FEED_FILES_CTE},
 dates AS (
     SELECT DISTINCT try_strptime(
                regexp_extract(path, '^transactional/.*?dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1),
