@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import (bpe, hosts, lengths, neighbours, packing, quality, rules, similar,
+from waferline.llm import (bpe, hosts, htmltext, lengths, neighbours, packing, quality, rules, similar,
                             spans, suffixes)
 from waferline.sources.tables import read_table
 
@@ -122,3 +122,9 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
     return suffixes.without_repeated_strings(docs).select(
         "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = htmltext.main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
