@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import (bpe, hosts, htmltext, lengths, neighbours, packing, quality, rules, similar,
-                            spans, suffixes)
+from waferline.llm import (bpe, divergence, hosts, htmltext, lengths, neighbours, packing, quality, rules,
+                           similar, spans, suffixes)
 from waferline.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -128,3 +128,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     texts = htmltext.main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How each source of a language differs from the others, and by which terms."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
