@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waferline.llm import (bpe, divergence, hosts, htmltext, lengths, neighbours, packing, quality, rules,
-                           similar, spans, suffixes)
+from waferline.llm import (bpe, codes, divergence, hosts, htmltext, lengths, neighbours, packing, quality,
+                           rules, similar, spans, suffixes)
 from waferline.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -133,3 +133,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How each source of a language differs from the others, and by which terms."""
     return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as a code of 16 codebook entries."""
+    return codes.compress(read_table(spark, root, "embeddings"))
