@@ -1,7 +1,7 @@
 """Token counts of a corpus at every context limit, from one histogram.
 
 The histogram has one row per distinct length, so everything after the first
-aggregation is small whatever the corpus holds.  Running sums from the long
+aggregation is small whatever the corpus holds.  Running sums from the short
 end answer, for a context limit equal to the row's length, how many texts
 would be cut and how many tokens would be left.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waferline.llm.similar import stored
+
 # Lengths per block of the running sums: each block is summed on its own and
 # only the blocks' totals are summed in one task.
 BLOCK = 4096
@@ -26,8 +28,10 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     two rows, ``truncated_total`` grows by ``n_longer`` per token.  Null lengths
     are left out; an empty input gives no rows.
     """
-    counts = (lengths.select(F.col(length).cast("long").alias("length"))
-              .where("length IS NOT NULL").groupBy("length").agg(F.count("*").alias("n_docs"))
+    # Stored, because it is read twice and lengths may be costly to find.
+    counts = (stored(lengths.select(F.col(length).cast("long").alias("length"))
+                     .where("length IS NOT NULL").groupBy("length").agg(F.count("*").alias("n_docs")),
+                     "lengths")
               .withColumns({"tokens": F.col("length") * F.col("n_docs"),
                             "block": F.floor(F.col("length") / BLOCK)}))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
