@@ -27,14 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waferline.llm.textarrays import Slice, slices
+from waferline.llm.textarrays import Slice, prefix_hash, slices, stretch_hash
 
 ID = np.dtype("<u4")
+NO_RANK = (1 << 31) - 1
+# Texts counted at once: the more, the fewer pieces are looked up again.
+COUNTED_BYTES = 3 << 20
 # Merged pieces kept by one worker, about 200 bytes each, in two halves: when the
 # newer is full it replaces the older, and pieces still in use move over again.
 CACHED_PIECES = 400_000
-# Pieces longer than this are merged with a heap, whose time is near linear.
-LONG_PIECE = 256
+# Pieces longer than this are merged alone, with a heap, whose time is near linear.
+LONG_PIECE = 48
 
 LETTER, NUMBER, OTHER, SPACE, WHITE = range(5)
 # Everything but the space that the split rule counts as white space.
@@ -164,36 +167,70 @@ class Vocabulary:
             self.tokens[rank] = token
         self.codes = {token: rank.to_bytes(ID.itemsize, "little")
                       for token, rank in self.ids.items()}
+        self.byte_ids = np.array([self.ids.get(bytes([b]), 0) for b in range(256)], np.int64)
+        # Every pair of tokens that form a token, sorted, and what they form.
+        pairs = sorted((self.ids[token[:i]] << 32 | self.ids[token[i:]], rank)
+                       for token, rank in self.ids.items() for i in range(1, len(token))
+                       if token[:i] in self.ids and token[i:] in self.ids)
+        self.pairs, self.pair_ids = np.array(pairs or [(-1, 0)], np.int64).T.copy()
         self.newer: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def merge(self, piece: bytes) -> bytes:
-        """Ids of one piece: join the neighbours of lowest rank until none fit."""
-        if piece in self.codes:
-            return self.codes[piece]
-        cuts = self._merge_long(piece) if len(piece) > LONG_PIECE else self._merge_short(piece)
-        return b"".join([self.codes[piece[a:b]] for a, b in zip(cuts, cuts[1:])])
-
-    def look_up(self, piece: bytes) -> bytes:
-        """Ids of a piece that ``newer`` lacks."""
+    def look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of every piece.  New ones are merged together and kept."""
         if len(self.newer) >= CACHED_PIECES // 2:
-            self.older = dict(self.newer)
-            self.newer.clear()
-        self.newer[piece] = ids = self.older.get(piece) or self.merge(piece)
-        return ids
-
-    def _merge_short(self, piece: bytes) -> list[int]:
-        rank, none = self.ids.get, len(self.tokens)
-        cuts = list(range(len(piece) + 1))
-        pairs = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) < none:
-            at = pairs.index(lowest)
-            del cuts[at + 1], pairs[at]
-            if at < len(pairs):
-                pairs[at] = rank(piece[cuts[at]:cuts[at + 2]], none)
-            if at:
-                pairs[at - 1] = rank(piece[cuts[at - 1]:cuts[at + 1]], none)
-        return cuts
+            self.older, self.newer = self.newer, {}
+        newer, new = self.newer, []
+        for piece in set(pieces).difference(newer):
+            found = self.older.get(piece) or self.codes.get(piece)
+            if found is None and len(piece) > LONG_PIECE:
+                cuts = self._merge_long(piece)
+                found = b"".join([self.codes[piece[a:b]] for a, b in zip(cuts, cuts[1:])])
+            if found is None:
+                new.append(piece)
+            else:
+                newer[piece] = found
+        if new:
+            newer.update(zip(new, self._merge_short(new)))
+        return [newer[piece] for piece in pieces]
+
+    def _merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge many pieces at once.  Each round joins one pair in every piece: that of
+        lowest rank, the first if there are several."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = self.byte_ids[data]
+        piece = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        out: list[bytes] = [b""] * len(pieces)
+        ranks = self._ranks(ids, piece, np.arange(len(ids)))
+        while len(ids):
+            first = np.flatnonzero(np.diff(piece, prepend=-1))
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), first)
+            at, rank = lowest & 0xFFFFFFFF, lowest >> 32
+            done = rank == NO_RANK
+            ends = np.append(first[1:], len(ids))
+            if done.any():
+                codes = ids.astype(ID).tobytes()
+                for which, a, b in zip(piece[first[done]].tolist(), (first[done] * ID.itemsize).tolist(),
+                                       (ends[done] * ID.itemsize).tolist()):
+                    out[which] = codes[a:b]
+            at = at[~done]
+            ids[at] = rank[~done]
+            keep = np.repeat(~done, ends - first)
+            keep[at + 1] = False
+            place = np.cumsum(keep) - 1
+            ids, piece, ranks, at = ids[keep], piece[keep], ranks[keep], place[at]
+            # Only the joined pair and the one before it have new neighbours.
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = self._ranks(ids, piece, changed)
+        return out
+
+    def _ranks(self, ids: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the token that each id at ``at`` forms with the next of its piece."""
+        next_ = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[next_]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        joins = (self.pairs[found] == pair) & (next_ > at) & (piece[at] == piece[next_])
+        return np.where(joins, self.pair_ids[found], NO_RANK)
 
     def _merge_long(self, piece: bytes) -> list[int]:
         size = len(piece)
@@ -226,16 +263,34 @@ class Vocabulary:
             cuts.append(after[cuts[-1]])
         return cuts
 
-    def encode(self, part: Slice) -> list[bytes]:
-        """Ids of every text of a slice."""
-        raw = part.data.tobytes()
+    @staticmethod
+    def cut(part: Slice, raw: bytes) -> np.ndarray:
+        """Where the pieces of a slice start, in bytes."""
         chars = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
         where = np.zeros(len(chars) + 1, np.int64)
         np.cumsum(1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000), out=where[1:])
-        starts = where[piece_starts(chars, np.searchsorted(where, part.offsets))]
+        return where[piece_starts(chars, np.searchsorted(where, part.offsets))]
+
+    def count(self, part: Slice) -> np.ndarray:
+        """Number of tokens of every text of a slice.  Pieces of equal hash are equal, so
+        that each distinct one is looked up once."""
+        raw = part.data.tobytes()
+        starts = self.cut(part, raw)
+        ends = np.append(starts[1:], len(raw))[:len(starts)]
+        hashes = stretch_hash(prefix_hash(part.data), starts, ends)
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        codes = self.look_up([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // ID.itemsize
+        total = np.zeros(len(starts) + 1, np.int64)
+        np.cumsum(sizes[which], out=total[1:])
+        return np.diff(total[np.searchsorted(starts, part.offsets)])
+
+    def encode(self, part: Slice) -> list[bytes]:
+        """Ids of every text of a slice."""
+        raw = part.data.tobytes()
+        starts = self.cut(part, raw)
         cuts = [*starts.tolist(), len(raw)]
-        known, look_up = self.newer.get, self.look_up
-        codes = [known(piece := raw[a:b]) or look_up(piece) for a, b in zip(cuts, cuts[1:])]
+        codes = self.look_up([raw[a:b] for a, b in zip(cuts, cuts[1:])])
         first = np.searchsorted(starts, part.offsets).tolist()
         return [b"".join(codes[a:b]) for a, b in zip(first, first[1:])]
 
@@ -273,6 +328,22 @@ def encode(texts: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "tex
     return rows.mapInArrow(run, f"key {kind}, ids binary").withColumnRenamed("key", key)
 
 
+def count_tokens(texts: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Number of tokens of every text: ``key`` and ``n_tokens``, as ``encode`` would
+    give them, without building the ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(ranks)
+        for batch in batches:
+            for part in slices(batch.column(1), COUNTED_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(part.first, part.last - part.first),
+                     pa.array(vocabulary.count(part))], ["key", "n_tokens"])
+
+    rows = texts.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(run, f"key {kind}, n_tokens long").withColumnRenamed("key", key)
+
+
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; null ids give null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

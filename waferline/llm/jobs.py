@@ -24,9 +24,7 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 
 def packed(docs: DataFrame) -> DataFrame:
     """``docs`` packed into sequences by their number of tokens."""
-    encoded = bpe.encode(docs, bpe.read_ranks(RANKS))
-    counts = similar.stored(encoded.select("doc_id", bpe.token_count().alias("n_tokens")),
-                            "tokens")
+    counts = similar.stored(bpe.count_tokens(docs, bpe.read_ranks(RANKS)), "tokens")
     return packing.pack(counts, F.col("n_tokens"), SEQUENCE_TOKENS)
 
 
@@ -46,8 +44,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of the corpus at every context limit."""
-    encoded = bpe.encode(read_table(spark, root, "documents"), bpe.read_ranks(RANKS))
-    return lengths.length_histogram(encoded.select(bpe.token_count().alias("n_tokens")))
+    return lengths.length_histogram(
+        bpe.count_tokens(read_table(spark, root, "documents"), bpe.read_ranks(RANKS)))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
