@@ -25,7 +25,6 @@ PRIOR_SHARE = 1e-4
 # A text is dropped when it is this much less likely under the trusted texts.
 LEAST_RATIO = -0.1
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
-POSITION_BITS = 24
 
 
 def once(column: Column) -> Column:
@@ -44,7 +43,7 @@ def buckets_of(hashes: Column, buckets: int) -> Column:
     """Bucket of every pair of neighbouring words; the last word stands alone."""
     return F.transform(hashes, lambda x, i: x.bitwiseXOR(
         F.coalesce(F.shiftleft(F.get(hashes, i + 1), 1), F.lit(0)))
-        .bitwiseAND(F.lit(buckets - 1)).cast("int"))
+        .bitwiseAND(F.lit(buckets - 1)).cast("short"))
 
 
 def word_hashes(texts: DataFrame, text: str) -> DataFrame:
@@ -61,19 +60,22 @@ def likelihood_weights(corpus: DataFrame, trusted: DataFrame, buckets: int = BUC
     grows with the texts, so that the weights don't depend on how many there are.
 
     ``trusted`` holds the keys of trusted texts.  They and the corpus are counted
-    whole, in the same pass.  Only the counts of ``buckets`` buckets reach the driver.
+    whole.  The corpus is counted where it lies; texts meet the keys as two bytes a
+    word, whatever their number.  Only the counts of ``buckets`` buckets reach the
+    driver.  ``buckets`` is a power of two, 32,768 at most.
     """
     keys = trusted.select(F.col(key).alias("key")).where("key IS NOT NULL").distinct()
-    marked = (word_hashes(corpus, text)
-              .select(F.col(f"row.`{key}`").alias("key"),
-                      once(buckets_of(F.col("hashes"), buckets)).alias("grams"))
-              .join(keys.withColumn("trusted", F.lit(1)), "key", "left"))
-    counts = (marked.select(F.explode("grams").alias("gram"), "trusted").groupBy("gram")
-              .agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
-    raw, target = [0] * buckets, [0] * buckets
-    for row in counts:
-        raw[row.gram] += row.raw
-        target[row.gram] += row.target
+    grams = (word_hashes(corpus, text)
+             .select(F.col(f"row.`{key}`").alias("key"),
+                     once(buckets_of(F.col("hashes"), buckets)).alias("grams")))
+
+    def counts(texts: DataFrame) -> list[int]:
+        found = [0] * buckets
+        for gram, n in texts.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect():
+            found[gram] = n
+        return found
+
+    raw, target = counts(grams), counts(grams.join(keys.hint("merge"), "key", "left_semi"))
     part = sum(target) / max(sum(raw), 1)
     prior = max(PRIOR_SHARE * sum(target), 1e-9)
     weights = (f"{math.log((t + prior) / (r * part + prior)):.5f}"
@@ -96,17 +98,10 @@ def quality_rules(texts: DataFrame, trusted: DataFrame, least_ratio: float = LEA
     weights = likelihood_weights(texts, trusted, buckets, key=key, text=text)
     body = F.coalesce(F.col(f"row.`{text}`"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(NOT_SPACE))
-    low = (1 << POSITION_BITS) - 1
-
-    # Equal runs lie side by side once hashes are sorted, with positions in the
-    # low bits; where the high bits agree, the whole hashes are compared.
-    def position(packed: Column) -> Column:
-        return packed.bitwiseAND(F.lit(low)).cast("int")
 
-    def same(packed: Column, other: Column) -> Column:
-        return F.coalesce((packed.bitwiseXOR(other) <= low) & (packed.bitwiseXOR(other) >= 0)
-                          & (F.get("runs", position(packed)) == F.get("runs", position(other))),
-                          F.lit(False))
+    # Equal runs lie side by side once they are sorted, each with its position.
+    def same(run: Column, at: Column) -> Column:
+        return F.coalesce(run["hash"] == F.get("sorted", at)["hash"], F.lit(False))
 
     judged = (word_hashes(texts, text)
               .withColumn("runs", F.transform(
@@ -116,23 +111,23 @@ def quality_rules(texts: DataFrame, trusted: DataFrame, least_ratio: float = LEA
                       .bitwiseXOR(F.shiftleft(F.get("hashes", i), 2)))))
               .withColumn("sorted", F.when(
                   F.size(F.array_distinct("runs")) < F.size("runs"),
-                  F.sort_array(F.transform("runs", lambda x, i: x.bitwiseAND(F.lit(~low))
-                                           .bitwiseOR(i.cast("long")))))
-                  .otherwise(F.array().cast("array<long>")))
+                  F.sort_array(F.transform("runs", lambda x, i: F.struct(
+                      x.alias("hash"), i.alias("at"))))))
               .withColumn("repeated", F.sort_array(F.transform(
-                  F.filter("sorted", lambda x, i: same(x, F.get("sorted", i + 1))
-                           | same(x, F.get("sorted", i - 1))), position)))
+                  F.filter("sorted", lambda x, i: same(x, i + 1) | same(x, i - 1)),
+                  lambda x: x["at"])))
               .withColumn("grams", buckets_of(F.col("hashes"), buckets))
               .withColumn("lines", lines))
     covered = F.transform("repeated", lambda at, i: F.least(
         F.lit(3), F.coalesce(F.get("repeated", i + 1) - at, F.lit(3))))
     total = F.aggregate("grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get(weights, gram))
+    repeats = F.aggregate(covered, F.lit(0), lambda sum_, n: sum_ + n)
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.char_length(F.array_join("words", "")),
         "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.aggregate(covered, F.lit(0), lambda sum_, n: sum_ + n)}
+        "n_repeat_words": F.coalesce(repeats, F.lit(0))}
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     added = [*measures, "base_failed", "likelihood_ratio", "kept"]
