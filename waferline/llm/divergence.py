@@ -27,8 +27,10 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 LEAST_DOCS = 3
 WHOLE = 1_000_000_000
 MOST_TERMS = 200
-# Terms counted by a worker before it hands them on, and terms of a block.
-COUNTED_TERMS, BLOCK_TERMS = 500_000, 100_000
+# Terms counted by a worker before it hands them on, and rows of a vocabulary block.
+COUNTED_TERMS, BLOCK_ROWS = 500_000, 1_000_000
+# Counts below this can be multiplied by WHOLE in 64 bits.
+NARROW = 9_000_000_000
 GROUP = ["lang", "source"]
 
 
@@ -68,7 +70,8 @@ def term_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 def share(count: Column, total: Column, terms: Column) -> Column:
     """A count's smoothed share of its total, in billionths, rounded down, plus one."""
     wide = lambda column: column.cast("decimal(25,0)")
-    return (F.call_function("div", wide(count + 1) * WHOLE, wide(total + terms)) + 1).cast("long")
+    return 1 + F.when(count < NARROW, F.call_function("div", (count + 1) * WHOLE, total + terms)).otherwise(
+        F.call_function("div", wide(count + 1) * WHOLE, wide(total + terms)))
 
 
 def price(p, q):
@@ -105,8 +108,12 @@ def compared_pairs(groups: DataFrame, terms: DataFrame) -> DataFrame:
     other source) and ``value``, the cost of all terms.
 
     ``groups`` has each group's ``total`` and its language's number of ``terms``;
-    ``terms`` has a row per group and term it holds: ``block``, ``id`` and ``share``.
+    ``terms`` has a row per group and ``term`` that it holds, with its ``share``.
     """
+    blocks = max(1, -(-terms.count() // BLOCK_ROWS))
+    place = Window.partitionBy("lang", "block").orderBy("term")
+    terms = (terms.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int"))
+             .select(*GROUP, "block", F.dense_rank().over(place).alias("id"), "share"))
     rest = groups.select(*GROUP, "terms", share(F.lit(0), F.col("total"), F.col("terms")).alias("rest"))
     other = rest.select("lang", F.col("source").alias("b"), F.col("rest").alias("rest_b"))
     pairs = (rest.withColumnsRenamed({"source": "a", "rest": "rest_a"}).join(other, "lang")
@@ -157,21 +164,17 @@ def source_divergence(texts: DataFrame, text: str = "text") -> DataFrame:
     without a kept term are compared too; an empty table gives no rows.  Columns other
     than ``lang``, ``source`` and the text are not read.
     """
-    counts = stored(term_counts(texts, text), "term-counts")
-    kept = (counts.where("term != ''").groupBy("lang", "term")
-            .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= LEAST_DOCS))
-    blocks = max(1, -(-kept.count() // BLOCK_TERMS))
-    place = Window.partitionBy("lang", "block").orderBy("term")
-    vocabulary = (kept.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int"))
-                  .select("lang", "term", "block", "lang_n", F.row_number().over(place).alias("id")))
-    held = stored(counts.join(vocabulary, ["lang", "term"]).drop("docs"), "kept-terms")
-
-    languages = (vocabulary.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")))
-    groups = stored(counts.where("term = ''").select(*GROUP)
-                    .join(held.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left")
+    term = Window.partitionBy("lang", "term")
+    counts = stored(term_counts(texts, text).withColumns(
+        {"docs": F.sum("docs").over(term), "lang_n": F.sum("n").over(term),
+         "once": F.when(F.row_number().over(term.orderBy("source")) == 1, 1)})
+        .where((F.col("docs") >= LEAST_DOCS) | (F.col("term") == "")).drop("docs"), "term-counts")
+    held = counts.where("term != ''")
+    languages = held.groupBy("lang").agg(F.count("once").alias("terms"), F.sum("n").alias("lang_total"))
+    groups = stored(counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
                     .join(languages, "lang", "left").na.fill(0), "groups")
-    shares = (held.join(groups, GROUP)
-              .withColumn("share", share(F.col("n"), F.col("total"), F.col("terms"))))
+    shares = held.join(groups, GROUP).withColumn(
+        "share", share(F.col("n"), F.col("total"), F.col("terms")))
     # Without kept terms there is nothing to differ in, and no share to compute.
     none = groups.where("terms = 0")
     others = none.select("lang", F.col("source").alias("item"))
