@@ -330,3 +330,43 @@ def test_slices_hold_whole_texts():
     parts = list(slices(column[1:], 4))
     assert b"".join(p.data.tobytes() for p in parts) == ("cdé" + "x" * 50).encode()
     assert [p.last for p in parts][-1] == 4
+
+
+def test_words_repeated_far_apart_in_a_very_long_text(spark):
+    """A text of more words than 24 bits of position could tell apart would take too
+    long here; the order of equal runs must not depend on how far apart they lie."""
+    filler = [f"w{i}" for i in range(70_000)]
+    text = " ".join(["a b c", *filler, "a b c", *filler[:3]])
+    [row] = rules.quality_rules(frame(spark, [text]), frame(spark, [text]).select("doc_id")).collect()
+    assert (row.n_words, row.n_repeat_words, row.base_failed) == (70_009, 12, False)
+
+
+def test_counting_tokens_equals_encoding(spark, texts):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    ranks = bpe.read_ranks("byte_bpe_multi_50k.tiktoken")
+    odd = frame(spark, texts + ["x" * 700, "'s're", "\n\n a"] * 2)
+    want = {r.doc_id: r.n for r in bpe.encode(odd, ranks).select("doc_id", bpe.token_count().alias("n")).collect()}
+    assert {r.doc_id: r.n_tokens for r in bpe.count_tokens(odd, ranks).collect()} == want
+    assert bpe.count_tokens(odd.where("false"), ranks).count() == 0
+
+
+def test_pipeline_stages_on_odd_tables(spark, tmp_path):
+    """Empty tables, repeated rows and extra columns pass through every stage."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    import corpus_pipeline
+    from tests.conftest import data_root
+    labels = spark.read.parquet(f"{data_root('odd')}/labels.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{data_root('odd')}/documents.parquet")
+    clashing = docs.union(docs.limit(20)).withColumn("kept", F.lit("x")).withColumn("score", F.lit(1))
+    for start in (clashing, clashing.where("false")):
+        rows = start
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = similar.stored(stage(spark, rows, str(tmp_path)), "test")
+            assert kept.columns == start.columns, name
+            assert kept.count() <= rows.count()
+            rows = kept
+        packed = corpus_pipeline.STAGES[-1][1](spark, rows, str(tmp_path))
+        assert (packed.count() > 0) == (rows.count() > 0)

@@ -232,8 +232,8 @@ def compress(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rou
     rows = vectors.where(is_complete(vector)).select(
         F.col(key).alias("id"), F.col(label).alias("tag"), F.col(vector).alias("vector"))
     first = rows.orderBy(F.asc_nulls_last("id"), "vector").limit(entries).collect()
-    start = np.array([row.vector for row in first]).reshape(len(first), -1)
-    books = whole_numbers(start, parts) if first else np.zeros((parts, 1, 1), np.int64)
+    books = (whole_numbers(np.array([row.vector for row in first]), parts) if first
+             else np.zeros((parts, 1, 1), np.int64))
     blocks = stored(plant_blocks(rows, parts), "vector-trees")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
