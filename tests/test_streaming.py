@@ -2,6 +2,7 @@
 arriving in several rounds, end equal to the batch results."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,14 @@ def _rounds(df, k=3):
     return [tagged.where(F.col("_r") == i).drop("_r") for i in range(k)]
 
 
+def _forget_last_commit(checkpoint):
+    """Make a stream run its last batch again."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def test_dedup_over_restarts(spark, tmp_dir):
     r = t.sensor_readings(spark, ROOT)
     src, sink, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt"
@@ -39,6 +48,9 @@ def test_dedup_over_restarts(spark, tmp_dir):
         sr.dedupe_reading_stream(stream, sink, ckpt)
     got = rows_of(spark.read.parquet(sink).select(*r.columns))
     assert_same_rows(got, rows_of(r.distinct()))
+    _forget_last_commit(ckpt)
+    sr.dedupe_reading_stream(stream, sink, ckpt)
+    assert_same_rows(rows_of(spark.read.parquet(sink).select(*r.columns)), got)
 
 
 def test_yield_kpi_over_restarts(spark, tmp_dir):
@@ -75,10 +87,33 @@ def test_step_stats_with_readings_before_logs(spark, tmp_dir):
             file_stream(spark, f"{base}/l", schemas.DATED["wafer_logs"], max_files_per_trigger=2),
             f"{base}/staging", f"{base}/sink", f"{base}/ckpt")
     want = sensors.step_sensor_stats(intervals.interval_join_readings(r, steps.wafer_steps(logs)))
-    got = spark.read.parquet(f"{base}/sink").select(*want.columns)
+    got = sf.read_step_stats(spark, f"{base}/sink").select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
 
 
+def test_step_stats_of_steps_and_readings_in_pieces(spark, tmp_dir):
+    # Both feeds in random pieces, some rows of each again; then the last batch is run
+    # again, as after a failure before its commit.
+    r, logs = t.sensor_readings(spark, ROOT), t.wafer_logs(spark, ROOT)
+    for rr, ll in zip(_rounds(r), _rounds(logs.union(logs.limit(40)))):
+        _land(rr, f"{tmp_dir}/r", 0)
+        _land(ll, f"{tmp_dir}/l", 0)
+
+    def run():
+        sf.step_stats_stream(file_stream(spark, f"{tmp_dir}/r", schemas.DATED["sensor_readings"], max_files_per_trigger=4),
+                             file_stream(spark, f"{tmp_dir}/l", schemas.DATED["wafer_logs"], max_files_per_trigger=4),
+                             f"{tmp_dir}/staging", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt")
+
+    run()
+    want = rows_of(sensors.step_sensor_stats(intervals.interval_join_readings(r, steps.wafer_steps(logs))))
+    columns = ["dt", "wafer_id", "step_id", "equipment_id", "sensor_name", "avg_value", "min_value",
+               "max_value", "stddev_value", "n_values"]
+    assert_same_rows(rows_of(sf.read_step_stats(spark, f"{tmp_dir}/sink").select(*columns)), want)
+    _forget_last_commit(f"{tmp_dir}/ckpt")
+    run()
+    assert_same_rows(rows_of(sf.read_step_stats(spark, f"{tmp_dir}/sink").select(*columns)), want)
+
+
 def test_incremental_etl_builds_dates_once_ready(spark, tmp_dir):
     r, logs, y = (t.sensor_readings(spark, ROOT), t.wafer_logs(spark, ROOT),
                   t.yield_results(spark, ROOT))

@@ -40,6 +40,35 @@ def step_sensor_stats(joined: DataFrame) -> DataFrame:
                  F.count(v).alias("n_values")))
 
 
+def partial_step_stats(joined: DataFrame) -> DataFrame:
+    """Statistics per step and sensor of some of its readings, in a form that
+    ``merged_step_stats`` can add up: ``squares`` is the sum of squared deviations
+    from ``mean``."""
+    v = F.col("sensor_value")
+    return (joined.where(F.col("sensor_name").isNotNull())
+            .groupBy(*STEP_KEYS, "sensor_name")
+            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
+                 (F.var_pop(v) * F.count(v)).alias("squares"),
+                 F.min(v).alias("low"), F.max(v).alias("high")))
+
+
+def merged_step_stats(partials: DataFrame) -> DataFrame:
+    """The rows of ``step_sensor_stats`` from any number of partial statistics a step."""
+    def total(of):
+        return F.aggregate("parts", F.lit(0.0), lambda sum_, part: sum_ + of(part))
+
+    part = F.when(F.col("n") > 0, F.struct("n", "mean", "squares"))
+    squares = total(lambda p: p["squares"] + p["n"] * F.pow(p["mean"] - F.col("avg_value"), F.lit(2)))
+    return (partials.groupBy(*STEP_KEYS, "sensor_name")
+            .agg(F.collect_list(part).alias("parts"), F.sum("n").alias("n_values"),
+                 F.min("low").alias("min_value"), F.max("high").alias("max_value"))
+            .withColumn("avg_value", F.when(F.col("n_values") > 0,
+                                            total(lambda p: p["n"] * p["mean"]) / F.col("n_values")))
+            .select(*STEP_KEYS, "sensor_name", "avg_value", "min_value", "max_value",
+                    F.when(F.col("n_values") > 1, F.sqrt(squares / (F.col("n_values") - 1)))
+                    .alias("stddev_value"), "n_values"))
+
+
 def pivot_sensor_stats(stats: DataFrame, sensors=MAIN_SENSORS,
                        measures=("avg", "min", "max", "stddev")) -> DataFrame:
     """One wide row per step from long statistics, for a given sensor list.

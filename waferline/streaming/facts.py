@@ -2,25 +2,29 @@
 
 Rows of different feeds for one run date arrive in any order: a reading
 may land before the log holding its step.  These jobs stage every
-micro-batch as it arrives, then rebuild the run dates the batch touched
-from everything staged for them, with the same batch operators the daily
-ETL uses.  A staged batch is written under its own batch id with
-overwrite, and a rebuilt date replaces its partition, so replaying a
-batch after a failure changes nothing.
+micro-batch as it arrives.  The facts of the run dates that it touched are
+then rebuilt from everything staged for them, with the same batch operators
+the daily ETL uses; step statistics are only added to.  What a batch stages or
+adds lies under its own batch id and is written with overwrite, and a rebuilt
+date replaces its partition, so replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waferline import schemas
+from waferline.operators.common import null_safe_join
 from waferline.operators.intervals import interval_join_readings
-from waferline.operators.sensors import step_sensor_stats
+from waferline.operators.sensors import merged_step_stats, partial_step_stats
 from waferline.operators.steps import wafer_steps
 from waferline.plans.daily_etl import run_daily_etl
+from waferline.schemas import STEP_COLUMNS
+from waferline.session import stored
 from waferline.sources import feeds
-from waferline.sources.facts import read_fact, stored_dates, write_partitioned_fact
+from waferline.sources.facts import read_fact, stored_dates
 from waferline.streaming.common import batch_values, run_until_caught_up
 
 FEED_SCHEMAS = {
@@ -28,6 +32,10 @@ FEED_SCHEMAS = {
     "wafer_logs": schemas.DATED["wafer_logs"],
     "yield_results": schemas.DATED["yield_results"],
 }
+PARTIAL_STEP_STATS = (T.StructType().add("dt", "date").add("wafer_id", "string").add("step_id", "integer")
+                      .add("equipment_id", "string").add("sensor_name", "string").add("n", "long")
+                      .add("mean", "double").add("squares", "double").add("low", "double")
+                      .add("high", "double"))
 
 
 def tagged_union(streams: dict) -> DataFrame:
@@ -58,17 +66,32 @@ def read_staged(spark: SparkSession, staging: str, feed: str, dates) -> DataFram
     return read_fact(spark, f"{staging}/{feed}", FEED_SCHEMAS[feed], dates)
 
 
+def staged_around(spark: SparkSession, staging: str, feed: str, dates,
+                  epoch: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``feed`` for ``dates`` staged before batch ``epoch``, and by it."""
+    schema = FEED_SCHEMAS[feed]
+    rows = read_fact(spark, f"{staging}/{feed}",
+                     T.StructType([*schema.fields, T.StructField("batch", T.LongType())]), dates)
+    return (rows.where(F.col("batch") < epoch).drop("batch"),
+            rows.where(F.col("batch") == epoch).drop("batch"))
+
+
 def step_stats_stream(readings: DataFrame, wafer_logs: DataFrame, staging: str, sink: str,
                       checkpoint: str) -> None:
-    """Keep per-step sensor statistics current as readings and logs
-    stream in, in any relative order.  Each batch rebuilds the statistics
-    of the dates it touched from all staged readings and logs of those
-    dates, and replaces those dates in the sink."""
+    """Keep per-step sensor statistics current as readings and logs stream in, in any
+    relative order; ``read_step_stats`` returns them.
+
+    A batch adds the pairs of reading and step that it completes: its readings in all
+    steps known by then, and earlier readings in the steps that it is the first to
+    name.  Earlier readings are read again only for those steps.  The pairs go to
+    ``sink`` as partial statistics under the batch's own id, so nothing stored before
+    is rewritten, and a batch that runs again replaces what it wrote.
+    """
     spark = readings.sparkSession
     feeds = ("sensor_readings", "wafer_logs")
     union = tagged_union({"sensor_readings": readings, "wafer_logs": wafer_logs})
 
-    def rebuild(batch: DataFrame, epoch: int) -> None:
+    def add(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
             dates = stage_batch(batch, epoch, staging, feeds)
@@ -76,19 +99,24 @@ def step_stats_stream(readings: DataFrame, wafer_logs: DataFrame, staging: str,
             batch.unpersist()
         if not dates:
             return
-        r = read_staged(spark, staging, "sensor_readings", dates)
-        steps = wafer_steps(read_staged(spark, staging, "wafer_logs", dates))
-        stats = step_sensor_stats(interval_join_readings(r, steps))
-        _replace_dates(stats, sink, dates)
-
-    run_until_caught_up(union.writeStream.foreachBatch(rebuild)
+        old_readings, new_readings = staged_around(spark, staging, feeds[0], dates, epoch)
+        old_logs, new_logs = staged_around(spark, staging, feeds[1], dates, epoch)
+        old_steps = wafer_steps(old_logs)
+        new_steps = stored(null_safe_join(wafer_steps(new_logs), old_steps, STEP_COLUMNS, "left_anti"),
+                           "new-steps")
+        pairs = interval_join_readings(new_readings, old_steps.unionByName(new_steps))
+        if not new_steps.isEmpty():
+            pairs = pairs.unionByName(interval_join_readings(old_readings, new_steps))
+        (partial_step_stats(pairs).withColumn("batch", F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch").parquet(sink))
+
+    run_until_caught_up(union.writeStream.foreachBatch(add)
                         .option("checkpointLocation", checkpoint))
 
 
-def _replace_dates(df: DataFrame, path: str, dates) -> None:
-    """Replace ``dates`` in the partitioned table at ``path`` with the rows
-    of ``df`` (a date without rows is emptied)."""
-    write_partitioned_fact(df, path, dates)
+def read_step_stats(spark: SparkSession, sink: str, dates=None) -> DataFrame:
+    """The statistics that ``step_stats_stream`` keeps, as ``step_sensor_stats`` has them."""
+    return merged_step_stats(read_fact(spark, sink, PARTIAL_STEP_STATS, dates))
 
 
 def lake_feed_reader(spark: SparkSession, lake_root: str, framing: str = "lines"):

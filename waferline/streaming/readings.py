@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from waferline.operators.common import null_safe_join
 from waferline.schemas import READING_COLUMNS
-from waferline.streaming.common import run_until_caught_up, upsert_rows, use_rocksdb_state
+from waferline.sources.facts import read_dated
+from waferline.streaming.common import (batch_values, run_until_caught_up, upsert_rows,
+                                        use_rocksdb_state)
 
+NO_DATE = dt.date(1970, 1, 1)
 
-def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str,
-                          state_partitions: int | None = None) -> None:
+
+def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str) -> None:
     """Pass each distinct reading (all six columns equal, NULLs equal) on
     once, whatever the order or batching of arrival.
 
-    Spark's streaming de-duplication keeps the keys seen so far in its
-    state store (RocksDB, spread over the shuffle partitions by key hash)
-    and the file sink commits each batch exactly once.  The readings carry
-    no event-time column a watermark could use, and repeats may arrive days
-    apart, so the keys are kept for the life of the stream.
+    The run date is part of what must be equal, so a batch is compared only with
+    what ``sink`` holds for its own run dates, and no state is kept beside the sink.
+    Rows lie under ``filed=<run date>/batch=<id>``: a batch that runs again replaces
+    its own rows.  Readings without a run date lie under ``NO_DATE``.
     """
-    use_rocksdb_state(readings.sparkSession)
-    distinct = readings.select(*READING_COLUMNS).dropDuplicates(READING_COLUMNS)
-    run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint).option("path", sink)
-                        .partitionBy("dt"), readings.sparkSession, state_partitions)
+    spark = readings.sparkSession
+
+    def pass_on(batch: DataFrame, epoch: int) -> None:
+        rows = (batch.select(*READING_COLUMNS).distinct()
+                .withColumn("filed", F.coalesce("dt", F.lit(NO_DATE))).persist())
+        try:
+            stored_rows = spark.read.format("parquet").schema(
+                T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())]))
+            before = read_dated(stored_rows, sink, batch_values(rows, "filed"), "filed")
+            unseen = null_safe_join(rows, before.where(F.col("batch") != epoch), READING_COLUMNS,
+                                    "left_anti")
+            (unseen.withColumn("batch", F.lit(epoch)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("filed", "batch").parquet(sink))
+        finally:
+            rows.unpersist()
+
+    run_until_caught_up(readings.writeStream.foreachBatch(pass_on)
+                        .option("checkpointLocation", checkpoint))
 
 
 def pressure_alarm_stream(readings: DataFrame, sink: str, checkpoint: str,
