@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waferline import functions, schemas, session
-from waferline.operators import (approx, control_charts, diagnosis, excursions, intervals, models,
-                                 quality, reports, sensors, steps, yields)
+from waferline.operators import (approx, containment, control_charts, diagnosis, excursions,
+                                 intervals, models, quality, reports, sensors, steps, traces, yields)
 from waferline.plans import daily_etl as daily
 from waferline.plans import backfill, raw_files
 from waferline.sources import arrivals, facts, feeds, landing
@@ -160,6 +160,12 @@ def yield_mart(spark, root):
                               t.dim_equipment(spark, root))
 
 
+def report_coverage(spark, root):
+    """Runs that the etch report shows or loses, by stage, with their yield."""
+    return reports.report_coverage(t.wafer_logs(spark, root), fact_wafer_yield(spark, root),
+                                   yield_mart(spark, root))
+
+
 def average_yield_kpi(spark, root):
     """Headline average yield over the etch report rows."""
     return reports.average_yield_kpi(yield_mart(spark, root))
@@ -256,6 +262,17 @@ def step_spc_violations(spark, root):
     return control_charts.spc_violations(interval_join_readings(spark, root))
 
 
+def excursion_containment(spark, root):
+    """Wafer runs to hold after a tool went out of control, measured or not."""
+    return containment.excursion_containment(interval_join_readings(spark, root), wafer_steps(spark, root),
+                                             t.wafer_logs(spark, root), fact_wafer_yield(spark, root))
+
+
+def trace_deviation(spark, root):
+    """How each step's sensor course differs from that of good wafers."""
+    return traces.trace_deviation(interval_join_readings(spark, root), fact_wafer_yield(spark, root))
+
+
 def sensor_daily_drift(spark, root):
     """Daily sensor means per tool and their day-to-day change."""
     return quality.sensor_daily_drift(t.sensor_readings(spark, root))

@@ -60,6 +60,31 @@ def yield_mart(fact_yield: DataFrame, fact_measurements: DataFrame,
                     "tool_type", "duration_sec", "Pressure_Torr_avg"))
 
 
+def report_coverage(wafer_logs: DataFrame, fact_yield: DataFrame, mart: DataFrame) -> DataFrame:
+    """Runs per run date by the stage at which the etch report loses them, with their
+    mean final yield: a report that leaves out the bad runs looks better than the fab.
+
+    Logs, yields and report rows of a run are put together by one aggregation.
+    """
+    run, yes = ["dt", "wafer_id"], F.lit(True)
+    etched = F.coalesce(F.exists("process_flow", lambda s: F.coalesce(s["step_name"] == "Etch", F.lit(False))),
+                        F.lit(False))
+    found = (wafer_logs.select(*run, yes.alias("log"), etched.alias("etch"))
+             .unionByName(fact_yield.select(*run, yes.alias("yield"), "final_yield_percentage"),
+                          allowMissingColumns=True)
+             .unionByName(mart.select(*run, yes.alias("tool"),
+                                      F.col("Pressure_Torr_avg").isNotNull().alias("pressure")),
+                          allowMissingColumns=True))
+    stages = {"log": "no_log", "yield": "no_yield", "etch": "no_etch", "tool": "unknown_tool",
+              "pressure": "no_pressure"}
+    status = F.coalesce(*[F.when(~F.coalesce(stage, F.lit(False)), F.lit(lost))
+                          for stage, lost in stages.items()], F.lit("complete"))
+    return (found.groupBy(*run).agg(*[F.max(stage).alias(stage) for stage in stages],
+                                    F.max("final_yield_percentage").alias("final_yield_percentage"))
+            .groupBy("dt", status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.avg("final_yield_percentage").alias("avg_yield")))
+
+
 def average_yield_kpi(mart: DataFrame) -> DataFrame:
     """The headline figure: mean yield over the rows given (NULL and NaN
     skipped), and the same as text with two decimals and ``%``."""
@@ -278,6 +303,25 @@ yield_mart AS (
 
 ETCH_MART_SQL = f"WITH {ETCH_MART_CTE} SELECT * FROM yield_mart"
 
+REPORT_COVERAGE_SQL = f"""
+WITH {ETCH_MART_CTE}, {WAFER_STEPS_CTE},
+runs AS (SELECT dt, wafer_id FROM wafer_logs UNION SELECT dt, wafer_id FROM yield_results),
+s AS (
+    SELECT r.dt, CASE
+        WHEN NOT EXISTS (SELECT 1 FROM wafer_logs l WHERE l.dt = r.dt AND l.wafer_id = r.wafer_id) THEN 'no_log'
+        WHEN y.dt IS NULL THEN 'no_yield'
+        WHEN NOT EXISTS (SELECT 1 FROM wafer_steps w WHERE w.dt = r.dt AND w.wafer_id = r.wafer_id
+                           AND w.step_name = 'Etch') THEN 'no_etch'
+        WHEN NOT EXISTS (SELECT 1 FROM yield_mart m WHERE m.dt = r.dt AND m.wafer_id = r.wafer_id)
+            THEN 'unknown_tool'
+        WHEN NOT EXISTS (SELECT 1 FROM yield_mart m WHERE m.dt = r.dt AND m.wafer_id = r.wafer_id
+                           AND m.Pressure_Torr_avg IS NOT NULL) THEN 'no_pressure'
+        ELSE 'complete' END AS status, y.final_yield_percentage
+    FROM runs r LEFT JOIN fact_wafer_yield y ON y.dt = r.dt AND y.wafer_id = r.wafer_id
+)
+SELECT dt, status, count(*) AS n_runs, avg(final_yield_percentage) AS avg_yield FROM s GROUP BY 1, 2
+"""
+
 AVERAGE_YIELD_KPI_SQL = f"""
 WITH {ETCH_MART_CTE},
 k AS (SELECT count(*) AS n_rows,

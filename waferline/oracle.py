@@ -5,8 +5,8 @@ under their own names.  The tests run it beside the Spark job of the same
 name and compare the rows.
 """
 
-from waferline.operators import (control_charts, diagnosis, intervals, quality, reports, sensors,
-                                 steps, yields)
+from waferline.operators import (containment, control_charts, diagnosis, intervals, quality, reports,
+                                 sensors, steps, traces, yields)
 from waferline.sources import arrivals, feeds, landing
 
 REFERENCE_SQL = {
@@ -53,6 +53,9 @@ REFERENCE_SQL = {
     "step_reading_coverage": quality.STEP_READING_COVERAGE_SQL,
     "sensor_daily_drift": quality.SENSOR_DAILY_DRIFT_SQL,
     "step_spc_violations": control_charts.SPC_VIOLATIONS_SQL,
+    "excursion_containment": containment.EXCURSION_CONTAINMENT_SQL,
+    "trace_deviation": traces.TRACE_DEVIATION_SQL,
+    "report_coverage": reports.REPORT_COVERAGE_SQL,
     "feed_arrival_lateness": landing.FEED_ARRIVALS_SQL,
     "feed_completeness": landing.FEED_COMPLETENESS_SQL,
     "land_raw_feeds": landing.LANDING_PLAN_SQL,
