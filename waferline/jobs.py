@@ -17,7 +17,7 @@ from waferline.operators import (approx, containment, control_charts, diagnosis,
                                  intervals, models, quality, reports, sensors, steps, traces, yields)
 from waferline.plans import daily_etl as daily
 from waferline.plans import backfill, raw_files
-from waferline.sources import arrivals, facts, feeds, landing
+from waferline.sources import arrivals, facts, feeds, landing, revisions
 from waferline.sources import tables as t
 
 
@@ -332,6 +332,19 @@ def land_file_contents(spark, root):
                                        session.work_dir(spark, "lake"))
 
 
+def equipment_history(spark, root):
+    """Every version of each tool's row with its time, stored as table ``equipment_history``."""
+    return revisions.store_equipment_history(t.file_arrivals(spark, root), "equipment_history",
+                                             session.work_dir(spark, "equipment-history"))
+
+
+def resent_file_review(spark, root):
+    """Refused feed files: what they would have added to the stored ones, or lost."""
+    return revisions.resent_file_review(t.file_arrivals(spark, root)).select(
+        "arrival_id", "target", "stored_arrival_id", "stored_readable", "sent_readable",
+        "n_gained", "n_lost")
+
+
 def raw_files_to_report(spark, root):
     """Arriving raw files landed, both facts built for every ready date, and the etch
     report rows taken from them."""
