@@ -3,7 +3,7 @@ failed wafers differ from those of good ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waferline.functions import is_failed, micros_between
@@ -23,20 +23,28 @@ def queue_time_yield(steps: DataFrame, fact_yield: DataFrame) -> DataFrame:
     A step's wait runs from the latest end of the run's other steps that is not
     after its start; steps without one are left out, and so are runs with a
     missing time.  Waits are grouped by five minutes, rounded down.
+
+    Starts and ends of a run are put in one order and read once, ends first where times
+    are equal, so that a monitor wafer's thousands of steps are never paired up.
     """
-    runs = (steps.groupBy("dt", "wafer_id")
-            .agg(F.collect_list(F.struct("step_id", "start_time", "end_time")).alias("visits"),
-                 F.count("*").alias("n"), F.count("start_time").alias("n_starts"),
-                 F.count("end_time").alias("n_ends"))
-            .where("n = n_starts AND n = n_ends"))
-    others = F.filter("visits", lambda v, i: (i != F.col("pos"))
-                      & (v["end_time"] <= F.col("visit.start_time")))
-    waits = (runs.select("dt", "wafer_id", "visits", F.posexplode("visits").alias("pos", "visit"))
-             .withColumn("ready", F.array_max(F.transform(others, lambda v: v["end_time"])))
-             .where("ready IS NOT NULL")
-             .select("dt", "wafer_id", "visit.step_id",
-                     (F.floor(micros_between("ready", "visit.start_time")
-                              / (WAIT_MINUTES * 60_000_000)) * WAIT_MINUTES)
+    run = ["dt", "wafer_id"]
+    broken = F.max(F.expr("start_time IS NULL OR end_time IS NULL")).over(Window.partitionBy(*run))
+    events = (steps.withColumn("broken", broken).where("NOT broken")
+              .select(*run, "step_id", "start_time", "end_time",
+                      F.explode(F.array(F.lit(False), F.lit(True))).alias("starts"))
+              .withColumn("at", F.when(F.col("starts"), F.col("start_time")).otherwise(F.col("end_time"))))
+    in_time = Window.partitionBy(*run).orderBy("at", "starts")
+    end = F.when(~F.col("starts"), F.struct(F.col("end_time").alias("at"), "before"))
+    # A step without length ends at its own start: it waited for the end before that.
+    ready = F.when(F.col("last.at") == F.col("end_time"), F.col("last.before")).otherwise(F.col("last.at"))
+    waits = (events
+             .withColumn("before", F.max(F.when(~F.col("starts"), F.col("end_time")))
+                         .over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("last", F.last(end, ignorenulls=True)
+                         .over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .where("starts").withColumn("ready", ready).where("ready IS NOT NULL")
+             .select(*run, "step_id", (F.floor(micros_between("ready", "start_time")
+                                               / (WAIT_MINUTES * 60_000_000)) * WAIT_MINUTES)
                      .alias("wait_from_min")))
     failed = F.coalesce(is_failed("failure_reason_code"), F.lit(False))
     return (waits.join(fact_yield, ["dt", "wafer_id"]).groupBy("step_id", "wait_from_min")
