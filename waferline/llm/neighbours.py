@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from waferline.llm.similar import stored
 
 TABLES = 24
-PROBES = 128
+PROBES = 320
 TURNS = 3
 # Axes of a rotation from which a query's cells are taken.
-AXES_TRIED = 24
+AXES_TRIED = 32
 # Vectors or queries in a group, and queries compared at a time.
 GROUP_ROWS = 10_000
 QUERIES_AT_ONCE = 1000
