@@ -114,11 +114,12 @@ def _dated_writer(df: DataFrame):
     return df.hint("rebalance", "dt").write.partitionBy("dt")
 
 
-def write_feed_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_feed_csv(df: DataFrame, path: str, mode: str = "errorifexists",
+                   compression: str = "none") -> None:
     """Headered CSV, one ``dt=`` folder per run date; NULL is an empty
     field, text keeps its spaces, doubles are written so they read back to
-    the same value."""
-    _dated_writer(df).mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    the same value.  The readers also take files with ``compression="gzip"``."""
+    _dated_writer(df).mode(mode).options(**CSV_WRITE_OPTIONS, compression=compression).csv(path)
 
 
 def write_wafer_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
