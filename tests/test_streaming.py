@@ -53,6 +53,14 @@ def test_dedup_over_restarts(spark, tmp_dir):
     assert_same_rows(rows_of(spark.read.parquet(sink).select(*r.columns)), got)
 
 
+def test_repeats_are_found_with_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "a int, b string")
+    before = spark.createDataFrame([(2, "b"), (4, None)], "a int, b string")
+    unseen = sr.unseen_rows(rows, before)
+    assert sorted(tuple(r) for r in unseen.collect()) == [(1, None), (3, "c")]
+    assert unseen._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_yield_kpi_over_restarts(spark, tmp_dir):
     y = t.yield_results(spark, ROOT)
     src, runs, kpi, ckpt = (f"{tmp_dir}/{x}" for x in ("src", "runs", "kpi", "ckpt"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waferline.operators.common import null_safe_join
 from waferline.schemas import READING_COLUMNS
 from waferline.sources.facts import read_dated
 from waferline.streaming.common import (batch_values, run_until_caught_up, upsert_rows,
@@ -17,6 +16,15 @@ from waferline.streaming.common import (batch_values, run_until_caught_up, upser
 NO_DATE = dt.date(1970, 1, 1)
 
 
+def unseen_rows(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """Each distinct row of ``rows`` that ``before`` lacks, once; NULLs are equal.  One
+    grouping, so one shuffle, finds the repeats in both."""
+    return (rows.withColumn("stored", F.lit(False))
+            .unionByName(before.withColumn("stored", F.lit(True)))
+            .groupBy(*rows.columns).agg(F.max("stored").alias("stored"))
+            .where(~F.col("stored")).drop("stored"))
+
+
 def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str) -> None:
     """Pass each distinct reading (all six columns equal, NULLs equal) on
     once, whatever the order or batching of arrival.
@@ -29,14 +37,13 @@ def dedupe_reading_stream(readings: DataFrame, sink: str, checkpoint: str) -> No
     spark = readings.sparkSession
 
     def pass_on(batch: DataFrame, epoch: int) -> None:
-        rows = (batch.select(*READING_COLUMNS).distinct()
+        rows = (batch.select(*READING_COLUMNS)
                 .withColumn("filed", F.coalesce("dt", F.lit(NO_DATE))).persist())
         try:
             stored_rows = spark.read.format("parquet").schema(
                 T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())]))
             before = read_dated(stored_rows, sink, batch_values(rows, "filed"), "filed")
-            unseen = null_safe_join(rows, before.where(F.col("batch") != epoch), READING_COLUMNS,
-                                    "left_anti")
+            unseen = unseen_rows(rows, before.where(F.col("batch") != epoch).drop("batch"))
             (unseen.withColumn("batch", F.lit(epoch)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("filed", "batch").parquet(sink))
         finally:
