@@ -8,8 +8,9 @@ import pytest
 from tests.conftest import assert_same_rows, data_root, duck, duck_rows, rows_of
 from waferline import jobs, schemas
 from waferline.operators.reports import YIELD_MEASUREMENTS_SQL
-from waferline.operators.steps import WAFER_STEPS_CTE
-from waferline.plans.backfill import backfill_late_feeds
+from waferline.operators.steps import WAFER_STEPS_CTE, wafer_steps
+from waferline.plans.backfill import backfill_late_feeds, possibly_late_readings
+from waferline.sources import tables
 from waferline.plans.daily_etl import run_daily_etl
 
 MOVED_READINGS_SQL = f"""
@@ -72,3 +73,17 @@ def test_only_dates_that_rows_left_or_joined_are_rewritten(spark, tmp_dir):
     before = modified(tmp_dir)
     backfill_late_feeds(moved_readings, logs, moved_yields, tmp_dir)
     assert modified(tmp_dir) == before
+
+
+def test_only_runs_with_late_readings_are_searched_for_them(spark):
+    root = data_root("sf0.01")
+    readings = tables.sensor_readings(spark, root)
+    searched = possibly_late_readings(readings, wafer_steps(tables.wafer_logs(spark, root)))
+    late = duck(root).execute(f"""
+        WITH {WAFER_STEPS_CTE}
+        SELECT DISTINCT r.dt, r.wafer_id, r.equipment_id FROM sensor_readings r JOIN wafer_steps s
+          ON s.wafer_id = r.wafer_id AND s.equipment_id = r.equipment_id AND s.dt < r.dt
+         AND r.timestamp BETWEEN s.start_time AND s.end_time""").fetchall()
+    runs = {tuple(r) for r in searched.select("dt", "wafer_id", "equipment_id").distinct().collect()}
+    assert late and set(late) <= runs
+    assert searched.count() < readings.count() / 20

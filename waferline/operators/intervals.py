@@ -62,20 +62,20 @@ def step_buckets(steps: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def reading_buckets(readings: DataFrame, widths: list[int]) -> DataFrame:
-    """Readings with the time bucket of their timestamp, one row per width."""
-    hour = hour_key("timestamp")
+    """Readings to be joined by ``_contains``: one row per width, which ``r_width``
+    names if there are several."""
     if len(widths) == 1:
-        return readings.withColumns({"r_width": F.lit(widths[0]),
-                                     "r_bucket": F.floor(hour / F.lit(widths[0]))})
-    return (readings.withColumn("r_width", F.explode(F.array(*map(F.lit, widths))))
-            .withColumn("r_bucket", F.floor(hour / F.col("r_width"))))
+        return readings
+    return readings.withColumn("r_width", F.explode(F.array(*map(F.lit, widths))))
 
 
-def _contains(match_dt: bool = True):
+def _contains(widths: list[int], match_dt: bool = True):
+    # The bucket is computed in the condition, so that readings are shuffled without it.
+    width = F.lit(widths[0]) if len(widths) == 1 else F.col("r_width")
     cond = ((F.col("wafer_id") == F.col("s_wafer_id"))
             & (F.col("equipment_id") == F.col("s_equipment_id"))
-            & (F.col("r_width") == F.col("s_width"))
-            & (F.col("r_bucket") == F.col("s_bucket"))
+            & (F.col("s_width") == width)
+            & (F.floor(hour_key("timestamp") / width) == F.col("s_bucket"))
             & (F.col("timestamp") >= F.col("s_start_time"))
             & (F.col("timestamp") <= F.col("s_end_time")))
     if match_dt:
@@ -86,8 +86,7 @@ def _contains(match_dt: bool = True):
 def readings_outside_steps(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Readings that no step of their run date, wafer and tool contains."""
     s = step_buckets(steps, ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
-    return reduce(lambda left, width: reading_buckets(left, [width])
-                  .join(s, _contains(), "left_anti").drop("r_width", "r_bucket"),
+    return reduce(lambda left, width: left.join(s, _contains([width]), "left_anti"),
                   widths_in_use(steps), readings)
 
 
@@ -100,8 +99,8 @@ def interval_join_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """
     s = step_buckets(steps, ["dt", "wafer_id", "equipment_id", "step_id", "step_name",
                              "start_time", "end_time"])
-    r = reading_buckets(readings.select(*READING_COLUMNS), widths_in_use(steps))
-    return (r.join(s, _contains())
+    widths = widths_in_use(steps)
+    return (reading_buckets(readings.select(*READING_COLUMNS), widths).join(s, _contains(widths))
             .select(*READING_COLUMNS, F.col("s_step_id").alias("step_id"),
                     F.col("s_step_name").alias("step_name"),
                     F.col("s_start_time").alias("step_start"),
@@ -137,8 +136,9 @@ def boundary_double_counts(readings: DataFrame, steps: DataFrame) -> DataFrame:
     """
     shared = shared_regions(steps)
     regions = step_buckets(shared, ["dt", "wafer_id", "equipment_id", "start_time", "end_time"])
-    r = reading_buckets(readings.select(*READING_COLUMNS), widths_in_use(shared))
-    candidates = r.join(regions, _contains(), "left_semi").drop("r_width", "r_bucket")
+    widths = widths_in_use(shared)
+    candidates = (reading_buckets(readings.select(*READING_COLUMNS), widths)
+                  .join(regions, _contains(widths), "left_semi").drop("r_width"))
     joined = interval_join_readings(candidates, steps)
     step = F.struct("step_id", "step_start", "step_end")
     return (joined.groupBy(*READING_COLUMNS)
@@ -190,9 +190,9 @@ def readings_of_earlier_steps(readings: DataFrame, steps: DataFrame) -> DataFram
     steps, so they number pairs divided by distinct steps.
     """
     s = step_buckets(steps, STEP_KEY)
-    r = reading_buckets(readings.select("dt", "wafer_id", "equipment_id", "timestamp"),
-                        widths_in_use(steps))
-    pairs = r.join(s, _contains(match_dt=False) & (F.col("s_dt") < F.col("dt")))
+    widths = widths_in_use(steps)
+    r = reading_buckets(readings.select("dt", "wafer_id", "equipment_id", "timestamp"), widths)
+    pairs = r.join(s, _contains(widths, match_dt=False) & (F.col("s_dt") < F.col("dt")))
     step = F.struct(*[f"s_{c}" for c in STEP_KEY])
     return (pairs.groupBy("dt", "wafer_id", "equipment_id", "timestamp")
             .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct(step).alias("steps"),
