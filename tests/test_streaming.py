@@ -61,6 +61,17 @@ def test_repeats_are_found_with_one_shuffle(spark):
     assert unseen._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
+def test_staged_files_are_sorted_by_wafer_and_tool(spark, tmp_dir):
+    day, hour = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 5)
+    rows = [(hour + dt.timedelta(minutes=i), f"T{i % 3}", f"W{i * 7 % 5}", "Pressure_Torr", float(i), day)
+            for i in range(60)]
+    batch = spark.createDataFrame(rows, schemas.DATED["sensor_readings"]).coalesce(1)
+    sf.stage_batch(batch.withColumn("_feed", F.lit("sensor_readings")), 0, tmp_dir, ["sensor_readings"])
+    stored = spark.read.parquet(f"{tmp_dir}/sensor_readings")
+    got = [(r.wafer_id, r.equipment_id, r.timestamp) for r in stored.coalesce(1).collect()]
+    assert len(stored.inputFiles()) == 1 and got == sorted(got) and len(got) == 60
+
+
 def test_yield_kpi_over_restarts(spark, tmp_dir):
     y = t.yield_results(spark, ROOT)
     src, runs, kpi, ckpt = (f"{tmp_dir}/{x}" for x in ("src", "runs", "kpi", "ckpt"))

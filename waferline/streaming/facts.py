@@ -51,11 +51,16 @@ def tagged_union(streams: dict) -> DataFrame:
 def stage_batch(batch: DataFrame, epoch: int, staging: str, feeds) -> list:
     """Write a micro-batch's rows per feed under
     ``<staging>/<feed>/dt=<date>/batch=<epoch>/`` (replacing that batch's
-    folder if it ran before) and return the run dates it touched."""
+    folder if it ran before) and return the run dates it touched.
+
+    Files are sorted by wafer, tool and time: like rows side by side take less room,
+    here and in the shuffles of every later read."""
     batch = batch.withColumn("batch", F.lit(epoch))
     for name in feeds:
         cols = FEED_SCHEMAS[name].fieldNames()
-        (batch.where(F.col("_feed") == name).select(*cols, "batch").write.mode("overwrite")
+        order = [c for c in ("dt", "batch", "wafer_id", "equipment_id", "timestamp") if c in [*cols, "batch"]]
+        (batch.where(F.col("_feed") == name).select(*cols, "batch").sortWithinPartitions(*order)
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch")
          .parquet(f"{staging}/{name}"))
     return batch_values(batch, "dt")
