@@ -187,3 +187,33 @@ def test_incremental_etl_reads_a_dated_lake_in_place(spark, tmp_dir):
     want = sensors.fact_process_measurements(r, logs).join(ready, "dt", "left_semi")
     got = spark.read.parquet(f"{out}/fact_process_measurements").select(*want.columns)
     assert_same_rows(rows_of(got), rows_of(want))
+
+
+def test_earlier_readings_meet_only_steps_of_their_run(spark, tmp_dir, monkeypatch):
+    # Every reading lands first with half of the logs, then the other half.
+    day, start = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 5)
+    runs = [f"W{i}" for i in range(60)]
+    readings = spark.createDataFrame(
+        [(start + dt.timedelta(minutes=m), "T1", w, "Pressure_Torr", float(m), day) for w in runs for m in range(3)],
+        schemas.DATED["sensor_readings"])
+    end = start + dt.timedelta(minutes=9)
+    logs = spark.createDataFrame(
+        [(w, "B1", start, end, [(1, "Etch", "T1", start, end, 540)], day) for w in runs],
+        schemas.DATED["wafer_logs"])
+    joined = []
+
+    def join(some_readings, some_steps):
+        joined.append(some_readings.count())
+        return intervals.interval_join_readings(some_readings, some_steps)
+
+    monkeypatch.setattr(sf, "interval_join_readings", join)
+    even = F.substring("wafer_id", 2, 9).cast("int") % 2 == 0
+    for rr, ll in [(readings, logs.where(even)), (readings.where("false"), logs.where(~even))]:
+        _land(rr, f"{tmp_dir}/r", 0)
+        _land(ll, f"{tmp_dir}/l", 0)
+        sf.step_stats_stream(file_stream(spark, f"{tmp_dir}/r", schemas.DATED["sensor_readings"]),
+                             file_stream(spark, f"{tmp_dir}/l", schemas.DATED["wafer_logs"]),
+                             f"{tmp_dir}/staging", f"{tmp_dir}/sink", f"{tmp_dir}/ckpt")
+    assert sum(joined) == readings.count()
+    want = sensors.step_sensor_stats(intervals.interval_join_readings(readings, steps.wafer_steps(logs)))
+    assert_same_rows(rows_of(sf.read_step_stats(spark, f"{tmp_dir}/sink").select(*want.columns)), rows_of(want))

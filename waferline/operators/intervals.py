@@ -28,6 +28,8 @@ from waferline.schemas import READING_COLUMNS
 # A step takes the narrowest buckets of which it spans no more than this many.
 MOST_BUCKETS = 32
 BUCKET_HOURS = [MOST_BUCKETS ** power for power in range(6)]
+# Numbers that wafer runs are hashed to.  They are kept as bits, 64 in a row.
+RUN_NUMBERS = 2 ** 24
 
 
 def usable_steps(steps: DataFrame) -> DataFrame:
@@ -107,6 +109,21 @@ def interval_join_readings(readings: DataFrame, steps: DataFrame) -> DataFrame:
                     F.col("s_end_time").alias("step_end")))
 
 
+def readings_of_logged_runs(readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Readings less most of those whose run (date and wafer) has none of ``steps``.
+
+    For use before a join with few of a date's steps: what is dropped here need not be
+    shuffled.  Runs are compared by a hash, so some readings of other runs stay, but
+    none is lost that a step contains.  However many runs there are, what is broadcast
+    has no more than ``RUN_NUMBERS / 64`` rows.
+    """
+    number = F.pmod(F.xxhash64("dt", "wafer_id"), F.lit(RUN_NUMBERS))
+    row, bit = F.floor(number / 64), (number % 64).cast("int")
+    runs = (steps.select(row.alias("row"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("run"))
+            .groupBy("row").agg(F.bit_or("run").alias("runs")))
+    return readings.join(F.broadcast(runs), (row == F.col("row")) & (F.getbit("runs", bit) == 1), "left_semi")
+
+
 def shared_regions(steps: DataFrame) -> DataFrame:
     """Time regions of each (dt, wafer, tool) covered by two or more steps.
 

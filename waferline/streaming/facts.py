@@ -17,12 +17,11 @@ from pyspark.sql import types as T
 
 from waferline import schemas
 from waferline.operators.common import null_safe_join
-from waferline.operators.intervals import interval_join_readings
+from waferline.operators.intervals import interval_join_readings, readings_of_logged_runs
 from waferline.operators.sensors import merged_step_stats, partial_step_stats
 from waferline.operators.steps import wafer_steps
 from waferline.plans.daily_etl import run_daily_etl
 from waferline.schemas import STEP_COLUMNS
-from waferline.session import stored
 from waferline.sources import feeds
 from waferline.sources.facts import read_fact, stored_dates
 from waferline.streaming.common import batch_values, run_until_caught_up
@@ -32,6 +31,9 @@ FEED_SCHEMAS = {
     "wafer_logs": schemas.DATED["wafer_logs"],
     "yield_results": schemas.DATED["yield_results"],
 }
+STAGED_SCHEMAS = {**FEED_SCHEMAS,
+                  "steps": T.StructType([T.StructField("dt", T.DateType()), T.StructField("wafer_id", T.StringType()),
+                                         *schemas.STEP_STRUCT.fields])}
 PARTIAL_STEP_STATS = (T.StructType().add("dt", "date").add("wafer_id", "string").add("step_id", "integer")
                       .add("equipment_id", "string").add("sensor_name", "string").add("n", "long")
                       .add("mean", "double").add("squares", "double").add("low", "double")
@@ -51,21 +53,25 @@ def tagged_union(streams: dict) -> DataFrame:
 def stage_batch(batch: DataFrame, epoch: int, staging: str, feeds) -> list:
     """Write a micro-batch's rows per feed under
     ``<staging>/<feed>/dt=<date>/batch=<epoch>/`` (replacing that batch's
-    folder if it ran before) and return the run dates it touched.
-
-    Files are sorted by wafer, tool and time: like rows side by side take less room,
-    here and in the shuffles of every later read."""
-    batch = batch.withColumn("batch", F.lit(epoch))
+    folder if it ran before) and return the run dates it touched."""
     for name in feeds:
-        cols = FEED_SCHEMAS[name].fieldNames()
-        order = [c for c in ("dt", "batch", "wafer_id", "equipment_id", "timestamp") if c in [*cols, "batch"]]
-        (batch.where(F.col("_feed") == name).select(*cols, "batch").sortWithinPartitions(*order)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch")
-         .parquet(f"{staging}/{name}"))
+        write_batch(batch.where(F.col("_feed") == name).select(*FEED_SCHEMAS[name].fieldNames()),
+                    epoch, f"{staging}/{name}")
     return batch_values(batch, "dt")
 
 
+def write_batch(rows: DataFrame, epoch: int, path: str) -> None:
+    """Write what a micro-batch adds to the table at ``path``, replacing what it wrote if
+    it ran before.
+
+    Files are sorted by wafer, step, tool and time: like rows side by side take less
+    room, here and in the shuffles of every later read."""
+    order = [c for c in ("wafer_id", "step_id", "equipment_id", "timestamp") if c in rows.columns]
+    (rows.withColumn("batch", F.lit(epoch)).sortWithinPartitions("dt", "batch", *order)
+     .write.mode("overwrite").option("compression", "zstd")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch").parquet(path))
+
+
 def read_staged(spark: SparkSession, staging: str, feed: str, dates) -> DataFrame:
     """Every staged row of ``feed`` for ``dates`` (partition-pruned)."""
     return read_fact(spark, f"{staging}/{feed}", FEED_SCHEMAS[feed], dates)
@@ -74,7 +80,7 @@ def read_staged(spark: SparkSession, staging: str, feed: str, dates) -> DataFram
 def staged_around(spark: SparkSession, staging: str, feed: str, dates,
                   epoch: int) -> tuple[DataFrame, DataFrame]:
     """The rows of ``feed`` for ``dates`` staged before batch ``epoch``, and by it."""
-    schema = FEED_SCHEMAS[feed]
+    schema = STAGED_SCHEMAS[feed]
     rows = read_fact(spark, f"{staging}/{feed}",
                      T.StructType([*schema.fields, T.StructField("batch", T.LongType())]), dates)
     return (rows.where(F.col("batch") < epoch).drop("batch"),
@@ -88,7 +94,8 @@ def step_stats_stream(readings: DataFrame, wafer_logs: DataFrame, staging: str,
 
     A batch adds the pairs of reading and step that it completes: its readings in all
     steps known by then, and earlier readings in the steps that it is the first to
-    name.  Earlier readings are read again only for those steps.  The pairs go to
+    name.  Of both, only readings of runs that have such steps are shuffled: as a rule
+    each reading once, however many batches its date comes in.  The pairs go to
     ``sink`` as partial statistics under the batch's own id, so nothing stored before
     is rewritten, and a batch that runs again replaces what it wrote.
     """
@@ -96,6 +103,9 @@ def step_stats_stream(readings: DataFrame, wafer_logs: DataFrame, staging: str,
     feeds = ("sensor_readings", "wafer_logs")
     union = tagged_union({"sensor_readings": readings, "wafer_logs": wafer_logs})
 
+    def pairs_with(some_readings: DataFrame, steps: DataFrame) -> DataFrame:
+        return interval_join_readings(readings_of_logged_runs(some_readings, steps), steps)
+
     def add(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
@@ -105,15 +115,15 @@ def step_stats_stream(readings: DataFrame, wafer_logs: DataFrame, staging: str,
         if not dates:
             return
         old_readings, new_readings = staged_around(spark, staging, feeds[0], dates, epoch)
-        old_logs, new_logs = staged_around(spark, staging, feeds[1], dates, epoch)
-        old_steps = wafer_steps(old_logs)
-        new_steps = stored(null_safe_join(wafer_steps(new_logs), old_steps, STEP_COLUMNS, "left_anti"),
-                           "new-steps")
-        pairs = interval_join_readings(new_readings, old_steps.unionByName(new_steps))
+        _, new_logs = staged_around(spark, staging, feeds[1], dates, epoch)
+        old_steps, _ = staged_around(spark, staging, "steps", dates, epoch)
+        write_batch(null_safe_join(wafer_steps(new_logs), old_steps, STEP_COLUMNS, "left_anti"),
+                    epoch, f"{staging}/steps")
+        _, new_steps = staged_around(spark, staging, "steps", dates, epoch)
+        pairs = pairs_with(new_readings, old_steps.unionByName(new_steps))
         if not new_steps.isEmpty():
-            pairs = pairs.unionByName(interval_join_readings(old_readings, new_steps))
-        (partial_step_stats(pairs).withColumn("batch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch").parquet(sink))
+            pairs = pairs.unionByName(pairs_with(old_readings, new_steps))
+        write_batch(partial_step_stats(pairs), epoch, sink)
 
     run_until_caught_up(union.writeStream.foreachBatch(add)
                         .option("checkpointLocation", checkpoint))
