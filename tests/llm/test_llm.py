@@ -128,6 +128,22 @@ def test_repeated_passages_match_brute_force(spark, texts, frequent, monkeypatch
     assert rows[0].known == "x"
 
 
+def test_a_text_looks_up_each_of_its_windows_once(spark, monkeypatch):
+    """A phrase said over and over adds no rows to the search for its first place."""
+    looked_up, first_place = {}, spans.with_first_place
+
+    def counted(found, key):
+        looked_up[key] = found.count()
+        return first_place(found, key)
+
+    monkeypatch.setattr(spans, "with_first_place", counted)
+    rows = spans.without_repeats(frame(spark, ["left right " * 300, "left right " * 200])).collect()
+    assert {r.doc_id: (r.parsed.n_words, r.parsed.n_removed) for r in rows} == \
+        {0: (600, 598), 1: (400, 400)}
+    # Two different windows, one from each word, in either text.
+    assert looked_up["window"] <= 4
+
+
 def test_repeated_strings_match_brute_force(spark, texts):
     raw = [(t or "").encode() for t in texts]
     count = Counter(t[i:i + 400] for t in raw for i in range(len(t) - 399))
